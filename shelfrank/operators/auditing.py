@@ -22,10 +22,11 @@ def _inspect_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     bad_number = F.lit(False)
     for name, number in feed.numbers().items():
         bad_number |= F.col(name).isNotNull() & number.isNull()
-    return split_lines(lines, feed).select(
+    typed = split_lines(lines, feed).withColumns({"bad_number": bad_number, **feed.numbers()})
+    return typed.select(
         *lines.columns,
         (field_count(F.col("line_text")) != len(feed.types)).alias("wrong_width"),
-        bad_number.alias("bad_number"),
+        "bad_number",
         (~_PASSES_CLEANING[feed]()).alias("rejected"),
     )
 

@@ -1,13 +1,11 @@
-"""Positions in a global order, without sending the table through one task.
+"""Positions in a long order, without sending a table or a large group through one task.
 
-The rows are sorted into ranges. Each range counts on its own and then adds the total of the ranges before
-it. Only those totals, one per partition, are collected.
+The rows are sorted into ranges of about equal size. Each range counts on its own and then adds the total of
+the ranges before it, so only one total per range and group is ever brought together.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,27 +20,33 @@ def position_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS)
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
-    """Add ``_range``, the ``_position`` within it, and ``_before``, the weight of all earlier ranges."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def _sorted_ranges(
+    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], weight: Column
+) -> DataFrame:
+    """Add ``_range``, the ``_position`` in the group's part of it, and the group's weight ``_before`` it."""
+    ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    places = {"_table": F.lit(0), "_range": F.spark_partition_id(), "_position": position_in_partition()}
     # Range bounds are sampled anew on every evaluation, so the ranges are fixed before they are measured.
-    ranges = materialize(
-        ordered.withColumns({"_range": F.spark_partition_id(), "_position": position_in_partition()})
-    )
-    totals = dict(sorted(ranges.groupBy("_range").agg(F.sum(weight)).collect()))
-    starts = list(accumulate(totals.values(), initial=0))[:-1]
-    offsets = pa.table({"_range": pa.array(list(totals), pa.int32()), "_before": pa.array(starts, pa.int64())})
-    return ranges.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_range")
-
-
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
-    """Add the column ``name``, which counts from ``start`` without gaps in the given total order."""
-    ranges = _sorted_ranges(rows, order, F.lit(1))
+    ranges, group = materialize(ordered.withColumns(places)), list(within) or ["_table"]
+    parts = ranges.groupBy(*group, "_range").agg(F.min("_position").alias("_first"), F.sum(weight).alias("_size"))
+    so_far = F.sum("_size").over(Window.partitionBy(group).orderBy("_range"))
+    offsets = ranges.join(parts.withColumn("_before", so_far - F.col("_size")), [*group, "_range"])
+    return offsets.withColumn("_position", F.col("_position") - F.col("_first"))
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the column ``name``, which counts from ``start`` without gaps in the given total order.
+
+    With ``within``, whose columns may not be null, every group counts for itself, however large it is.
+    """
+    ranges = _sorted_ranges(rows, within, order, F.lit(1))
     return ranges.select(*rows.columns, (F.col("_before") + F.col("_position") + start).alias(name))
 
 
 def running_offsets(rows: DataFrame, order: Sequence[Column | str], size: str, name: str) -> DataFrame:
     """Add the column ``name``: the sum of the integer column ``size`` over all earlier rows."""
-    ranges = _sorted_ranges(rows, order, F.col(size))
+    ranges = _sorted_ranges(rows, (), order, F.col(size))
     so_far = F.sum(size).over(Window.partitionBy("_range").orderBy("_position"))
     return ranges.select(*rows.columns, (F.col("_before") + so_far - F.col(size)).alias(name))

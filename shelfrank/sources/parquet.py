@@ -5,20 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfrank.sources import schemas
-from shelfrank.sources.storage import join_path, require_complete
+from shelfrank.sources.storage import STREAM_BATCH_LIMIT, is_file, require_complete
 
 ROWS_PER_FILE = 100_000
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Where the input table ``name`` lies: a Parquet file or a folder of them."""
-    return join_path(tables_dir, f"{name}.parquet")
-
-
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the service's input tables with its fixed schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Stream the Parquet files that appear in a folder, or a single file, with a fixed schema."""
+    reader = spark.readStream.schema(schema).options(**STREAM_BATCH_LIMIT)
+    if is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        return reader.parquet(folder or ".", pathGlobFilter=name)
+    return reader.parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -41,6 +41,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return join_path(_scope_folder.get() or shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, requested: str | None) -> str:
+    """The ``requested`` folder, or else a new one in the shared folder."""
+    return requested or new_folder(spark, "output")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the intermediate tables of a block in a folder of their own, and remove it afterwards.

@@ -4,6 +4,9 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# A stream of files works off a backlog in batches of about this size.
+STREAM_BATCH_LIMIT = {"maxBytesPerTrigger": 16 * 2**30}
+
 
 class MissingInputError(FileNotFoundError):
     """An input does not exist, or the job that writes it has not finished."""
