@@ -1,0 +1,184 @@
+"""Build recommendation models from rating exports, and answer requests with them."""
+
+import inspect
+import json
+import logging
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shelfrank.config import Settings
+from shelfrank.operators import popularity
+from shelfrank.operators.requests import rejected_requests
+from shelfrank.plans import training
+from shelfrank.plans.preprocess import preprocess
+from shelfrank.plans.rebuild import STAGES, Rebuild
+from shelfrank.plans.serving import Recommender
+from shelfrank.queries.registry import ready_made_jobs
+from shelfrank.session import build_session
+from shelfrank.sources import schemas
+from shelfrank.sources.parquet import write_parquet
+from shelfrank.sources.scratch import scratch_scope
+from shelfrank.sources.storage import MissingInputError, join_path
+
+SHOWN_ROWS = 50
+
+Results = dict[str, DataFrame | dict | list]
+
+_FOLDERS = {
+    "raw": "folder of the three CSV exports",
+    "data": "folder of the processed tables",
+    "model": "folder of the saved models",
+    "embedding": "folder of the exported vectors",
+    "root": "folder that receives 'data', 'models' and 'embeddings'",
+    "tables": "folder of the input tables as Parquet",
+}
+
+
+def _preprocess(spark: SparkSession, args: Namespace) -> Results:
+    """Clean and index the three exports."""
+    settings = args.settings
+    return {"counts": preprocess(spark, args.raw_dir, args.data_dir, settings.files, settings.cleaning)}
+
+
+def _train_als(spark: SparkSession, args: Namespace) -> Results:
+    """Split the ratings, and fit and evaluate the factor model."""
+    settings = args.settings
+    return {"quality": training.train_als(spark, args.data_dir, args.model_dir, settings.als, settings.split)}
+
+
+def _export_embeddings(spark: SparkSession, args: Namespace) -> Results:
+    """Write the factor model's user and book vectors."""
+    return {"counts": training.export_embeddings(spark, args.data_dir, args.model_dir, args.embedding_dir)}
+
+
+def _train_reranker(spark: SparkSession, args: Namespace) -> Results:
+    """Fit and evaluate the boosted trees."""
+    folders = args.data_dir, args.embedding_dir, args.model_dir
+    return {"quality": training.train_reranker(spark, *folders, args.settings.booster)}
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> Results:
+    """Run the four stages above, keeping those that are already finished."""
+    rebuild = Rebuild(spark, args.raw_dir, args.root_dir, args.settings)
+    if args.only:
+        rebuild.run_stage(args.only)
+    return {"stages_run": [args.only] if args.only else rebuild.run(args.stop_after)}
+
+
+def _requests(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
+    if args.requests:
+        return spark.read.schema(schema).parquet(args.requests)
+    if unknown := set().union(*args.request) - set(StructType.fromDDL(schema).names):
+        raise SystemExit(f"shelfrank: a request has no field {', '.join(sorted(unknown))}")
+    numbered = [{"request_id": number, **request} for number, request in enumerate(args.request, start=1)]
+    return spark.createDataFrame(numbered, schema)
+
+
+def _recommend(spark: SparkSession, args: Namespace) -> Results:
+    """Answer requests for personal lists."""
+    recommender = Recommender(spark, args.data_dir, args.model_dir)
+    return recommender.recommend(_requests(spark, args, schemas.RECOMMEND_REQUESTS))._asdict()
+
+
+def _cold_start(spark: SparkSession, args: Namespace) -> Results:
+    """Answer requests of people who have no ratings."""
+    requests = _requests(spark, args, schemas.NEW_USER_REQUESTS)
+    return {"recommendations": Recommender(spark, args.data_dir).recommend_cold_start(requests)}
+
+
+def _history(spark: SparkSession, args: Namespace) -> Results:
+    """List the books that each requesting user rated highest."""
+    requests = _requests(spark, args, schemas.RECOMMEND_REQUESTS)
+    return {"histories": Recommender(spark, args.data_dir).history(requests, args.length)}
+
+
+def _search(spark: SparkSession, args: Namespace) -> Results:
+    """Search titles and authors."""
+    requests = _requests(spark, args, schemas.SEARCH_REQUESTS)
+    hits = Recommender(spark, args.data_dir).search(requests, args.ignore_case)
+    return {"hits": hits, "rejected": rejected_requests(requests, "query_text")}
+
+
+def _popular(spark: SparkSession, args: Namespace) -> Results:
+    """List the best-rated books."""
+    return {"popular": Recommender(spark, args.data_dir).popular(args.length)}
+
+
+def _run(spark: SparkSession, args: Namespace) -> Results:
+    """Run a ready-made job on a folder of input tables."""
+    job = ready_made_jobs()[args.job]
+    writes = "output_dir" in inspect.signature(job).parameters
+    return {"result": job(spark, args.tables_dir, **({"output_dir": args.output_dir} if writes else {}))}
+
+
+def build_parser() -> ArgumentParser:
+    """One subcommand per job."""
+    parser = ArgumentParser(prog="shelfrank", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable[[SparkSession, Namespace], Results], *folders: str) -> ArgumentParser:
+        name = run.__name__.strip("_").replace("_", "-")
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        for folder in folders:
+            options.add_argument(f"--{folder}-dir", required=True, help=_FOLDERS[folder])
+        options.add_argument("--output-dir", help="write result tables here instead of showing their start")
+        return options
+
+    def batch(run: Callable, *folders: str) -> ArgumentParser:
+        options = command(run, *folders)
+        options.add_argument("--settings", type=Settings.from_toml, default=Settings(), help="a TOML file")
+        return options
+
+    def answering(run: Callable, *folders: str) -> ArgumentParser:
+        options = command(run, *folders)
+        source = options.add_mutually_exclusive_group(required=True)
+        source.add_argument("--requests", help="a Parquet table of requests")
+        source.add_argument("--request", type=json.loads, action="append", help="one request as JSON")
+        return options
+
+    batch(_preprocess, "raw", "data")
+    batch(_train_als, "data", "model")
+    command(_export_embeddings, "data", "model", "embedding")
+    batch(_train_reranker, "data", "embedding", "model")
+    extent = batch(_rebuild, "raw", "root").add_mutually_exclusive_group()
+    extent.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="the last stage to run")
+    extent.add_argument("--only", choices=STAGES, help="run just this stage, even if it is finished")
+    answering(_recommend, "data", "model")
+    answering(_cold_start, "data")
+    answering(_history, "data").add_argument("--length", type=int, default=popularity.HISTORY_LENGTH)
+    answering(_search, "data").add_argument("--ignore-case", action="store_true")
+    command(_popular, "data").add_argument("--length", type=int, default=popularity.LIST_LENGTH)
+    command(_run, "tables").add_argument("job", choices=sorted(ready_made_jobs()), metavar="JOB", help="%(choices)s")
+    return parser
+
+
+def _deliver(results: Results, output_dir: str | None) -> None:
+    for name, result in results.items():
+        if not isinstance(result, DataFrame):
+            print(f"{name}: {json.dumps(result)}")
+        elif output_dir:
+            write_parquet(result, path := join_path(output_dir, name))
+            print(f"{name}: {path}")
+        else:
+            print(f"{name}:")
+            result.orderBy(result.columns).show(SHOWN_ROWS, truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shelfrank").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    try:
+        with scratch_scope(spark):
+            _deliver(args.run(spark, args), args.output_dir)
+    except MissingInputError as error:
+        print(f"shelfrank: {error}", file=sys.stderr)
+        return 1
+    return 0

@@ -1,11 +1,34 @@
-"""Settings of the split and of both models. The defaults are the values the service runs with."""
+"""Settings of the batch jobs. The defaults are the values the service runs with."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, fields
+from pathlib import Path
+
+from shelfrank.functions.validity import MAX_RATING, MIN_INTERACTIONS, MIN_RATING
 
 REGRESSION = "regression"
 LAMBDARANK = "lambdarank"
 
 
+@dataclass(frozen=True)
+class RawFiles:
+    """The three exports in the raw folder. Each is a CSV file or a folder of them."""
+
+    ratings: str = "ratings.csv"
+    users: str = "users.csv"
+    books: str = "books.csv"
+
+
+@dataclass(frozen=True)
+class CleaningConfig:
+    """Which ratings the models learn from. ``min_rating=1`` leaves out books that were read but not scored."""
+
+    min_rating: int = MIN_RATING
+    max_rating: int = MAX_RATING
+    min_user_ratings: int = MIN_INTERACTIONS
+    min_book_ratings: int = MIN_INTERACTIONS
+
+
 @dataclass(frozen=True)
 class SplitConfig:
     """Shares of the ratings for training and validation; the rest is the test split."""
@@ -37,6 +60,10 @@ class AlsConfig:
     checkpoint_interval: int = 10
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.iterations < 1 or self.regularization <= 0:
+            raise ValueError("iterations and regularization must be positive")
+
 
 @dataclass(frozen=True)
 class BoosterConfig:
@@ -62,3 +89,22 @@ class BoosterConfig:
     def depth(self) -> int:
         """The deepest tree that cannot have more than ``max_leaves`` leaves."""
         return self.max_leaves.bit_length() - 1
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Everything that a rebuild depends on besides its input."""
+
+    files: RawFiles = RawFiles()
+    cleaning: CleaningConfig = CleaningConfig()
+    split: SplitConfig = SplitConfig()
+    als: AlsConfig = AlsConfig()
+    booster: BoosterConfig = BoosterConfig()
+
+    @classmethod
+    def from_toml(cls, path: str) -> "Settings":
+        """Read a local file with one section per field. What it leaves out keeps its default."""
+        sections, kinds = tomllib.loads(Path(path).read_text()), {f.name: f.type for f in fields(cls)}
+        if unknown := sections.keys() - kinds.keys():
+            raise ValueError(f"unknown sections in {path}: {', '.join(sorted(unknown))}")
+        return cls(**{name: kinds[name](**values) for name, values in sections.items()})

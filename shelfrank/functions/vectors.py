@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,11 @@ def dot(left: str, right: str, size: int) -> Column:
     return F.expr(" + ".join(["0D", *(f"double({left}[{i}]) * double({right}[{i}])" for i in range(size))]))
 
 
+def elementwise(template: str, size: int) -> Column:
+    """An array of ``size`` doubles, each the SQL expression ``template`` with its position filled in."""
+    return F.expr(f"array({', '.join(map(template.format, range(size)))})").cast("array<double>")
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a double-precision matrix, one row per list."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -31,3 +37,16 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow column of lists."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1) * width, matrix.ravel())
+
+
+def to_bytes(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix of numbers from 0 to 255 as a binary Arrow column."""
+    rows, width = matrix.shape
+    data = pa.py_buffer(matrix.astype(np.uint8).tobytes())
+    return pa.Array.from_buffers(pa.binary(width), rows, [None, data]).cast(pa.binary())
+
+
+def from_bytes(rows: pa.Array) -> np.ndarray:
+    """The matrix that ``to_bytes`` was given, from a non-empty column."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows), pa.scalar(b"", rows.type))[0]
+    return np.frombuffer(joined.as_buffer(), np.uint8).reshape(len(rows), -1)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import validity
 from shelfrank.functions.parsing import field_count
-from shelfrank.operators.cleaning import MIN_INTERACTIONS, clean_ratings, sparse_pairs
-from shelfrank.operators.joins import union_all
+from shelfrank.operators.cleaning import active_ids, clean_ratings
+from shelfrank.operators.indexing import by_side
+from shelfrank.operators.joins import lookup, union_all
 from shelfrank.operators.profiling import activity_counts
 from shelfrank.sources.csv_files import BOOKS_FEED, FEEDS, RATINGS_FEED, USERS_FEED, Feed, split_lines
-from shelfrank.sources.schemas import PAIR
 
+_PAIR_OUTCOMES = ("sparse_user", "sparse_book", "kept")
 _PASSES_CLEANING = {
     RATINGS_FEED: validity.is_valid_rating,
     USERS_FEED: validity.is_valid_user,
@@ -52,31 +53,33 @@ def audit_files(lines: DataFrame) -> DataFrame:
     return files.distinct().join(findings, ["file_name", "feed"], "left").fillna(0)
 
 
-def rating_loss_report(ratings: DataFrame, minimum: int = MIN_INTERACTIONS) -> DataFrame:
-    """How many raw ratings each cleaning rule removes, in the order of the rules, and how many are kept."""
-    clean = clean_ratings(ratings)
-    marked = clean
-    for key, outcome in (("user_id", "sparse_user"), ("isbn", "sparse_book")):
-        marked = marked.join(sparse_pairs(clean, key, minimum).withColumn(outcome, F.lit(outcome)), PAIR, "left")
-    of_pairs = marked.select(F.coalesce("sparse_user", "sparse_book", F.lit("kept")).alias("outcome"))
-    of_rows = ratings.select(F.coalesce(validity.rating_fault(), F.lit("valid")).alias("outcome"))
+def _pair_outcomes(clean: DataFrame, minimum: int) -> DataFrame:
+    """Per book, how many of its clean ratings fall to each of ``_PAIR_OUTCOMES``."""
+    active = active_ids(clean, "user_id", minimum).withColumn("is_active", F.lit(True))
+    rated, by_active_users = F.count("rating"), F.count("is_active")
+    return lookup(clean, active, "user_id", "left").groupBy("isbn").agg(
+        (rated - by_active_users).alias("sparse_user"),
+        F.when(rated < minimum, by_active_users).alias("sparse_book"),
+        F.when(rated >= minimum, by_active_users).alias("kept"),
+    )
 
-    pair_outcomes = ("sparse_user", "sparse_book", "kept")
-    counted = (*validity.RATING_FAULTS, "valid", *pair_outcomes)
-    totals = of_rows.unionByName(of_pairs).agg(*(F.count_if(F.col("outcome") == o).alias(o) for o in counted))
-    totals = totals.withColumns(
-        {
-            "repeated_pair": F.col("valid") - sum(map(F.col, pair_outcomes)),
-            "all_rows": F.col("valid") + sum(map(F.col, validity.RATING_FAULTS)),
-        }
+
+def rating_loss_report(ratings: DataFrame, minimum: int = validity.MIN_INTERACTIONS) -> DataFrame:
+    """How many raw ratings each cleaning rule removes, in the order of the rules, and how many are kept."""
+    faults = ratings.select(validity.rating_fault().alias("fault")).agg(
+        F.count("*").alias("all_rows"),
+        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in validity.RATING_FAULTS),
     )
-    outcomes = [*validity.RATING_FAULTS, "repeated_pair", *pair_outcomes]
-    report = totals.unpivot("all_rows", outcomes, "outcome", "row_count")
+    counted = (*validity.RATING_FAULTS, *_PAIR_OUTCOMES)
+    counts = union_all([faults, _pair_outcomes(clean_ratings(ratings), minimum)])
+    totals = counts.agg(*(F.sum(name).alias(name) for name in ("all_rows", *counted))).fillna(0)
+    complete = totals.withColumn("repeated_pair", F.col("all_rows") - sum(map(F.col, counted)))
+    outcomes = [*validity.RATING_FAULTS, "repeated_pair", *_PAIR_OUTCOMES]
+    report = complete.unpivot("all_rows", outcomes, "outcome", "row_count")
     return report.select("outcome", "row_count", F.try_divide("row_count", "all_rows").alias("share"))
 
 
 def orphan_ids(ratings: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rated users and books that ``users`` or ``catalog`` lack, with their numbers of ratings."""
-    known_users = users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"))
-    known_books = catalog.select(F.lit("item").alias("side"), F.col("isbn").alias("id"))
-    return activity_counts(ratings).join(known_users.unionByName(known_books), ["side", "id"], "left_anti")
+    known = by_side(users.select(F.col("user_id").alias("id")), catalog.select(F.col("isbn").alias("id")))
+    return activity_counts(ratings).join(known.distinct(), ["side", "id"], "left_anti")

@@ -3,21 +3,18 @@
 Ids compare exactly and are never altered: case, spaces and leading zeros matter.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import validity
 from shelfrank.functions.parsing import parse_year
-from shelfrank.operators.ranking import greatest_per_key, top_k
+from shelfrank.functions.validity import MAX_RATING, MIN_INTERACTIONS, MIN_RATING
+from shelfrank.operators.joins import lookup
+from shelfrank.operators.ranking import greatest_per_key
 from shelfrank.sources.schemas import PAIR
 
-# Users and books with fewer ratings than this are too sparse to learn from.
-MIN_INTERACTIONS = 5
 
-
-def clean_ratings(
-    ratings: DataFrame, min_rating: int = validity.MIN_RATING, max_rating: int = validity.MAX_RATING
-) -> DataFrame:
+def clean_ratings(ratings: DataFrame, min_rating: int = MIN_RATING, max_rating: int = MAX_RATING) -> DataFrame:
     """Valid ratings, the highest of each user and book. ``min_rating=1`` drops read but unscored books."""
     valid = ratings.where(validity.is_valid_rating(min_rating, max_rating))
     return valid.groupBy(*PAIR).agg(F.max("rating").alias("rating"))
@@ -49,29 +46,16 @@ def clean_books(books: DataFrame) -> DataFrame:
     return greatest_per_key(valid_books(books), ["isbn"])
 
 
-def sparse_pairs(clean: DataFrame, key: str, minimum: int) -> DataFrame:
-    """The pairs of the users or books (``key``) that have fewer than ``minimum`` clean ratings.
-
-    ``minimum`` rows are enough to clear an id, so a busy account sends no more than that from each task.
-    """
-    evidence = top_k(clean, [key], ["rating"], minimum)
-    counted = evidence.withColumn("_rows", F.count("*").over(Window.partitionBy(key)))
-    return counted.where(F.col("_rows") < minimum).select(*PAIR)
+def active_ids(clean: DataFrame, key: str, minimum: int) -> DataFrame:
+    """The users or books (``key``) that have at least ``minimum`` clean ratings."""
+    return clean.groupBy(key).agg(F.count("rating").alias("count")).where(F.col("count") >= minimum).select(key)
 
 
 def filter_min_interactions(
     clean: DataFrame, min_user_ratings: int = MIN_INTERACTIONS, min_book_ratings: int = MIN_INTERACTIONS
 ) -> DataFrame:
-    """Drop the ratings of sparse users and books. Both are counted once, before anything is dropped.
-
-    The ratings are matched by pair, not by user or book. That key has no hot values, and cleaning has
-    already partitioned them by it.
-    """
-    of_users = sparse_pairs(clean, "user_id", min_user_ratings)
-    of_books = sparse_pairs(clean, "isbn", min_book_ratings)
-    return clean.join(of_users.unionByName(of_books), PAIR, "left_anti")
-
-
-def process_ratings(ratings: DataFrame) -> DataFrame:
-    """The processed ratings, which models learn from: clean, and without sparse users and books."""
-    return filter_min_interactions(clean_ratings(ratings))
+    """Drop the ratings of sparse users and books. Both are counted once, before anything is dropped."""
+    # With this filter all three uses need the same columns, so they share the shuffle that cleaned the ratings.
+    clean = clean.where(F.col("rating").isNotNull())
+    of_active_users = lookup(clean, active_ids(clean, "user_id", min_user_ratings), "user_id")
+    return lookup(of_active_users, active_ids(clean, "isbn", min_book_ratings), "isbn")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.validity import is_valid_rating
-from shelfrank.functions.vectors import dot, vector_size
+from shelfrank.functions.vectors import dot, elementwise, vector_size
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.vector_search import approx_top_matches, top_matches
 
@@ -89,9 +89,9 @@ def recommend_for_items(factors: Factors, n: int = LIST_LENGTH) -> DataFrame:
 
 def similar_books(item_factors: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """For every book the ``n`` others with the highest cosine. Zero vectors point nowhere and are left out."""
-    length = F.sqrt(dot("features", "features", vector_size(item_factors)))
-    pointed = item_factors.withColumn("length", length).where("length > 0")
-    units = pointed.selectExpr("isbn", "transform(features, value -> value / length) AS features")
+    size = vector_size(item_factors)
+    pointed = item_factors.withColumn("length", F.sqrt(dot("features", "features", size))).where("length > 0")
+    units = pointed.select("isbn", elementwise("features[{}] / length", size).alias("features"))
     itself = item_factors.select(F.col("isbn").alias("query_id"), F.col("isbn").alias("item_id"))
     matches = top_matches(
         _as_queries(units, "isbn", F.lit(n)), _as_items(units, "isbn"), itself, SIMILARITY_DECIMALS

@@ -7,7 +7,7 @@ plans stay short and a lost executor costs only the step under way.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.cleaning import MIN_INTERACTIONS
+from shelfrank.functions.validity import MIN_INTERACTIONS
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import materialize
 
@@ -44,7 +44,8 @@ def filter_k_core(clean: DataFrame, k: int = MIN_INTERACTIONS) -> DataFrame:
     links = _both_ways(_links(ratings))
     degrees = materialize(links.groupBy("node").agg(F.count("*").alias("degree")))
     is_sparse = F.col("degree") < k
-    while not (peeled := degrees.where(is_sparse)).isEmpty():
+    # As a table of their own the peeled nodes have a known size, so that few of them are broadcast.
+    while not (peeled := materialize(degrees.where(is_sparse))).isEmpty():
         cut = lookup(links, peeled, "node", "left_semi")
         losses = cut.groupBy(F.col("neighbour").alias("node")).agg(F.count("*").alias("lost"))
         remaining = degrees.where(~is_sparse).join(losses, "node", "left").fillna({"lost": 0})

@@ -1,89 +1,79 @@
 """Dictionaries between text ids and the dense integers that the factor model needs.
 
-A dictionary is a table of ``id``, ``rating_count`` and ``id_index``. It numbers ids as MLlib's
-``StringIndexer`` does, but stays distributed, so it may hold more ids than fit on one machine.
+Ids are numbered as MLlib's ``StringIndexer`` does: from 0, the most frequent first, ties in ascending text
+order. Unlike its models the dictionaries are tables, so they may hold more ids than fit on one machine.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import lookup, union_all
 from shelfrank.operators.numbering import number_rows
+from shelfrank.operators.profiling import activity_counts
 from shelfrank.operators.requests import has_text
-
-
-def _count_ids(ratings: DataFrame, key: str) -> DataFrame:
-    ids = ratings.select(F.col(key).alias("id")).dropna()
-    return ids.groupBy("id").agg(F.count("*").alias("rating_count"))
-
-
-def _number_ids(counts: DataFrame, start: int) -> DataFrame:
-    numbered = number_rows(counts, [F.desc("rating_count"), "id"], "id_index", start)
-    return numbered.withColumn("id_index", F.col("id_index").cast("int"))
-
-
-def build_dictionary(ratings: DataFrame, key: str) -> DataFrame:
-    """Number the values of ``key`` from 0: the most frequent first, ties in ascending text order."""
-    return _number_ids(_count_ids(ratings, key), start=0)
-
-
-def extend_dictionary(dictionary: DataFrame, ratings: DataFrame, key: str) -> DataFrame:
-    """Add the values of ``key`` that the dictionary lacks after its last number. No number changes."""
-    unseen = _count_ids(ratings, key).join(dictionary, "id", "left_anti")
-    return dictionary.unionByName(_number_ids(unseen, start=dictionary.count()))
-
-
-def _entries(dictionary: DataFrame, key: str, index: str) -> DataFrame:
-    return dictionary.select(F.col("id").alias(key), F.col("id_index").alias(index))
-
-
-def encode(rows: DataFrame, dictionary: DataFrame, key: str, index: str) -> DataFrame:
-    """Add the number of ``key`` as ``index``. A null or unknown id gets the size of the dictionary."""
-    return lookup(rows, _entries(dictionary, key, index), key, "left").fillna({index: dictionary.count()})
-
-
-def decode(rows: DataFrame, dictionary: DataFrame, index: str, key: str) -> DataFrame:
-    """Add the id that ``index`` stands for as ``key``; null for a number that the dictionary lacks."""
-    return lookup(rows, _entries(dictionary, key, index), index, "left")
+from shelfrank.sources.schemas import ITEM, SIDES, USER, Side
 
 
 def by_side(users: DataFrame, items: DataFrame) -> DataFrame:
     """Stack a table about users and one about books, led by the column ``side``."""
-    tables = {"user": users, "item": items}
-    return union_all(table.select(F.lit(side).alias("side"), "*") for side, table in tables.items())
+    tables = zip(SIDES, (users, items))
+    return union_all(table.select(F.lit(side.name).alias("side"), "*") for side, table in tables)
+
+
+def _number_ids(counts: DataFrame, start: Column) -> DataFrame:
+    numbered = number_rows(counts.dropna(), [F.desc("rating_count"), "id"], "id_index", within=["side"])
+    return numbered.withColumn("id_index", (start + F.col("id_index")).cast("int"))
 
 
 @dataclass(frozen=True)
 class IdIndex:
-    """The dictionary of users together with that of books."""
+    """The dictionaries of users and of books: ``side``, ``id``, ``rating_count`` and ``id_index``."""
 
-    users: DataFrame
-    items: DataFrame
+    entries: DataFrame
 
     @classmethod
     def build(cls, ratings: DataFrame) -> "IdIndex":
         """Number the users and the books of ``ratings``."""
-        return cls(build_dictionary(ratings, "user_id"), build_dictionary(ratings, "isbn"))
+        return cls(_number_ids(activity_counts(ratings), start=F.lit(0)))
 
     def extend(self, ratings: DataFrame) -> "IdIndex":
-        """Add the users and books of ``ratings`` that are new."""
-        return IdIndex(
-            extend_dictionary(self.users, ratings, "user_id"), extend_dictionary(self.items, ratings, "isbn")
-        )
+        """Add the new users and books of ``ratings`` after the last numbers. No number changes."""
+        unseen = activity_counts(ratings).join(self.entries, ["side", "id"], "left_anti")
+        return IdIndex(self.entries.unionByName(_number_ids(unseen, start=self.size_of_side())))
+
+    @cached_property
+    def sizes(self) -> dict[Side, int]:
+        """The number of users and the number of books."""
+        return dict(zip(SIDES, self.entries.agg(*(F.count_if(side.matches()) for side in SIDES)).first()))
+
+    def size_of_side(self) -> Column:
+        """The size of the dictionary that a row's ``side`` names, which is also its first unused number."""
+        return F.when(USER.matches(), self.sizes[USER]).otherwise(self.sizes[ITEM])
+
+    def dictionary(self, side: Side) -> DataFrame:
+        """One dictionary under the column names of its side, such as ``user_id`` and ``user_index``."""
+        return self.entries.where(side.matches()).select("id", "id_index").toDF(side.key, side.number)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``user_index`` and ``item_index``."""
-        return encode(encode(rows, self.users, "user_id", "user_index"), self.items, "isbn", "item_index")
+        """Add ``user_index`` and ``item_index``. A null or unknown id gets the size of its dictionary."""
+        for side in SIDES:
+            rows = lookup(rows, self.dictionary(side), side.key, "left")
+        return rows.fillna({side.number: size for side, size in self.sizes.items()})
+
+    def decode(self, rows: DataFrame, side: Side, name: str | None = None) -> DataFrame:
+        """Add the id that a side's number stands for, as ``name`` if given; null for an unknown number."""
+        ids = self.dictionary(side).withColumnRenamed(side.key, name or side.key)
+        return lookup(rows, ids, side.number, "left")
 
-    def entries(self) -> DataFrame:
-        """Both dictionaries in one table."""
-        return by_side(self.users, self.items)
 
+def resolve_users(requests: DataFrame, indexed: DataFrame) -> DataFrame:
+    """Find each requester's ``user_index`` in any table that has it, such as the indexed ratings.
 
-def resolve_users(requests: DataFrame, indexed_ratings: DataFrame) -> DataFrame:
-    """Find each requester's ``user_index`` in the indexed ratings, for when no dictionary was saved."""
+    This serves where no dictionary was saved. ``known`` tells whether the user was found.
+    """
     named = requests.where(has_text("user_id")).select("request_id", "user_id")
-    indices = indexed_ratings.select("user_id", "user_index").distinct()
+    indices = indexed.select("user_id", "user_index").distinct()
     return lookup(named, indices, "user_id", "left").withColumn("known", F.col("user_index").isNotNull())

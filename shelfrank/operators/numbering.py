@@ -15,17 +15,13 @@ from shelfrank.sources.scratch import materialize
 _POSITION_BITS = (1 << 33) - 1
 
 
-def position_in_partition() -> Column:
-    """The number of rows before a row in its partition."""
-    return F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS)
-
-
 def _sorted_ranges(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
     """Add ``_range``, the ``_position`` in the group's part of it, and the group's weight ``_before`` it."""
     ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    places = {"_table": F.lit(0), "_range": F.spark_partition_id(), "_position": position_in_partition()}
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS)
+    places = {"_table": F.lit(0), "_range": F.spark_partition_id(), "_position": position}
     # Range bounds are sampled anew on every evaluation, so the ranges are fixed before they are measured.
     ranges, group = materialize(ordered.withColumns(places)), list(within) or ["_table"]
     parts = ranges.groupBy(*group, "_range").agg(F.min("_position").alias("_first"), F.sum(weight).alias("_size"))

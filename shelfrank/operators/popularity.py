@@ -15,6 +15,9 @@ MIN_RATINGS = 10
 LIST_LENGTH = 20
 HISTORY_LENGTH = 10
 
+# A request for more books than this is first cut to the number of books there are.
+_UNCHECKED_LENGTH = 1_000
+
 
 def best_rated_first() -> list[Column]:
     """Popularity is the mean rating; the number of ratings only settles ties."""
@@ -44,8 +47,10 @@ def popular_lists(requests: DataFrame, statistics: DataFrame) -> DataFrame:
     the answer, and no list length is too long.
     """
     longest = requests.agg(F.max("top_n")).first()[0] or 0
-    ranking = materialize(popular_books(statistics, longest))
-    length = F.least("top_n", F.lit(max(ranking.count(), 1)))
+    ranking, length = popular_books(statistics, longest), F.col("top_n")
+    if longest > _UNCHECKED_LENGTH:
+        ranking = materialize(ranking)
+        length = F.least(length, F.lit(max(ranking.count(), 1)))
     return lookup(requests.withColumn("rank", F.explode(F.sequence(F.lit(1), length))), ranking, "rank")
 
 

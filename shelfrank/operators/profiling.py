@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfrank.functions.validity import is_valid_rating
-from shelfrank.operators.joins import union_all, with_zero_rows
+from shelfrank.operators.joins import union_all
 from shelfrank.operators.splitting import SPLITS
-from shelfrank.sources.schemas import SIDES
+from shelfrank.sources.schemas import ITEM, SIDES, USER
 
 PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
 
@@ -46,22 +46,31 @@ def show_samples(tables: Mapping[str, DataFrame], rows: int = 5) -> None:
         table.show(rows, truncate=40)
 
 
+def _by_id(ratings: DataFrame) -> GroupedData:
+    """Every rating under its user and again under its book, grouped by ``side`` and ``id``."""
+    ends = [F.struct(F.lit(side.name).alias("side"), F.col(side.key).alias("id")) for side in SIDES]
+    return ratings.select("*", F.inline(F.array(*ends))).groupBy("side", "id")
+
+
 def activity_counts(ratings: DataFrame) -> DataFrame:
     """``side``, ``id`` and ``rating_count`` of every user and every book."""
-    ends = [F.struct(F.lit(side).alias("side"), F.col(key).alias("id")) for side, key in SIDES.items()]
-    ids = ratings.select(F.inline(F.array(*ends)))
-    return ids.groupBy("side", "id").agg(F.count("*").alias("rating_count"))
+    return _by_id(ratings).agg(F.count("*").alias("rating_count"))
 
 
 def interaction_summary(ratings: DataFrame) -> DataFrame:
     """Exact numbers of ratings, users and books in each ``split`` and in 'all' of them."""
-    labelled = ratings.withColumn("split", F.explode(F.array("split", F.lit("all"))))
-    counts = labelled.groupBy("split").agg(
-        F.count("*").alias("rating_count"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("isbn").alias("books"),
-    )
-    return with_zero_rows(counts, split=[*SPLITS, "all"])
+    in_splits = (F.count_if(F.col("split") == split).alias(split) for split in SPLITS)
+    ids = _by_id(ratings).agg(*in_splits, F.count("*").alias("all"))
+    summaries = [
+        F.struct(
+            F.lit(split).alias("split"),
+            F.coalesce(F.sum(F.when(USER.matches(), F.col(split))), F.lit(0)).alias("rating_count"),
+            F.count_if(USER.matches() & (F.col(split) > 0)).alias("users"),
+            F.count_if(ITEM.matches() & (F.col(split) > 0)).alias("books"),
+        )
+        for split in (*SPLITS, "all")
+    ]
+    return ids.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def _estimate_distinct(*columns: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import union_all
-from shelfrank.operators.numbering import number_rows, position_in_partition
+from shelfrank.operators.numbering import number_rows
 
 # The longest global list that is ranked in one task.
 SHORT_LIST_ROWS = 10_000
@@ -36,8 +36,7 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
 def first_n(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of a table, led by their ``rank``."""
     if n <= SHORT_LIST_ROWS:
-        # Every partition offers its best n rows, and the best of those arrive sorted in one partition.
-        ranked = rows.orderBy(*order).limit(max(n, 0)).withColumn("rank", position_in_partition() + 1)
+        ranked = with_rank(rows.orderBy(*order).limit(max(n, 0)), [], order)
     else:
         ranked = number_rows(rows, order, "rank", start=1).where(F.col("rank") <= n)
     return ranked.select(F.col("rank").cast("int"), *rows.columns)

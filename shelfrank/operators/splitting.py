@@ -1,6 +1,8 @@
 """The division of ratings into train, validation and test."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import SplitConfig
@@ -18,14 +20,14 @@ def with_split(ratings: DataFrame, config: SplitConfig = SplitConfig()) -> DataF
     It follows from a hash of the seed and the pair alone. Unlike ``randomSplit``, a pair therefore stays
     in its split when a task is retried, the partitioning changes or more ratings arrive.
     """
-    digest = F.md5(F.concat_ws("|", F.lit(str(config.seed)), "user_id", "isbn"))
-    draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32
-    split = (
-        F.when(draw < config.train, TRAIN)
-        .when(draw < config.train + config.validation, VALIDATION)
-        .otherwise(TEST)
-    )
-    return ratings.withColumn("split", split)
+    draw = F.substring(F.md5(F.concat_ws("|", F.lit(str(config.seed)), "user_id", "isbn")), 1, 8)
+
+    def within(share: float) -> Column:
+        # Eight hexadecimal digits sort as text just as they do as numbers.
+        return draw <= f"{ceil(share * 16**8) - 1:08x}"
+
+    split = F.when(within(config.train), TRAIN).when(within(config.train + config.validation), VALIDATION)
+    return ratings.withColumn("split", split.otherwise(TEST))
 
 
 def in_split(ratings: DataFrame, *splits: str) -> DataFrame:

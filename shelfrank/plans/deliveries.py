@@ -55,7 +55,7 @@ class DimensionTable:
     def merge_lines(self, lines: DataFrame) -> None:
         """Insert and update from delivered lines, ignoring invalid ones and repeated headers."""
         feed = self.dimension.feed
-        rows = parse_lines(lines, feed).where(F.col(self.dimension.key) != feed.first_header)
+        rows = parse_lines(lines, feed).where(F.col(self.dimension.key) != feed.headers[0])
         self.table.merge(self.dimension.validate(rows))
 
     def read(self) -> DataFrame:

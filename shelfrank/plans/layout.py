@@ -1,14 +1,11 @@
 """The names under which the batch jobs find each other's output."""
 
-from dataclasses import dataclass
-
 # In the data folder.
 RATINGS = "ratings"
 USERS = "users"
 BOOKS = "books"
 CATALOG = "catalog"
-USER_DICTIONARY = "user_dictionary"
-ITEM_DICTIONARY = "item_dictionary"
+DICTIONARIES = "dictionaries"
 SPLITS = "splits"
 PREDICTIONS = "predictions"
 
@@ -20,16 +17,7 @@ RERANKER = "reranker"
 USER_EMBEDDINGS = "user_embeddings"
 ITEM_EMBEDDINGS = "item_embeddings"
 
-DICTIONARY_SCHEMA = "id string, rating_count bigint, id_index int"
+DICTIONARIES_SCHEMA = "side string, id string, rating_count bigint, id_index int"
 RATINGS_SCHEMA = "user_id string, isbn string, rating int, user_index int, item_index int"
 SPLITS_SCHEMA = f"{RATINGS_SCHEMA}, split string"
 PREDICTIONS_SCHEMA = f"{RATINGS_SCHEMA}, prediction double, split string"
-
-
-@dataclass(frozen=True)
-class RawFiles:
-    """The three exports in the raw folder. Each is a CSV file or a folder of them."""
-
-    ratings: str = "ratings.csv"
-    users: str = "users.csv"
-    books: str = "books.csv"

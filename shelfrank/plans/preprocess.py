@@ -4,28 +4,27 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.concurrency import in_parallel
+from shelfrank.config import CleaningConfig, RawFiles
 from shelfrank.operators import cleaning, features
 from shelfrank.operators.indexing import IdIndex
 from shelfrank.plans import layout
 from shelfrank.plans.dictionaries import load_dictionaries, save_dictionaries
 from shelfrank.sources.csv_files import BOOKS_FEED, RATINGS_FEED, USERS_FEED, read_csv
 from shelfrank.sources.parquet import read_parquet, write_parquet
+from shelfrank.sources.schemas import ITEM, USER
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.storage import MissingInputError, exists, join_path
 
 log = logging.getLogger(__name__)
 
 
-def save_ratings(
-    raw_ratings: DataFrame,
-    data_dir: str,
-    min_user_ratings: int = cleaning.MIN_INTERACTIONS,
-    min_book_ratings: int = cleaning.MIN_INTERACTIONS,
-) -> DataFrame:
+def save_ratings(raw_ratings: DataFrame, data_dir: str, config: CleaningConfig = CleaningConfig()) -> DataFrame:
     """Clean, filter and index the ratings, save them with both dictionaries, and return them as stored."""
-    clean = cleaning.clean_ratings(raw_ratings)
+    clean = cleaning.clean_ratings(raw_ratings, config.min_rating, config.max_rating)
+    dense = cleaning.filter_min_interactions(clean, config.min_user_ratings, config.min_book_ratings)
     with scratch_scope(raw_ratings.sparkSession):
-        processed = materialize(cleaning.filter_min_interactions(clean, min_user_ratings, min_book_ratings))
+        processed = materialize(dense)
         index = save_dictionaries(IdIndex.build(processed), data_dir)
         return write_parquet(index.encode(processed), join_path(data_dir, layout.RATINGS))
 
@@ -49,9 +48,8 @@ def preprocess(
     spark: SparkSession,
     raw_dir: str,
     data_dir: str,
-    files: layout.RawFiles = layout.RawFiles(),
-    min_user_ratings: int = cleaning.MIN_INTERACTIONS,
-    min_book_ratings: int = cleaning.MIN_INTERACTIONS,
+    files: RawFiles = RawFiles(),
+    config: CleaningConfig = CleaningConfig(),
 ) -> dict[str, int]:
     """Write indexed ratings, dictionaries, user and book features and the catalog, replacing earlier ones.
 
@@ -63,13 +61,20 @@ def preprocess(
             raise MissingInputError(f"the {feed.name} export {path} is missing")
         raw[feed.name] = read_csv(spark, path, feed)
 
-    ratings = save_ratings(raw["ratings"], data_dir, min_user_ratings, min_book_ratings)
-    users, catalog = cleaning.clean_users(raw["users"]), save_catalog(raw["books"], data_dir)
-    write_parquet(features.user_features(ratings, users), join_path(data_dir, layout.USERS))
-    write_parquet(features.item_features(ratings, catalog), join_path(data_dir, layout.BOOKS))
-
-    index = load_dictionaries(spark, data_dir)
-    counts = {f"raw_{name}": export.count() for name, export in raw.items()}
-    counts |= {"ratings": ratings.count(), "users": index.users.count(), "books": index.items.count()}
+    ratings, catalog, counts = in_parallel(
+        spark,
+        lambda: save_ratings(raw["ratings"], data_dir, config),
+        lambda: save_catalog(raw["books"], data_dir),
+        lambda: {f"raw_{name}": export.count() for name, export in raw.items()},
+    )
+    users = cleaning.clean_users(raw["users"])
+    *_, sizes, kept = in_parallel(
+        spark,
+        lambda: write_parquet(features.user_features(ratings, users), join_path(data_dir, layout.USERS)),
+        lambda: write_parquet(features.item_features(ratings, catalog), join_path(data_dir, layout.BOOKS)),
+        lambda: load_dictionaries(spark, data_dir).sizes,
+        ratings.count,
+    )
+    counts |= {"ratings": kept, "users": sizes[USER], "books": sizes[ITEM]}
     log.info("preprocessed %s: %s", raw_dir, counts)
     return counts

@@ -7,7 +7,8 @@ from shelfrank.operators import indexing
 from shelfrank.operators.indexing import IdIndex
 from shelfrank.plans.dictionaries import extend_dictionaries, save_dictionaries
 from shelfrank.queries.tables import NEW_RATINGS_SQL, PROCESSED_RATINGS_SQL, Tables
-from shelfrank.sources.scratch import materialize, output_folder
+from shelfrank.sources.schemas import ITEM, USER
+from shelfrank.sources.scratch import output_folder
 from shelfrank.sources.storage import join_path
 
 
@@ -17,7 +18,7 @@ def _saved_index(tables: Tables, data_dir: str) -> IdIndex:
 
 def build_id_index(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number users and books from 0, the most rated first, and save both dictionaries."""
-    return _saved_index(Tables(spark, tables_dir), output_folder(spark, output_dir)).entries()
+    return _saved_index(Tables(spark, tables_dir), output_folder(spark, output_dir)).entries
 
 
 ID_INDEX_SQL = f"""
@@ -34,7 +35,7 @@ def encode_ids(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     tables = Tables(spark, tables_dir)
     index = _saved_index(tables, output_folder(spark, output_dir))
     events = tables.read("rating_events").select("event_id", "user_id", "isbn").distinct()
-    return indexing.decode(index.encode(events), index.items, "item_index", "decoded_isbn")
+    return index.decode(index.encode(events), ITEM, "decoded_isbn")
 
 
 ENCODED_EVENTS_SQL = f"""
@@ -50,11 +51,10 @@ LEFT JOIN entries i ON i.side = 'item' AND i.id = isbn
 
 
 def resolve_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each requester's number, found in the indexed ratings instead of a saved dictionary."""
+    """Each requester's number as it follows from the processed ratings, without a saved dictionary."""
     tables = Tables(spark, tables_dir)
-    raters = materialize(tables.processed_ratings().select("user_id"))
-    indexed = indexing.encode(raters, indexing.build_dictionary(raters, "user_id"), "user_id", "user_index")
-    return indexing.resolve_users(tables.read("recommend_requests"), indexed)
+    numbered_users = IdIndex.build(tables.processed_ratings()).dictionary(USER)
+    return indexing.resolve_users(tables.read("recommend_requests"), numbered_users)
 
 
 RESOLVED_USERS_SQL = f"""
@@ -69,8 +69,8 @@ def extend_id_index(spark: SparkSession, tables_dir: str, output_dir: str | None
     tables, data_dir = Tables(spark, tables_dir), output_folder(spark, output_dir)
     saved = _saved_index(tables, data_dir)
     extended = extend_dictionaries(tables.read("rating_events"), data_dir, join_path(data_dir, "extended"))
-    first_new = F.when(F.col("side") == "user", saved.users.count()).otherwise(saved.items.count())
-    return extended.entries().select("side", "id", "id_index", (F.col("id_index") >= first_new).alias("is_new"))
+    is_new = F.col("id_index") >= saved.size_of_side()
+    return extended.entries.select("side", "id", "id_index", is_new.alias("is_new"))
 
 
 EXTENDED_ID_INDEX_SQL = f"""

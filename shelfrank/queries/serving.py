@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import catalog, cold_start, popularity, recommendation
+from shelfrank.plans.serving import set_aside_rejected
 from shelfrank.queries.scoring import RANKED_BOOKS_SQL
 from shelfrank.queries.tables import (
     BOOK_DETAILS_SQL,
@@ -11,6 +12,7 @@ from shelfrank.queries.tables import (
     PROCESSED_RATINGS_SQL,
     Tables,
 )
+from shelfrank.sources.scratch import output_folder
 
 _DETAILS_SQL = "title, author, year, publisher, image_url"
 
@@ -73,10 +75,15 @@ WHERE user_id <> '' QUALIFY rank <= 10
 """
 
 
-def search_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer searches by literal, case-sensitive match on title or author."""
+def _accepted(tables: Tables, requests: str, required: str, output_dir: str | None) -> DataFrame:
+    return set_aside_rejected(tables.read(requests), required, output_folder(tables.spark, output_dir))
+
+
+def search_catalog(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer searches by literal, case-sensitive match on title or author; set aside those without text."""
     tables = Tables(spark, tables_dir)
-    return catalog.search_catalog(tables.read("search_requests"), tables.catalog()).drop("total_matches")
+    searches = _accepted(tables, "search_requests", "query_text", output_dir)
+    return catalog.search_catalog(searches, tables.catalog()).drop("total_matches")
 
 
 SEARCH_RESULTS_SQL = f"""
@@ -87,10 +94,13 @@ WHERE query_text <> '' QUALIFY rank <= coalesce(max_results, 20)
 """
 
 
-def search_catalog_ignore_case(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_catalog_ignore_case(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer searches regardless of case, and tell how many books match in all."""
     tables = Tables(spark, tables_dir)
-    hits = catalog.search_catalog(tables.read("search_requests"), tables.catalog(), ignore_case=True)
+    searches = _accepted(tables, "search_requests", "query_text", output_dir)
+    hits = catalog.search_catalog(searches, tables.catalog(), ignore_case=True)
     return hits.select("request_id", "rank", "isbn", "title", "author", "total_matches")
 
 
@@ -117,10 +127,11 @@ WHERE user_id <> '' AND rank <= 3 * coalesce(top_n, 10)::BIGINT
 """
 
 
-def recommend_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer requests from the stored vectors, and give users without one the popular books."""
+def recommend_with_fallback(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer requests from the stored vectors, or with the popular books; set aside those without a user."""
     tables = Tables(spark, tables_dir)
-    lists = recommendation.recommend(tables.read("recommend_requests"), tables.factors(), tables.book_statistics())
+    requests = _accepted(tables, "recommend_requests", "user_id", output_dir)
+    lists = recommendation.recommend(requests, tables.factors(), tables.book_statistics())
     return recommendation.describe(lists, tables.catalog()).drop("rerank_score")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.config import LAMBDARANK, AlsConfig, BoosterConfig
-from shelfrank.models import least_squares
+from shelfrank.models import refresh
 from shelfrank.models.booster import Booster
 from shelfrank.models.factor_model import FactorModel
 from shelfrank.models.metadata_booster import MetadataBooster, with_metadata
@@ -42,7 +42,8 @@ def train_als(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
 def export_embeddings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the vectors of the saved factor model as two tables for the re-ranker, and return both."""
     folder = output_folder(spark, output_dir)
-    train_als(spark, tables_dir, folder)
+    save_ratings(Tables(spark, tables_dir).read("ratings"), folder)
+    training.fit_factor_model(spark, data_dir=folder, model_dir=folder)
     training.export_embeddings(spark, data_dir=folder, model_dir=folder, embedding_dir=folder)
     saved = training.load_embeddings(spark, folder)
     return by_side(saved.users.withColumnRenamed("user_id", "id"), saved.items.withColumnRenamed("isbn", "id"))
@@ -103,7 +104,7 @@ def tune_als(spark: SparkSession, tables_dir: str, output_dir: str | None = None
 def fold_in_users(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give users whom the stored model lacks a vector without retraining; one row per value."""
     tables = Tables(spark, tables_dir)
-    users = materialize(least_squares.fold_in_users(tables.clean_ratings(), tables.factors()))
+    users = materialize(refresh.fold_in_users(tables.clean_ratings(), tables.factors()))
     new_factors = users.select("user_id", F.col("features").cast("array<float>"))
     write_parquet(new_factors, join_path(output_folder(spark, output_dir), "new_user_factors"))
     values = users.select("*", F.posexplode("features").alias("position", "value"))
@@ -113,7 +114,7 @@ def fold_in_users(spark: SparkSession, tables_dir: str, output_dir: str | None =
 def als_warm_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Adapt the stored vectors to today's ratings in five sweeps, save them, and report each sweep's error."""
     tables = Tables(spark, tables_dir)
-    factors, report = least_squares.warm_refresh(tables.processed_ratings(), tables.read("item_factors"))
+    factors, report = refresh.warm_refresh(tables.processed_ratings(), tables.read("item_factors"))
     training.save_embeddings(factors, output_folder(spark, output_dir))
     return report
 

@@ -5,25 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfrank.sources.storage import STREAM_BATCH_LIMIT, is_file, require_complete
+from shelfrank.sources.storage import FILE_STREAM_OPTIONS, is_file, require_complete
 
 ROWS_PER_FILE = 100_000
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the Parquet files that appear in a folder, or a single file, with a fixed schema."""
-    reader = spark.readStream.schema(schema).options(**STREAM_BATCH_LIMIT)
+    reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
     if is_file(spark, path):
-        folder, _, name = path.rpartition("/")
-        return reader.parquet(folder or ".", pathGlobFilter=name)
+        # Spark refuses to stream a single file, but not a pattern that matches just that file.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
     return reader.parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def _read_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Spark moves partition columns to the end; this puts them back."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read the output of an earlier job, refusing a folder that is missing or half-written."""
     require_complete(spark, path)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    return _read_as(spark, path, StructType.fromDDL(schema))
 
 
 def write_parquet(
@@ -36,7 +43,7 @@ def write_parquet(
     """
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _read_as(rows.sparkSession, path, rows.schema)
 
 
 def file_count_for(row_count: int, rows_per_file: int = ROWS_PER_FILE) -> int:

@@ -4,6 +4,11 @@ User ids and isbns are text everywhere: an isbn may start with 0 or end in X. Ti
 stored without a zone, so dates do not depend on the session's time zone.
 """
 
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 RATINGS = "user_id string, isbn string, rating int"
 READERS = "user_id string, location string, age float"
 BOOKS = (
@@ -44,5 +49,19 @@ TABLES = {
 
 PAIR = ["user_id", "isbn"]
 
-# Reports that cover users and books together tell them apart in a ``side`` column.
-SIDES = {"user": "user_id", "item": "isbn"}
+
+class Side(NamedTuple):
+    """Users or books: their value in a ``side`` column, and the columns of their id and of its number."""
+
+    name: str
+    key: str
+    number: str
+
+    def matches(self) -> Column:
+        """Whether a row of a table that covers both sides belongs to this one."""
+        return F.col("side") == self.name
+
+
+USER = Side("user", "user_id", "user_index")
+ITEM = Side("item", "isbn", "item_index")
+SIDES = (USER, ITEM)

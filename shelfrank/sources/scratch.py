@@ -41,9 +41,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return join_path(_scope_folder.get() or shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def output_folder(spark: SparkSession, requested: str | None) -> str:
+def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     """The ``requested`` folder, or else a new one in the shared folder."""
-    return requested or new_folder(spark, "output")
+    return requested or join_path(shared_folder(spark), f"output-{uuid.uuid4().hex}")
 
 
 @contextmanager

@@ -4,8 +4,9 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# A stream of files works off a backlog in batches of about this size.
-STREAM_BATCH_LIMIT = {"maxBytesPerTrigger": 16 * 2**30}
+# A stream of files works off a backlog in batches of about 16 GB. It also takes files of any age, while by
+# default Spark skips those that are a week older than the newest.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 16 * 2**30, "maxFileAge": "36500d"}
 
 
 class MissingInputError(FileNotFoundError):
@@ -35,6 +36,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths name the same place, however they are spelt."""
+    resolved = (resolve(spark, path) for path in (first, second))
+    return len({file_system.makeQualified(location).toString() for file_system, location in resolved}) == 1
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write of ``folder`` ran to its end."""
     return exists(spark, join_path(folder, SUCCESS_MARKER))

@@ -1,6 +1,8 @@
 """What all streaming jobs share: a source, a checkpoint and a sink that may safely see a batch twice."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.sources.scratch import scratch_scope
 from shelfrank.sources.storage import join_path
 
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state off the heap, unless the session has chosen a store."""
+    unset = [name for name in _DISK_STATE if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, _DISK_STATE[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 class StreamJob(ABC):
     """A stream that keeps tables in ``folder`` current, next to its checkpoint.
@@ -44,7 +66,8 @@ class StreamJob(ABC):
 
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(store_batch)
         timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return timed.option("checkpointLocation", self.path("checkpoint")).start()
+        with _state_on_disk(stream.sparkSession):
+            return timed.option("checkpointLocation", self.path("checkpoint")).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""

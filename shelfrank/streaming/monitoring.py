@@ -1,9 +1,13 @@
 """Streams that count each rating event exactly once.
 
 Events may be delivered again weeks later and still count on their own day, so there is no watermark: the
-state store remembers every event id. Use the RocksDB store, as ``build_session`` does, to keep that on disk.
+state store, which is partitioned and lies on disk, remembers every event id.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +19,20 @@ from shelfrank.sources.stored_tables import BatchTable, KeyedTable
 from shelfrank.streaming.job import StreamJob
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+
+def _first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event once. Copies are thinned out first, or an event that is resent endlessly would flood a task."""
+    return events.mapInArrow(_without_nearby_copies, events.schema).dropDuplicates(["event_id"])
+
+
 def _new_ratings(events: DataFrame) -> DataFrame:
     """The first delivery of each event that gives a rating, with its UTC ``event_date``."""
-    first_deliveries = events.where(gives_rating()).dropDuplicates(["event_id"])
-    return first_deliveries.select("user_id", "isbn", "rating", F.to_date("event_time").alias("event_date"))
+    dated = events.where(gives_rating()).withColumn("event_date", F.to_date("event_time"))
+    return _first_deliveries(dated.select("event_id", "event_date", "user_id", "isbn", "rating"))
 
 
 class EventValidation(StreamJob):

@@ -58,8 +58,9 @@ class PopularBooks(StreamJob):
         self.lists = BatchTable(spark, self.path("lists"), schema)
 
     def load_export(self, export: DataFrame) -> None:
-        """Start from the ratings of a raw export."""
-        self.ratings.load_export(export)
+        """Start from the ratings of a raw export, unless an earlier run has started already."""
+        if self.ratings.table.version() == 0:
+            self.ratings.load_export(export)
         self._publish()
 
     def store(self, batch: DataFrame, number: int) -> None:

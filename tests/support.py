@@ -2,13 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfrank.session import build_session
 from shelfrank.sources import schemas
@@ -21,6 +26,7 @@ def local_session(shared_dir: Path | str) -> SparkSession:
     settings = {
         "spark.master": "local[8]",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -34,6 +40,19 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """Tuples as an Arrow table with a Spark schema."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Fill ``folder`` with all input tables; those that ``tables`` lacks are empty."""
+    for name, schema in schemas.TABLES.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def run_sql(sql: str, tables_dir: str) -> pa.Table:
     """The result of ``sql`` in DuckDB, over views of the input tables."""
     with duckdb.connect() as connection:
@@ -78,3 +97,42 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, tables_dir: str)
     types = [from_arrow_schema(table.schema).simpleString() for table in (found, expected)]
     assert types[0] == types[1], " instead of ".join(types)
     assert_rows(found, rows_of(expected))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def vectors_of(table: DataFrame | pa.Table, key: str) -> dict[object, np.ndarray]:
+    """The ``features`` of each ``key``, in double precision."""
+    return {name: np.array(values) for name, values in rows_of(table.select([key, "features"]))}
+
+
+def best_by_dot_product(vector: np.ndarray, items: dict[str, np.ndarray]) -> list[tuple[str, float]]:
+    """All items with their scores, the highest first and ties by id."""
+    scores = {name: float(np.cumsum(vector * item)[-1]) for name, item in items.items()}
+    return sorted(scores.items(), key=lambda scored: (-scored[1], scored[0]))
+
+
+def rmse(errors: Iterable[float]) -> float:
+    """The root of the mean square."""
+    return math.sqrt(np.mean(np.square(list(errors))))
