@@ -1,4 +1,4 @@
-"""Numbers from hand-typed text. Text that is no number gives null, never an error."""
+"""Numbers and ids from hand-typed text. Text that is no number gives null, never an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,3 +30,8 @@ def parse_year(text: Column) -> Column:
 def field_count(line: Column) -> Column:
     """The number of fields in a line of an export; a semicolon between quotes separates nothing."""
     return F.length(F.regexp_replace(line, '"[^"]*"?|[^";]+', "")) + 1
+
+
+def bare_id(text: Column) -> Column:
+    """An id without what typing and spreadsheets change: blanks, hyphens, quotes, leading zeros and the case of X."""
+    return F.nullif(F.ltrim(F.translate(text, "x \t-'\"", "X"), F.lit("0")), F.lit(""))

@@ -27,6 +27,12 @@ def fold_in_users(
     return solved.select("user_id", "rating_count", "features")
 
 
+def with_folded_in_users(clean: DataFrame, factors: Factors) -> Factors:
+    """The model with the vectors of ``fold_in_users`` added to its own."""
+    both = (users.select("user_id", "features") for users in (factors.users, fold_in_users(clean, factors)))
+    return Factors(union_all(both), factors.items)
+
+
 def _objective_terms(sweep: Factors, number: int) -> DataFrame:
     """The books were solved last, so their errors are the current ones."""
     terms = [sweep.items.select("rating_count", "squared_error", "penalty"), sweep.users.select("penalty")]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import validity
-from shelfrank.functions.parsing import field_count
+from shelfrank.functions.parsing import bare_id, field_count
 from shelfrank.operators.cleaning import active_ids, clean_ratings
 from shelfrank.operators.indexing import by_side
 from shelfrank.operators.joins import lookup, union_all
@@ -79,7 +79,18 @@ def rating_loss_report(ratings: DataFrame, minimum: int = validity.MIN_INTERACTI
     return report.select("outcome", "row_count", F.try_divide("row_count", "all_rows").alias("share"))
 
 
+def _known_ids(users: DataFrame, catalog: DataFrame) -> DataFrame:
+    return by_side(users.select("user_id").toDF("id"), catalog.select("isbn").toDF("id")).distinct()
+
+
 def orphan_ids(ratings: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rated users and books that ``users`` or ``catalog`` lack, with their numbers of ratings."""
-    known = by_side(users.select(F.col("user_id").alias("id")), catalog.select(F.col("isbn").alias("id")))
-    return activity_counts(ratings).join(known.distinct(), ["side", "id"], "left_anti")
+    return activity_counts(ratings).join(_known_ids(users, catalog), ["side", "id"], "left_anti")
+
+
+def mistyped_ids(ratings: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The orphans that are another spelling of exactly one ``known_id``, and so could be repaired at the source."""
+    bare = bare_id(F.col("id")).alias("bare")
+    spellings = _known_ids(users, catalog).groupBy("side", bare)
+    unambiguous = spellings.agg(F.when(F.count("*") == 1, F.min("id")).alias("known_id")).dropna()
+    return lookup(orphan_ids(ratings, users, catalog).select("*", bare), unambiguous, ["side", "bare"]).drop("bare")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.demographics import age_band
+from shelfrank.functions.validity import MAX_RATING, MIN_RATING
 from shelfrank.operators import metrics
 from shelfrank.operators.factors import Factors, recommend_for_users
 from shelfrank.operators.joins import lookup, with_zero_rows
@@ -57,6 +58,15 @@ def error_by_age_band(predictions: DataFrame, users: DataFrame, by: Sequence[str
     return errors.select(*by, "age_band", "pairs", "users", "rmse", "mae")
 
 
+def calibration(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each point of the scale, the mean true rating of the pairs whose prediction is nearest to it."""
+    on_scale = F.greatest(F.lit(MIN_RATING), F.least("prediction", F.lit(MAX_RATING)))
+    points = metrics.scored_rows(predictions).groupBy(*by, F.floor(on_scale + 0.5).cast("int").alias("predicted"))
+    return points.agg(
+        F.count("*").alias("pairs"), F.avg("prediction").alias("mean_prediction"), F.avg("rating").alias("mean_rating")
+    )
+
+
 def mean_baseline_errors(split_ratings: DataFrame) -> DataFrame:
     """The held-out error of predicting the training mean: overall, of the user, or of the book."""
     train = in_split(split_ratings, TRAIN)

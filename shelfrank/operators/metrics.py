@@ -35,12 +35,14 @@ def error_measures(label: str = "rating", prediction: str = "prediction") -> lis
     """
     error = F.col(prediction) - F.col(label)
     mse = F.avg(error * error)
+    # Merged over partitions, the variance of equal ratings is tiny but not always zero.
+    ratings_differ = F.min(label) < F.max(label)
     return [
         F.count("*").alias("pairs"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
         F.avg(F.abs(error)).alias("mae"),
-        (1 - F.try_divide(mse, F.var_pop(label))).alias("r2"),
+        F.when(ratings_differ, 1 - F.try_divide(mse, F.var_pop(label))).alias("r2"),
         (F.var_pop(prediction) + F.avg(error) ** 2).alias("explained_variance"),
     ]
 

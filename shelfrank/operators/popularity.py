@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.demographics import age_label, country
+from shelfrank.functions.demographics import segments
 from shelfrank.operators.catalog import DETAILS, with_details
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import first_n, top_k
@@ -58,11 +58,9 @@ def popular_by_demographic(
     ratings: DataFrame, users: DataFrame, n: int = 10, min_ratings: int = MIN_RATINGS
 ) -> DataFrame:
     """The best-rated books among the readers of each age band and of each country."""
-    readers = users.select(
-        "user_id", age_label(F.col("age")).alias("age"), country(F.col("location")).alias("country")
-    )
-    rated = lookup(ratings, readers, "user_id")
-    segmented = rated.unpivot(["isbn", "rating"], ["age", "country"], "kind", "segment").dropna()
+    kinds = segments()
+    rated = lookup(ratings, users.withColumns(kinds).select("user_id", *kinds), "user_id")
+    segmented = rated.unpivot(["isbn", "rating"], list(kinds), "kind", "segment").dropna()
     eligible = book_statistics(segmented, "kind", "segment").where(F.col("rating_count") >= min_ratings)
     ranked = top_k(eligible, ["kind", "segment"], [*best_rated_first(), "isbn"], n)
     return ranked.select("kind", "segment", "rank", "isbn", "avg_rating", "rating_count")

@@ -1,4 +1,4 @@
-"""Jobs for files that are delivered after the first exports, given as a table of raw lines."""
+"""Jobs for files that are delivered after the first exports. They work on a table of the files' raw lines."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,12 +8,26 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.validity import is_valid_rating
 from shelfrank.operators import auditing, cleaning
+from shelfrank.operators.numbering import number_rows
 from shelfrank.sources import schemas
 from shelfrank.sources.csv_files import BOOKS_FEED, USERS_FEED, Feed, parse_lines
 from shelfrank.sources.parquet import write_parquet
 from shelfrank.sources.stored_tables import KeyedTable
 
 
+def read_delivered_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The files in ``folder`` as a table of raw lines. A file counts as delivered when it was last changed."""
+    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name",
+        "convert_timezone('UTC', _metadata.file_modification_time) AS delivered_at",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
+    )
+    numbered = number_rows(lines, ["block", "position"], "line_no", start=1, within=["file_name"])
+    return numbered.select("file_name", "line_no", F.lit(feed.name).alias("feed"), "delivered_at", "line_text")
+
+
 def audit_deliveries(lines: DataFrame, quarantine_dir: str) -> DataFrame:
     """Set aside the lines that cleaning refuses, unchanged, and report the damage in each file."""
     rejected = auditing.inspect_lines(lines).where("rejected")

@@ -71,11 +71,14 @@ GROUP BY outcome
 """
 
 
+def _listed_users_and_books(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    return cleaning.valid_users(tables.read("readers")), cleaning.valid_books(tables.read("books"))
+
+
 def orphan_rating_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated users and books that the user table or the catalog lacks, and that so get no details."""
     tables = Tables(spark, tables_dir)
-    users, books = cleaning.valid_users(tables.read("readers")), cleaning.valid_books(tables.read("books"))
-    return auditing.orphan_ids(tables.processed_ratings(), users, books)
+    return auditing.orphan_ids(tables.processed_ratings(), *_listed_users_and_books(tables))
 
 
 ORPHAN_IDS_SQL = f"""
@@ -88,6 +91,29 @@ FROM processed ANTI JOIN (SELECT isbn FROM books WHERE book_title IS NOT NULL) U
 """
 
 
+def mistyped_rating_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unknown ids in the clean ratings that are a known id misspelt, and how many ratings a repair would save."""
+    tables = Tables(spark, tables_dir)
+    return auditing.mistyped_ids(tables.clean_ratings(), *_listed_users_and_books(tables))
+
+
+_BARE_ID_SQL = r"""ltrim(replace(regexp_replace(id, '[ \t''"-]', '', 'g'), 'x', 'X'), '0') AS bare"""
+
+MISTYPED_IDS_SQL = f"""
+WITH known AS (
+    SELECT *, {_BARE_ID_SQL}
+    FROM (SELECT 'user' AS side, user_id AS id FROM readers
+          UNION SELECT 'item', isbn FROM books WHERE book_title IS NOT NULL)
+    WHERE bare <> '' QUALIFY count(*) OVER (PARTITION BY side, bare) = 1
+), rated AS (
+    SELECT *, {_BARE_ID_SQL}
+    FROM (SELECT unnest(['user', 'item']) AS side, unnest([user_id, isbn]) AS id FROM ({CLEAN_RATINGS_SQL}))
+)
+SELECT side, rated.id, count(*) AS rating_count, known.id AS known_id
+FROM rated JOIN known USING (side, bare) WHERE rated.id <> known.id GROUP BY ALL
+"""
+
+
 def rating_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user and book with its island in the rating graph; scores do not compare across islands."""
     return graph.connected_components(Tables(spark, tables_dir).processed_ratings())

@@ -165,6 +165,18 @@ FROM ({SCORED_HOLDOUTS_SQL}) LEFT JOIN ({CLEAN_USERS_SQL}) USING (user_id) GROUP
 """
 
 
+def prediction_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a predicted 8 is rated 8 on average: check this before showing scores to readers as ratings."""
+    return diagnostics.calibration(_holdouts(spark, tables_dir), BY_MODEL)
+
+
+CALIBRATION_SQL = f"""
+SELECT model_name, split, floor(least(greatest(prediction, 0), 10) + 0.5)::INT AS predicted, count(*) AS pairs,
+       avg(prediction) AS mean_prediction, avg(rating) AS mean_rating
+FROM ({SCORED_HOLDOUTS_SQL}) GROUP BY ALL
+"""
+
+
 def mean_baseline_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The errors of predicting plain training means: the bar that a trained model must clear."""
     return diagnostics.mean_baseline_errors(materialize(Tables(spark, tables_dir).split_ratings()))

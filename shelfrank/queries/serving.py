@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.models.refresh import with_folded_in_users
 from shelfrank.operators import catalog, cold_start, popularity, recommendation
+from shelfrank.operators.joins import lookup
 from shelfrank.plans.serving import set_aside_rejected
 from shelfrank.queries.scoring import RANKED_BOOKS_SQL
 from shelfrank.queries.tables import (
@@ -12,7 +14,7 @@ from shelfrank.queries.tables import (
     PROCESSED_RATINGS_SQL,
     Tables,
 )
-from shelfrank.sources.scratch import output_folder
+from shelfrank.sources.scratch import materialize, output_folder
 
 _DETAILS_SQL = "title, author, year, publisher, image_url"
 
@@ -40,14 +42,15 @@ def popular_by_demographic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return popularity.popular_by_demographic(tables.processed_ratings(), tables.users())
 
 
+_SEGMENTS_SQL = """
+unnest(['age', 'country']) AS kind,
+unnest([CASE WHEN age < 5 THEN NULL WHEN age < 18 THEN 'under 18' WHEN age < 30 THEN '18-29'
+             WHEN age < 50 THEN '30-49' WHEN age <= 120 THEN '50+' END,
+        lower(trim(regexp_extract(location, ',([^,]*)$', 1), ' '))]) AS segment
+"""
+
 POPULAR_BY_DEMOGRAPHIC_SQL = f"""
-WITH segments AS (
-    SELECT user_id, unnest(['age', 'country']) AS kind,
-           unnest([CASE WHEN age < 18 THEN 'under 18' WHEN age < 30 THEN '18-29' WHEN age < 50 THEN '30-49'
-                        WHEN age >= 50 THEN '50+' END,
-                   lower(trim(regexp_extract(location, ',([^,]*)$', 1), ' '))]) AS segment
-    FROM ({CLEAN_USERS_SQL})
-), books_by_segment AS (
+WITH segments AS (SELECT user_id, {_SEGMENTS_SQL} FROM ({CLEAN_USERS_SQL})), books_by_segment AS (
     SELECT kind, segment, isbn, sum(rating)::DOUBLE / count(*) AS avg_rating, count(*) AS rating_count
     FROM ({PROCESSED_RATINGS_SQL}) JOIN segments USING (user_id)
     WHERE segment <> '' GROUP BY ALL HAVING count(*) >= 10
@@ -154,6 +157,15 @@ FROM ({SERVED_LISTS_SQL}) LEFT JOIN ({BOOK_DETAILS_SQL}) USING (isbn)
 """
 
 
+def recommend_with_fold_in(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer requests from the stored vectors, first giving one to requesters who lack it but have ratings."""
+    tables = Tables(spark, tables_dir)
+    requests = _accepted(tables, "recommend_requests", "user_id", output_dir)
+    own_ratings = lookup(tables.clean_ratings(), requests.select("user_id").distinct(), "user_id", "left_semi")
+    factors = with_folded_in_users(own_ratings, tables.factors())
+    return recommendation.recommend(requests, factors, tables.book_statistics()).drop("rerank_score")
+
+
 def author_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Books by each new user's favourite authors, best-rated first."""
     tables = Tables(spark, tables_dir)
@@ -187,18 +199,42 @@ def recommend_cold_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cold_start.recommend_cold_start(requests, tables.catalog(), tables.book_statistics())
 
 
-COLD_START_LISTS_SQL = f"""
-WITH asked AS (SELECT request_id, coalesce(top_n, 10)::BIGINT AS n FROM new_user_requests), lined_up AS (
-    SELECT request_id, 1 AS list, rank AS place, isbn, avg_rating, rating_count, reason
-    FROM ({AUTHOR_CANDIDATES_SQL})
+_COLD_START_SOURCES_SQL = f"""
+asked AS (SELECT *, coalesce(top_n, 10)::BIGINT AS n FROM new_user_requests), authors_and_popular AS (
+    SELECT request_id, 1 AS list, rank AS place, isbn, avg_rating, rating_count, reason FROM ({AUTHOR_CANDIDATES_SQL})
     UNION ALL
-    SELECT request_id, 2, rank, isbn, avg_rating, rating_count, NULL
+    SELECT request_id, 4, rank, isbn, avg_rating, rating_count, NULL
     FROM asked JOIN ({POPULARITY_ORDER_SQL}) ON rank <= 3 * n
-), firsts AS (
-    SELECT * FROM lined_up QUALIFY row_number() OVER (PARTITION BY request_id, isbn ORDER BY list, place) = 1
-)
+)"""
+
+_FIRST_OCCURRENCES_SQL = f"""
 SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY list, place))::INT AS rank, isbn,
        {_DETAILS_SQL}, avg_rating, rating_count, reason
-FROM firsts JOIN asked USING (request_id) LEFT JOIN ({BOOK_DETAILS_SQL}) USING (isbn)
+FROM (SELECT * FROM lined_up QUALIFY row_number() OVER (PARTITION BY request_id, isbn ORDER BY list, place) = 1)
+JOIN asked USING (request_id) LEFT JOIN ({BOOK_DETAILS_SQL}) USING (isbn)
 QUALIFY rank <= n
 """
+
+COLD_START_LISTS_SQL = f"""
+WITH {_COLD_START_SOURCES_SQL}, lined_up AS (SELECT * FROM authors_and_popular) {_FIRST_OCCURRENCES_SQL}
+"""
+
+
+def recommend_cold_start_by_demographic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lists for people without ratings that also draw on what readers of their age and country rate best."""
+    tables = Tables(spark, tables_dir)
+    ratings, requests = materialize(tables.processed_ratings()), tables.read("new_user_requests")
+    by_segment = materialize(popularity.popular_by_demographic(ratings, tables.users()))
+    return cold_start.recommend_cold_start(requests, tables.catalog(), popularity.book_statistics(ratings), by_segment)
+
+
+DEMOGRAPHIC_COLD_START_LISTS_SQL = f"""
+WITH {_COLD_START_SOURCES_SQL}, lined_up AS (
+    SELECT * FROM authors_and_popular
+    UNION ALL
+    SELECT request_id, if(kind = 'age', 2, 3), rank, isbn, avg_rating, rating_count,
+           'Popular with readers ' || if(kind = 'age', 'aged ', 'from ') || segment
+    FROM (SELECT request_id, {_SEGMENTS_SQL} FROM asked) JOIN ({POPULAR_BY_DEMOGRAPHIC_SQL}) USING (kind, segment)
+)
+{_FIRST_OCCURRENCES_SQL}
+"""
