@@ -118,6 +118,7 @@ def _run(spark: SparkSession, args: Namespace) -> Results:
 def build_parser() -> ArgumentParser:
     """One subcommand per job."""
     parser = ArgumentParser(prog="shelfrank", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[SparkSession, Namespace], Results], *folders: str) -> ArgumentParser:
@@ -174,7 +175,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark_settings = dict(setting.split("=", 1) for setting in args.conf)
+    spark = SparkSession.getActiveSession() or build_session(settings=spark_settings)
     try:
         with scratch_scope(spark):
             _deliver(args.run(spark, args), args.output_dir)

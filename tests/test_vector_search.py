@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.best_scores import Matches, Tile
 from shelfrank.operators.factors import score_pairs
 from shelfrank.operators.vector_cells import divide_into_cells
-from shelfrank.operators.vector_search import top_matches
+from shelfrank.operators.vector_search import approx_top_matches, top_matches
 from shelfrank.queries import scoring
 from shelfrank.queries.tables import Tables
 from tests.support import assert_rows, best_by_dot_product, rows_of, vectors_of
@@ -92,6 +92,16 @@ def test_approximate_lists_are_full_truly_scored_and_nearly_exact(spark, request
     assert good_enough >= 0.9 * len(rows)
 
 
+def test_more_scouts_are_sent_when_tastes_have_little_in_common(frame):
+    draw = np.random.default_rng(8)
+    queries = frame([(str(n), vector, 1) for n, vector in enumerate(draw.normal(size=(6_000, 12)))], QUERIES)
+    directions = (vector / np.linalg.norm(vector) for vector in draw.normal(size=(3_000, 12)))
+    items = frame([(str(n), direction) for n, direction in enumerate(directions)], ITEMS)
+    found = rows_of(approx_top_matches(queries, items))
+    assert len(found) == 6_000
+    assert 0.93 * 6_000 < len(set(found) & set(rows_of(top_matches(queries, items)))) < 6_000
+
+
 def test_pairs_without_a_vector_drop_out_or_score_nan(spark, frame, awkward_tables):
     factors = Tables(spark, awkward_tables).factors()
     pairs = frame([("10", "7"), ("10", "no vector"), (None, "7")], "user_id string, isbn string")
