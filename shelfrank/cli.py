@@ -4,7 +4,7 @@ import inspect
 import json
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +75,10 @@ def _requests(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
     if unknown := set().union(*args.request) - set(StructType.fromDDL(schema).names):
         raise SystemExit(f"shelfrank: a request has no field {', '.join(sorted(unknown))}")
     numbered = [{"request_id": number, **request} for number, request in enumerate(args.request, start=1)]
-    return spark.createDataFrame(numbered, schema)
+    try:
+        return spark.createDataFrame(numbered, schema)
+    except (TypeError, ValueError) as error:
+        raise SystemExit(f"shelfrank: invalid request: {error}") from error
 
 
 def _recommend(spark: SparkSession, args: Namespace) -> Results:
@@ -115,6 +118,13 @@ def _run(spark: SparkSession, args: Namespace) -> Results:
     return {"result": job(spark, args.tables_dir, **({"output_dir": args.output_dir} if writes else {}))}
 
 
+def _settings(path: str) -> Settings:
+    try:
+        return Settings.from_toml(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise ArgumentTypeError(error) from error
+
+
 def build_parser() -> ArgumentParser:
     """One subcommand per job."""
     parser = ArgumentParser(prog="shelfrank", description=__doc__)
@@ -132,7 +142,7 @@ def build_parser() -> ArgumentParser:
 
     def batch(run: Callable, *folders: str) -> ArgumentParser:
         options = command(run, *folders)
-        options.add_argument("--settings", type=Settings.from_toml, default=Settings(), help="a TOML file")
+        options.add_argument("--settings", type=_settings, default=Settings(), help="a TOML file")
         return options
 
     def answering(run: Callable, *folders: str) -> ArgumentParser:

@@ -22,9 +22,9 @@ def _share(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def scored_rows(predictions: DataFrame) -> DataFrame:
+def scored_rows(predictions: DataFrame, prediction: str = "prediction") -> DataFrame:
     """The rows that have a finite prediction."""
-    return predictions.where(is_finite(F.col("prediction")))
+    return predictions.where(is_finite(F.col(prediction)))
 
 
 def error_measures(label: str = "rating", prediction: str = "prediction") -> list[Column]:
@@ -47,9 +47,11 @@ def error_measures(label: str = "rating", prediction: str = "prediction") -> lis
     ]
 
 
-def regression_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def regression_metrics(
+    predictions: DataFrame, by: Sequence[str] = (), label: str = "rating", prediction: str = "prediction"
+) -> DataFrame:
     """All of ``error_measures`` from one pass over the predictions."""
-    return scored_rows(predictions).groupBy(*by).agg(*error_measures())
+    return scored_rows(predictions, prediction).groupBy(*by).agg(*error_measures(label, prediction))
 
 
 def top_k_per_user(predictions: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:

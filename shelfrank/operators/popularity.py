@@ -21,7 +21,7 @@ _UNCHECKED_LENGTH = 1_000
 
 def best_rated_first() -> list[Column]:
     """Popularity is the mean rating; the number of ratings only settles ties."""
-    return [F.desc("avg_rating"), F.desc("rating_count")]
+    return [-F.col("avg_rating"), -F.col("rating_count")]
 
 
 def book_statistics(ratings: DataFrame, *within: str) -> DataFrame:

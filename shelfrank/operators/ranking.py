@@ -34,9 +34,12 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
 
 
 def first_n(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows of a table, led by their ``rank``."""
+    """The ``n`` rows of a table with the smallest values of ``order``, led by their ``rank``."""
     if n <= SHORT_LIST_ROWS:
-        ranked = with_rank(rows.orderBy(*order).limit(max(n, 0)), [], order)
+        # Every partition offers its first n rows, and the first n of those become one sorted list.
+        entry = F.struct(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row"))
+        short_list = rows.orderBy(*order).limit(max(n, 0)).agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
+        ranked = short_list.select(F.posexplode("rows")).selectExpr("pos + 1 AS rank", "col.*")
     else:
         ranked = number_rows(rows, order, "rank", start=1).where(F.col("rank") <= n)
     return ranked.select(F.col("rank").cast("int"), *rows.columns)

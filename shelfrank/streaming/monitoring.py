@@ -45,7 +45,7 @@ class EventValidation(StreamJob):
         self.quarantine = BatchTable(spark, self.path("quarantine"), schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["event_id"]).withColumn("status", event_status())
+        return _first_deliveries(stream).withColumn("status", event_status())
 
     def store(self, batch: DataFrame, number: int) -> None:
         is_accepted = F.col("status") == ACCEPTED

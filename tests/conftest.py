@@ -1,4 +1,4 @@
-"""Fixtures: one Spark session, and three folders of input tables."""
+"""Fixtures: one Spark session, and four folders of input tables."""
 
 from collections.abc import Callable
 
@@ -36,6 +36,12 @@ def awkward_tables(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_tables(spark, tmp_path_factory) -> str:
+    """The awkward tables with a planted pattern that models should find."""
+    return write_tables(tmp_path_factory.mktemp("learnable"), awkward.learnable_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_tables(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -129,8 +129,8 @@ def vectors_of(table: DataFrame | pa.Table, key: str) -> dict[object, np.ndarray
 
 def best_by_dot_product(vector: np.ndarray, items: dict[str, np.ndarray]) -> list[tuple[str, float]]:
     """All items with their scores, the highest first and ties by id."""
-    scores = {name: float(np.cumsum(vector * item)[-1]) for name, item in items.items()}
-    return sorted(scores.items(), key=lambda scored: (-scored[1], scored[0]))
+    scores = np.cumsum(vector * np.array(list(items.values())), axis=1)[:, -1]
+    return sorted(zip(items, scores.tolist()), key=lambda scored: (-scored[1], scored[0]))
 
 
 def rmse(errors: Iterable[float]) -> float:

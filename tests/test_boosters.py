@@ -1,11 +1,13 @@
 """Boosted trees on the stored vectors: for rating error, for ranking, and with metadata."""
 
+from functools import partial
 from itertools import groupby
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import in_parallel
 from shelfrank.config import LAMBDARANK, REGRESSION, BoosterConfig
 from shelfrank.models.booster import Booster
 from shelfrank.models.metadata_booster import MetadataBooster
@@ -15,6 +17,7 @@ from shelfrank.operators.metrics import mean_quality, ranking_quality
 from shelfrank.queries import training
 from shelfrank.queries.serving import ALS_CANDIDATES_SQL
 from shelfrank.queries.tables import CLEAN_BOOKS_SQL, SPLIT_RATINGS_SQL, Tables
+from shelfrank.sources.scratch import materialize
 from tests.support import assert_matches_sql, assert_rows, rmse, rows_of, run_sql
 
 RATING_COLUMNS = ["user_id", "isbn", "rating", "split"]
@@ -23,29 +26,38 @@ SELECT * FROM ({SPLIT_RATINGS_SQL}) SEMI JOIN user_factors USING (user_id) SEMI
 """
 
 
+@pytest.fixture(scope="module")
+def runs(spark, learnable_tables, tmp_path_factory):
+    """Each job's result and output folder. The jobs mostly wait for small Spark stages, so they run side by side."""
+    jobs = [training.booster_predict, training.lambdarank_fit, training.booster_with_metadata]
+    outputs = {job: tmp_path_factory.mktemp(job.__name__) for job in [*jobs, training.rerank_candidates]}
+    results = in_parallel(spark, *(partial(job, spark, learnable_tables, str(outputs[job])) for job in outputs))
+    return {job: (materialize(result), outputs[job]) for job, result in zip(outputs, results)}
+
+
 def assert_beats_the_training_mean(predictions, tables_dir, *splits):
     training_mean = mean(run_sql(f"{PAIRS_SQL} WHERE split = 'train'", tables_dir)["rating"].to_pylist())
     pairs = [(rating, predicted) for *_, rating, split, predicted in rows_of(predictions) if split in splits]
     assert rmse(predicted - rating for rating, predicted in pairs) < rmse(training_mean - rating for rating, _ in pairs)
 
 
-def test_every_pair_is_scored_better_than_by_the_mean(spark, sample_tables, tmp_path):
-    predictions = training.booster_predict(spark, sample_tables, str(tmp_path)).toArrow()
-    assert_matches_sql(predictions.select(RATING_COLUMNS), PAIRS_SQL, sample_tables)
-    assert_beats_the_training_mean(predictions, sample_tables, "train")
-    assert_beats_the_training_mean(predictions, sample_tables, "validation", "test")
-    trees = Booster.load(spark, str(tmp_path / "reranker")).trees.trees
+def test_every_pair_is_scored_better_than_by_the_mean(spark, learnable_tables, runs):
+    predictions, output = runs[training.booster_predict]
+    assert_matches_sql(predictions.select(RATING_COLUMNS), PAIRS_SQL, learnable_tables)
+    assert_beats_the_training_mean(predictions, learnable_tables, "train")
+    assert_beats_the_training_mean(predictions, learnable_tables, "validation", "test")
+    trees = Booster.load(spark, str(output / "reranker")).trees.trees
     assert len(trees) == 50 and all(tree.numNodes <= 2 * 32 - 1 for tree in trees)
 
 
-def test_candidates_are_ordered_by_the_saved_trees_alone(spark, awkward_tables, tmp_path):
-    reranked = training.rerank_candidates(spark, awkward_tables, str(tmp_path)).checkpoint()
+def test_candidates_are_ordered_by_the_saved_trees_alone(spark, learnable_tables, runs):
+    reranked, output = runs[training.rerank_candidates]
     assert_matches_sql(
         reranked.selectExpr("request_id", "als_rank AS rank", "user_id", "isbn", "als_score"),
         f"{ALS_CANDIDATES_SQL} AND use_rerank IS NOT FALSE",
-        awkward_tables,
+        learnable_tables,
     )
-    tables, booster = Tables(spark, awkward_tables), Booster.load(spark, str(tmp_path / "reranker"))
+    tables, booster = Tables(spark, learnable_tables), Booster.load(spark, str(output / "reranker"))
     asked = reranked.join(tables.read("recommend_requests").select("request_id", "top_n"), "request_id")
     rows = booster.predict(assemble_pair_features(asked, tables.factors())).collect()
     rows.sort(key=lambda row: (row.request_id, -row.prediction, row.isbn))
@@ -54,9 +66,9 @@ def test_candidates_are_ordered_by_the_saved_trees_alone(spark, awkward_tables,
             assert (row.rank, row.rerank_score, row.served) == (rank, row.prediction, rank <= (row.top_n or 10))
 
 
-def test_ranking_trees_order_each_users_books_better_than_a_constant(spark, sample_tables, tmp_path):
-    ranked = training.lambdarank_fit(spark, sample_tables, str(tmp_path)).checkpoint()
-    assert_matches_sql(ranked.select(RATING_COLUMNS), PAIRS_SQL, sample_tables)
+def test_ranking_trees_order_each_users_books_better_than_a_constant(spark, learnable_tables, runs):
+    ranked, output = runs[training.lambdarank_fit]
+    assert_matches_sql(ranked.select(RATING_COLUMNS), PAIRS_SQL, learnable_tables)
     rows = sorted(ranked.collect(), key=lambda row: (row.split, row.user_id, -row.score, row.isbn))
     for _, books in groupby(rows, key=lambda row: (row.split, row.user_id)):
         assert all(row.rank == rank for rank, row in enumerate(books, start=1))
@@ -67,21 +79,21 @@ def test_ranking_trees_order_each_users_books_better_than_a_constant(spark, samp
 
     learned, constant = ndcg(F.col("score")), ndcg(F.lit(0.0))
     assert all(learned[split, 10] > constant[split, 10] for split in ("train", "validation", "test"))
-    reported = spark.read.parquet(str(tmp_path / "ranking_quality"))
+    reported = spark.read.parquet(str(output / "ranking_quality"))
     assert_rows(reported, [(split, k, value) for (split, k), value in learned.items() if split != "train"])
 
 
-def test_metadata_drops_no_pair_and_is_encoded_from_training_ratings_only(spark, sample_tables, tmp_path):
-    predictions = training.booster_with_metadata(spark, sample_tables, str(tmp_path)).toArrow()
-    assert_matches_sql(predictions.select(RATING_COLUMNS), f"{PAIRS_SQL} WHERE split <> 'train'", sample_tables)
-    assert_beats_the_training_mean(predictions, sample_tables, "validation", "test")
+def test_metadata_drops_no_pair_and_is_encoded_from_training_ratings_only(spark, learnable_tables, runs):
+    predictions, output = runs[training.booster_with_metadata]
+    assert_matches_sql(predictions.select(RATING_COLUMNS), f"{PAIRS_SQL} WHERE split <> 'train'", learnable_tables)
+    assert_beats_the_training_mean(predictions, learnable_tables, "validation", "test")
 
-    encodings = MetadataBooster.load(spark, str(tmp_path / "metadata_reranker")).encodings
+    encodings = MetadataBooster.load(spark, str(output / "metadata_reranker")).encodings
     assert_matches_sql(
         encodings.where("category = 'book_author'").select("value", "count"),
         f"""SELECT book_author AS value, count(*) AS count FROM ({PAIRS_SQL}) JOIN ({CLEAN_BOOKS_SQL}) USING (isbn)
             WHERE split = 'train' AND book_author IS NOT NULL GROUP BY book_author""",
-        sample_tables,
+        learnable_tables,
     )
 
 

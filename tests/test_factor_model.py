@@ -11,19 +11,24 @@ from shelfrank.models.factor_model import FactorModel
 from shelfrank.models.persistence import NotFittedError
 from shelfrank.plans.training import load_factors
 from shelfrank.queries import training
+from shelfrank.queries.indexing import ID_INDEX_SQL
 from shelfrank.queries.tables import SPLIT_RATINGS_SQL
 from shelfrank.sources.storage import MissingInputError
 from tests.support import assert_rows, best_by_dot_product, rmse, rows_of, run_sql, vectors_of
 
 
-@pytest.fixture(scope="module")
-def scorable(sample_tables):
+def scorable_ratings(tables_dir):
     """The processed ratings whose user and book both occur in the training split."""
-    ratings = rows_of(run_sql(SPLIT_RATINGS_SQL, sample_tables))
+    ratings = rows_of(run_sql(SPLIT_RATINGS_SQL, tables_dir))
     users, books, *_ = map(set, zip(*(row for row in ratings if row[3] == "train")))
     return [row for row in ratings if row[0] in users and row[1] in books]
 
 
+@pytest.fixture(scope="module")
+def scorable(learnable_tables):
+    return scorable_ratings(learnable_tables)
+
+
 def values(ratings, *splits):
     return [rating for _, _, rating, split in ratings if split in splits]
 
@@ -42,8 +47,8 @@ def error_of_vectors(users, books, ratings, *splits):
     return rmse(users[user] @ books[isbn] - rating for user, isbn, rating, split in ratings if split in splits)
 
 
-def test_predictions_are_the_saved_vectors_dot_products_and_beat_the_mean(spark, sample_tables, scorable, tmp_path):
-    predictions = training.als_predict(spark, sample_tables, str(tmp_path))
+def test_predictions_follow_from_the_saved_vectors_and_beat_the_mean(spark, learnable_tables, scorable, tmp_path):
+    predictions = training.als_predict(spark, learnable_tables, str(tmp_path))
     users, books = saved_vectors(spark, tmp_path)
     assert_rows(predictions, [(*row, float(users[row[0]] @ books[row[1]])) for row in scorable])
     held_out = ("validation", "test")
@@ -51,8 +56,33 @@ def test_predictions_are_the_saved_vectors_dot_products_and_beat_the_mean(spark,
     assert error_of_vectors(users, books, scorable, *held_out) < error_of_the_mean(scorable, *held_out)
 
 
-def test_implicit_lists_hold_more_liked_books_than_the_bestsellers(spark, sample_tables, scorable, tmp_path):
-    lists = training.als_fit_implicit(spark, sample_tables, str(tmp_path))
+def test_the_report_tells_how_the_saved_model_does_on_realistic_ratings(spark, sample_tables, tmp_path):
+    report = {row[:2]: row[2:] for row in rows_of(training.train_als(spark, sample_tables, str(tmp_path)))}
+    (users, books), ratings = saved_vectors(spark, tmp_path), scorable_ratings(sample_tables)
+    assert len(report) == 2 * 13
+    for split in ("validation", "test"):
+        error = error_of_vectors(users, books, ratings, split)
+        assert report[split, "rmse"] == (len(values(ratings, split)), pytest.approx(error))
+        assert error < error_of_the_mean(ratings, split)
+        assert report[split, "recall@5"] <= report[split, "recall@10"] <= report[split, "recall@20"]
+
+
+def test_exported_vectors_are_exactly_those_of_the_saved_model(spark, awkward_tables, tmp_path):
+    exported = training.export_embeddings(spark, awkward_tables, str(tmp_path))
+    ids = {(side, number): name for side, name, _, number in rows_of(run_sql(ID_INDEX_SQL, awkward_tables))}
+    saved = rows_of(FactorModel.load(spark, str(tmp_path / "factor_model")).vectors)
+    assert_rows(exported, [(side, ids[side, number], number, vector) for side, number, vector in saved], tolerance=0)
+
+
+def test_implicit_model_gives_zero_vectors_to_ids_with_nothing_but_zeros(frame):
+    ratings = frame([(0, 0, 0), (0, 1, 0), (1, 0, 0), (1, 1, 8)], "user_index int, item_index int, rating int")
+    vectors = FactorModel(AlsConfig(implicit=True, iterations=2)).fit(ratings).vectors
+    moved = vectors.selectExpr("side", "id_index", "size(features)", "exists(features, value -> value != 0)")
+    assert_rows(moved, [(side, number, 20, number == 1) for side in ("user", "item") for number in (0, 1)])
+
+
+def test_implicit_lists_hold_more_liked_books_than_the_bestsellers(spark, learnable_tables, scorable, tmp_path):
+    lists = training.als_fit_implicit(spark, learnable_tables, str(tmp_path))
     users, books = saved_vectors(spark, tmp_path)
     expected = [
         (user, rank, *match)
@@ -65,8 +95,8 @@ def test_implicit_lists_hold_more_liked_books_than_the_bestsellers(spark, sample
     assert sum((user, isbn) in liked for user, _, isbn, _ in expected) > bestseller_hits
 
 
-def test_tuning_saves_the_best_on_validation_and_tests_only_that(spark, sample_tables, scorable, tmp_path):
-    trials = training.tune_als(spark, sample_tables, str(tmp_path)).collect()
+def test_tuning_saves_the_best_on_validation_and_tests_only_that(spark, learnable_tables, scorable, tmp_path):
+    trials = training.tune_als(spark, learnable_tables, str(tmp_path)).collect()
     winner, *others = sorted(trials, key=lambda trial: trial.validation_rmse)
     assert sorted(trial[:2] for trial in trials) == [(20, 10), (20, 50), (50, 10), (50, 50)]
     assert {trial.validation_pairs for trial in trials} == {len(values(scorable, "validation"))}

@@ -31,8 +31,8 @@ def folder(tmp_path_factory):
 
 
 @pytest.fixture(scope="module", autouse=True)
-def lists(spark, sample_tables, folder):
-    return training.recommend(spark, sample_tables, folder)
+def lists(spark, learnable_tables, folder):
+    return training.recommend(spark, learnable_tables, folder)
 
 
 @pytest.fixture(scope="module")
@@ -41,14 +41,14 @@ def vectors(spark, folder):
     return vectors_of(saved.users, "user_id"), vectors_of(saved.items, "isbn")
 
 
-def test_embeddings_cover_exactly_the_ids_of_the_training_split(spark, sample_tables, folder, vectors):
+def test_embeddings_cover_exactly_the_ids_of_the_training_split(spark, learnable_tables, folder, vectors):
     saved = stages.load_embeddings(spark, folder)
     for side, table in zip(SIDES, (saved.users, saved.items)):
         assert_matches_sql(
             table.selectExpr(f"{side.key} AS id", "id_index"),
             f"""SELECT id, id_index FROM ({ID_INDEX_SQL}) WHERE side = '{side.name}'
                 AND id IN (SELECT {side.key} FROM ({SPLIT_RATINGS_SQL}) WHERE split = 'train')""",
-            sample_tables,
+            learnable_tables,
         )
     assert all(np.isfinite(vector).sum() == 20 for side in vectors for vector in side.values())
 
@@ -70,13 +70,13 @@ def test_both_models_score_all_held_out_pairs_they_know_and_beat_the_mean(spark,
             assert error < rmse(training_mean - row.rating for row in known)
 
 
-def test_lists_equal_those_worked_out_from_the_saved_models(spark, frame, sample_tables, folder, vectors, lists):
+def test_lists_equal_those_worked_out_from_the_saved_models(spark, frame, learnable_tables, folder, vectors, lists):
     users, books = vectors
     requests = rows_of(
         run_sql(
             """SELECT request_id, user_id, coalesce(top_n, 10) AS n, coalesce(use_rerank, true)
                FROM recommend_requests WHERE user_id <> '' AND n > 0""",
-            sample_tables,
+            learnable_tables,
         )
     )
     best = {user: best_by_dot_product(users[user], books) for _, user, *_ in requests if user in users}
@@ -86,9 +86,9 @@ def test_lists_equal_those_worked_out_from_the_saved_models(spark, frame, sample
         frame(features, "user_id string, isbn string, features array<double>")
     )
     tree_scores = {(user, isbn): score for user, isbn, _, score in rows_of(scored)}
-    popular = [isbn for _, isbn, *_ in sorted(rows_of(run_sql(POPULARITY_ORDER_SQL, sample_tables)))]
+    popular = [isbn for _, isbn, *_ in sorted(rows_of(run_sql(POPULARITY_ORDER_SQL, learnable_tables)))]
     details = defaultdict(lambda: [None] * 5)
-    details.update({isbn: rest for isbn, *rest in rows_of(run_sql(BOOK_DETAILS_SQL, sample_tables))})
+    details.update({isbn: rest for isbn, *rest in rows_of(run_sql(BOOK_DETAILS_SQL, learnable_tables))})
 
     def answer(user, n, rerank):
         if user not in users:
@@ -107,11 +107,11 @@ def test_lists_equal_those_worked_out_from_the_saved_models(spark, frame, sample
     assert_rows(lists, expected)
 
 
-def test_favourites_and_rejected_requests_are_delivered_beside_the_lists(spark, sample_tables, folder):
+def test_favourites_and_rejected_requests_are_delivered_beside_the_lists(spark, learnable_tables, folder):
     histories, rejected = (spark.read.parquet(f"{folder}/answers/{name}") for name in ("histories", "rejected"))
-    assert_matches_sql(histories, f"SELECT * FROM ({USER_HISTORY_SQL}) WHERE rank <= 5", sample_tables)
+    assert_matches_sql(histories, f"SELECT * FROM ({USER_HISTORY_SQL}) WHERE rank <= 5", learnable_tables)
     assert_matches_sql(
         rejected.select("request_id", "error"),
         "SELECT request_id, 'missing user_id' AS error FROM recommend_requests WHERE coalesce(user_id, '') = ''",
-        sample_tables,
+        learnable_tables,
     )
