@@ -3,79 +3,97 @@
 Age and year enter as numbers. Location, country, author and publisher have too many values for a tree, so
 each enters as the smoothed mean and the count of its training ratings. A training row is described by the
 other folds only; otherwise a rare author's mean would give away the very rating that is to be learned.
+
+Details and encodings are joined to the vectors, not to the ratings, which so need only one join per side.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.config import BoosterConfig
 from shelfrank.functions.demographics import country
 from shelfrank.models.booster import Booster
 from shelfrank.models.persistence import NotFittedError
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.factors import Factors, scorable_pairs
+from shelfrank.operators.joins import lookup, union_all
 from shelfrank.sources.parquet import read_parquet, write_parquet
-from shelfrank.sources.schemas import PAIR
+from shelfrank.sources.schemas import ITEM, PAIR, SIDES, USER, Side
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.storage import join_path
 
-CATEGORIES = ("location", "country", "book_author", "publisher")
-NUMBERS = ("age", "year_of_publication")
+CATEGORIES = {USER: ["location", "country"], ITEM: ["book_author", "publisher"]}
+NUMBER = {USER: "age", ITEM: "year_of_publication"}
 FOLDS = 5
 # A mean is drawn towards the overall mean as if by this many more ratings.
 SMOOTHING = 20
 # Below every real age, year, mean and count, so that one split sets the unknown apart.
 MISSING = -1.0
 
-_NO_FOLD = -1
 _ENCODINGS = "encodings"
 
 
-def with_metadata(pairs: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``CATEGORIES`` and ``NUMBERS`` from the clean users and books; null where they are unknown."""
-    readers = users.select("user_id", "age", "location", country(F.col("location")).alias("country"))
-    books = catalog.select("isbn", "book_author", "year_of_publication", "publisher")
-    return lookup(lookup(pairs, readers, "user_id", "left"), books, "isbn", "left")
+def with_metadata(factors: Factors, users: DataFrame, catalog: DataFrame) -> Factors:
+    """The vectors with the ``CATEGORIES`` and ``NUMBER`` of their clean user or book; null where unknown."""
+
+    def described(side: Side, details: DataFrame) -> DataFrame:
+        return factors.of(side).join(details.select(side.key, NUMBER[side], *CATEGORIES[side]), side.key, "left")
+
+    return Factors(described(USER, users.withColumn("country", country(F.col("location")))), described(ITEM, catalog))
 
 
-def _fit_encodings(train: DataFrame) -> DataFrame:
-    """Per ``category``, ``value`` and ``fold``, the ``mean`` and ``count`` of the ratings outside that fold."""
+def _fit_encodings(train: DataFrame, described: Factors) -> DataFrame:
+    """Per ``category`` and ``value``, the ``mean`` and ``count`` of its ratings, and both without each fold."""
     overall_mean = train.agg(F.avg("rating")).first()[0] or 0.0
-    values = train.unpivot(["fold", "rating"], list(CATEGORIES), "category", "value").dropna()
-    in_fold = values.groupBy("category", "value", "fold").agg(F.sum("rating").alias("sum"), F.count("*").alias("n"))
-    other_folds = F.expr(f"explode(array_remove(sequence({_NO_FOLD}, {FOLDS - 1}), fold))")
-    mean = (F.sum("sum") + SMOOTHING * overall_mean) / (F.sum("n") + SMOOTHING)
-    return (
-        in_fold.withColumn("fold", other_folds)
-        .groupBy("category", "value", "fold")
-        .agg(mean.alias("mean"), F.sum("n").alias("count"))
-    )
-
-
-def _encode(pairs: DataFrame, encodings: DataFrame) -> DataFrame:
-    """Append the metadata, as numbers, to the ``features`` of pairs that have a ``fold``."""
-    encoded, numbers = pairs, list(NUMBERS)
-    for category in CATEGORIES:
-        names = [f"{category}_mean", f"{category}_count"]
-        table = encodings.where(F.col("category") == category).select("value", "fold", "mean", "count")
-        encoded = lookup(encoded, table.toDF(category, "fold", *names), [category, "fold"], "left")
-        numbers += names
-    extra = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in numbers))
-    return encoded.withColumn("features", F.concat("features", extra)).select(*pairs.columns)
+
+    def sums(side: Side) -> DataFrame:
+        per_id = train.groupBy(side.key, "fold").agg(F.sum("rating").alias("sum"), F.count("*").alias("n"))
+        detailed = per_id.join(described.of(side), side.key)
+        return detailed.unpivot(["fold", "sum", "n"], CATEGORIES[side], "category", "value").dropna()
+
+    def encoding(counted: Column) -> Column:
+        total, count = (F.sum(F.when(counted, F.col(name))) for name in ("sum", "n"))
+        mean = (total + SMOOTHING * overall_mean) / (count + SMOOTHING)
+        return F.struct(mean.alias("mean"), count.alias("count"))
+
+    by_fold = F.array(*(encoding(F.col("fold") != fold) for fold in range(FOLDS)))
+    values = union_all(map(sums, SIDES)).groupBy("category", "value")
+    encoded = values.agg(encoding(F.lit(True)).alias("overall"), by_fold.alias("by_fold"))
+    return encoded.select("category", "value", "overall.*", "by_fold")
+
+
+def _append_side(pairs: DataFrame, side: Side, vectors: DataFrame, encodings: DataFrame) -> DataFrame:
+    """Extend ``features`` by one side's vector and details, as encoded for each pair's ``fold``."""
+    numbers = [F.col(NUMBER[side])]
+    for category in CATEGORIES[side]:
+        codes = encodings.where(F.col("category") == category).select(F.col("value").alias(category), "by_fold")
+        vectors = lookup(vectors, codes, category, "left").drop(category).withColumnRenamed("by_fold", category)
+        numbers += [F.get(category, "fold")[name] for name in ("mean", "count")]
+    details = F.array(*(F.coalesce(number.cast("double"), F.lit(MISSING)) for number in numbers))
+    known = vectors.select(side.key, F.col("features").alias("vector"), NUMBER[side], *CATEGORIES[side])
+    extended = lookup(pairs, known, side.key).withColumn("features", F.concat("features", "vector", details))
+    return extended.select(*pairs.columns)
+
+
+def _with_features(pairs: DataFrame, described: Factors, encodings: DataFrame) -> DataFrame:
+    pairs = pairs.withColumn("features", F.array().cast("array<double>"))
+    for side in SIDES:
+        pairs = _append_side(pairs, side, described.of(side), encodings)
+    return pairs
 
 
 class MetadataBooster:
-    """A ``Booster`` and its encodings. Pairs need ``features`` and the columns of ``with_metadata``."""
+    """A ``Booster`` and its encodings. Both methods take the ``described`` vectors of ``with_metadata``."""
 
     def __init__(self, config: BoosterConfig = BoosterConfig()) -> None:
         self.booster = Booster(config)
         self._encodings: DataFrame | None = None
 
-    def fit(self, train: DataFrame) -> "MetadataBooster":
-        """Learn the encodings and the trees from the same training pairs."""
-        folded = train.withColumn("fold", F.pmod(F.hash(*PAIR), F.lit(FOLDS)))
-        encodings = materialize(_fit_encodings(folded))
-        self.booster.fit(materialize(_encode(folded, encodings)))
-        self._encodings = encodings.where(F.col("fold") == _NO_FOLD)
+    def fit(self, train: DataFrame, described: Factors) -> "MetadataBooster":
+        """Learn the encodings and the trees from the same ratings: those of ``train`` that have both vectors."""
+        folded = materialize(scorable_pairs(train, described).withColumn("fold", F.pmod(F.hash(*PAIR), F.lit(FOLDS))))
+        encodings = materialize(_fit_encodings(folded, described))
+        self.booster.fit(_with_features(folded, described, encodings))
+        self._encodings = encodings.drop("by_fold")
         return self
 
     @property
@@ -85,9 +103,10 @@ class MetadataBooster:
             raise NotFittedError("fit or load the boosted trees first")
         return self._encodings
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``prediction`` to every row, also where details are missing or were never seen."""
-        encoded = _encode(pairs.withColumn("fold", F.lit(_NO_FOLD)), self.encodings)
+    def predict(self, pairs: DataFrame, described: Factors) -> DataFrame:
+        """Add ``prediction`` to the pairs that have both vectors, also where details are missing or new."""
+        as_one_fold = self.encodings.withColumn("by_fold", F.array(F.struct("mean", "count")))
+        encoded = _with_features(pairs.withColumn("fold", F.lit(0)), described, as_one_fold)
         return self.booster.predict(encoded).drop("fold", "features")
 
     def save(self, path: str) -> None:

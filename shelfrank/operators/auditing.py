@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import validity
 from shelfrank.functions.parsing import bare_id, field_count
-from shelfrank.operators.cleaning import active_ids, clean_ratings
+from shelfrank.operators.cleaning import blank_sparse_ratings, clean_ratings
 from shelfrank.operators.indexing import by_side
 from shelfrank.operators.joins import lookup, union_all
 from shelfrank.operators.profiling import activity_counts
@@ -55,9 +55,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def _pair_outcomes(clean: DataFrame, minimum: int) -> DataFrame:
     """Per book, how many of its clean ratings fall to each of ``_PAIR_OUTCOMES``."""
-    active = active_ids(clean, "user_id", minimum).withColumn("is_active", F.lit(True))
-    rated, by_active_users = F.count("rating"), F.count("is_active")
-    return lookup(clean, active, "user_id", "left").groupBy("isbn").agg(
+    rated, by_active_users = F.count("*"), F.count("rating")
+    return blank_sparse_ratings(clean, "user_id", minimum).groupBy("isbn").agg(
         (rated - by_active_users).alias("sparse_user"),
         F.when(rated < minimum, by_active_users).alias("sparse_book"),
         F.when(rated >= minimum, by_active_users).alias("kept"),

@@ -46,16 +46,27 @@ def clean_books(books: DataFrame) -> DataFrame:
     return greatest_per_key(valid_books(books), ["isbn"])
 
 
-def active_ids(clean: DataFrame, key: str, minimum: int) -> DataFrame:
+def _active_ids(clean: DataFrame, key: str, minimum: int) -> DataFrame:
     """The users or books (``key``) that have at least ``minimum`` clean ratings."""
     return clean.groupBy(key).agg(F.count("rating").alias("count")).where(F.col("count") >= minimum).select(key)
 
 
+def _cleaned_once(clean: DataFrame) -> DataFrame:
+    """With this filter all uses need the same columns, so they share the shuffle that cleaned the ratings."""
+    return clean.where(F.col("rating").isNotNull())
+
+
 def filter_min_interactions(
     clean: DataFrame, min_user_ratings: int = MIN_INTERACTIONS, min_book_ratings: int = MIN_INTERACTIONS
 ) -> DataFrame:
     """Drop the ratings of sparse users and books. Both are counted once, before anything is dropped."""
-    # With this filter all three uses need the same columns, so they share the shuffle that cleaned the ratings.
-    clean = clean.where(F.col("rating").isNotNull())
-    of_active_users = lookup(clean, active_ids(clean, "user_id", min_user_ratings), "user_id")
-    return lookup(of_active_users, active_ids(clean, "isbn", min_book_ratings), "isbn")
+    clean = _cleaned_once(clean)
+    of_active_users = lookup(clean, _active_ids(clean, "user_id", min_user_ratings), "user_id")
+    return lookup(of_active_users, _active_ids(clean, "isbn", min_book_ratings), "isbn")
+
+
+def blank_sparse_ratings(clean: DataFrame, key: str, minimum: int = MIN_INTERACTIONS) -> DataFrame:
+    """All clean pairs, with a null ``rating`` where the user or the book (``key``) has fewer than ``minimum``."""
+    clean = _cleaned_once(clean)
+    flagged = lookup(clean, _active_ids(clean, key, minimum).withColumn("is_active", F.lit(True)), key, "left")
+    return flagged.select(*PAIR, F.when(F.col("is_active"), F.col("rating")).alias("rating"))

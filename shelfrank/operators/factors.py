@@ -9,6 +9,7 @@ from shelfrank.functions.validity import is_valid_rating
 from shelfrank.functions.vectors import dot, elementwise, vector_size
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.vector_search import approx_top_matches, top_matches
+from shelfrank.sources.schemas import USER, Side
 
 LIST_LENGTH = 10
 SIMILARITY_DECIMALS = 9
@@ -23,6 +24,16 @@ class Factors:
     user_key: str = "user_id"
     item_key: str = "isbn"
 
+    def of(self, side: Side) -> DataFrame:
+        """The table of one side."""
+        return self.users if side == USER else self.items
+
+
+def scorable_pairs(pairs: DataFrame, factors: Factors) -> DataFrame:
+    """The pairs that have both vectors. Only the ids of the vectors are read."""
+    of_known_users = lookup(pairs, factors.users, factors.user_key, "left_semi")
+    return lookup(of_known_users, factors.items, factors.item_key, "left_semi")
+
 
 def attach_embeddings(pairs: DataFrame, factors: Factors, how: str = "inner") -> DataFrame:
     """Add ``user_features`` and ``item_features``. Pairs that lack one drop out, unless ``how`` is 'left'."""

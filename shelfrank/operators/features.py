@@ -1,10 +1,13 @@
 """Descriptions of users, books and rated pairs, as input to the models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.validity import MIN_INTERACTIONS
+from shelfrank.operators.cleaning import blank_sparse_ratings
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.numbering import running_offsets
+from shelfrank.sources.schemas import PAIR
 
 # What a model is told where the age or the year of publication is unknown.
 UNKNOWN_AGE = 0
@@ -13,25 +16,37 @@ UNKNOWN_YEAR = 2000
 _NO_RATINGS = {"num_ratings": 0, "avg_rating": 0.0, "stddev_rating": 0.0}
 
 
-def rating_statistics(ratings: DataFrame, key: str) -> DataFrame:
-    """Count, mean and sample standard deviation of the ratings of each user or book (``key``)."""
-    return ratings.groupBy(key).agg(
-        F.count("*").alias("num_ratings"),
+def _statistics() -> list[Column]:
+    return [
+        F.count("rating").alias("num_ratings"),
         F.avg("rating").alias("avg_rating"),
         F.stddev_samp("rating").alias("stddev_rating"),
-    )
+    ]
+
+
+def rating_statistics(ratings: DataFrame, key: str) -> DataFrame:
+    """Count, mean and sample standard deviation of the ratings of each user or book (``key``)."""
+    return ratings.groupBy(key).agg(*_statistics())
+
+
+def processed_statistics(clean: DataFrame, key: str, minimum: int = MIN_INTERACTIONS) -> DataFrame:
+    """The ``rating_statistics`` of what ``filter_min_interactions`` keeps, with one join fewer.
+
+    Whether a ``key`` is sparse shows in its own aggregate, so only the other side has to be looked up.
+    """
+    (other,) = set(PAIR) - {key}
+    counted = blank_sparse_ratings(clean, other, minimum).groupBy(key).agg(F.count("*").alias("all"), *_statistics())
+    return counted.where((F.col("all") >= minimum) & (F.col("num_ratings") > 0)).drop("all")
 
 
-def user_features(ratings: DataFrame, users: DataFrame) -> DataFrame:
-    """Every clean user with the statistics of their ratings, which are 0 where they are undefined."""
-    described = users.join(rating_statistics(ratings, "user_id"), "user_id", "left")
-    return described.fillna(_NO_RATINGS | {"age": UNKNOWN_AGE})
+def user_features(statistics: DataFrame, users: DataFrame) -> DataFrame:
+    """Every clean user with the ``rating_statistics`` of their ratings, which are 0 where they are undefined."""
+    return users.join(statistics, "user_id", "left").fillna(_NO_RATINGS | {"age": UNKNOWN_AGE})
 
 
-def item_features(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every clean book with the statistics of its ratings, which are 0 where they are undefined."""
-    described = catalog.join(rating_statistics(ratings, "isbn"), "isbn", "left")
-    return described.fillna(_NO_RATINGS | {"year_of_publication": UNKNOWN_YEAR})
+def item_features(statistics: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every clean book with the ``rating_statistics`` of its ratings, which are 0 where they are undefined."""
+    return catalog.join(statistics, "isbn", "left").fillna(_NO_RATINGS | {"year_of_publication": UNKNOWN_YEAR})
 
 
 def interaction_features(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.validity import MIN_INTERACTIONS
+from shelfrank.operators.cleaning import filter_min_interactions
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import materialize
 
 _USER = "u"
 _BOOK = "b"
 
+# A hub takes over the lowest hash around it. While that draw stands, all its neighbours join it in the next step.
+_STEPS_PER_DRAW = 6
+
 
 def _links(ratings: DataFrame) -> DataFrame:
     return ratings.select(
@@ -34,25 +38,31 @@ def _id() -> Column:
     return F.substr("node", F.lit(2))
 
 
-def filter_k_core(clean: DataFrame, k: int = MIN_INTERACTIONS) -> DataFrame:
-    """The largest subset of the clean ratings in which every user and every book has ``k`` ratings.
+def _peel(links: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
+    """The nodes that keep a ``degree`` of ``k`` when the others are peeled off, wave after wave.
 
-    Nodes below ``k`` are peeled off until none is left. The ratings are only scanned for that: each pass
-    takes the links of the nodes just peeled off their neighbours' counts.
+    The links are only scanned for that: each wave takes the links of the nodes just peeled off their
+    neighbours' counts.
     """
-    ratings = materialize(clean)
-    links = _both_ways(_links(ratings))
-    degrees = materialize(links.groupBy("node").agg(F.count("*").alias("degree")))
     is_sparse = F.col("degree") < k
     # As a table of their own the peeled nodes have a known size, so that few of them are broadcast.
     while not (peeled := materialize(degrees.where(is_sparse))).isEmpty():
-        cut = lookup(links, peeled, "node", "left_semi")
-        losses = cut.groupBy(F.col("neighbour").alias("node")).agg(F.count("*").alias("lost"))
-        remaining = degrees.where(~is_sparse).join(losses, "node", "left").fillna({"lost": 0})
-        degrees = materialize(remaining.select("node", (F.col("degree") - F.col("lost")).alias("degree")))
-    users = degrees.where(_is_user()).select(_id().alias("user_id"))
-    books = degrees.where(~_is_user()).select(_id().alias("isbn"))
-    return lookup(lookup(ratings, users, "user_id", "left_semi"), books, "isbn", "left_semi")
+        losses = lookup(links, peeled, "node", "left_semi").selectExpr("neighbour AS node", "-1L AS degree")
+        remaining = degrees.where(~is_sparse).unionByName(losses).groupBy("node").agg(F.sum("degree").alias("degree"))
+        degrees = materialize(remaining.where("degree > 0"))
+    return degrees
+
+
+def filter_k_core(clean: DataFrame, k: int = MIN_INTERACTIONS) -> DataFrame:
+    """The largest subset of the clean ratings in which every user and every book has ``k`` ratings."""
+    # Most nodes are sparse from the start. Once their ratings are gone, every later wave has less to scan.
+    ratings = materialize(filter_min_interactions(clean, k, k))
+    links = _both_ways(_links(ratings))
+    degrees = materialize(links.groupBy("node").agg(F.count("*").alias("degree")))
+    peeled = materialize(degrees.join(_peel(links, degrees, k), "node", "left_anti"))
+    users = peeled.where(_is_user()).select(_id().alias("user_id"))
+    books = peeled.where(~_is_user()).select(_id().alias("isbn"))
+    return lookup(lookup(ratings, users, "user_id", "left_anti"), books, "isbn", "left_anti")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -78,17 +88,17 @@ def _merge_into_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return moved.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour")).distinct()
 
 
-def _component_leaders(links: DataFrame, seed: int = 0) -> DataFrame:
+def _component_leaders(links: DataFrame, step: int = 0) -> DataFrame:
     """Give all nodes of a component the same ``leader``.
 
     Merging nodes into randomly drawn leaders shrinks any graph, even a long chain, by a constant factor
     (Boegeholz, Brand and Todor, 2020). The depth of the recursion is therefore logarithmic.
     """
-    leaders = materialize(_choose_leaders(links, seed))
+    leaders = materialize(_choose_leaders(links, seed=step // _STEPS_PER_DRAW))
     smaller = materialize(_merge_into_leaders(links, leaders))
     if smaller.isEmpty():
         return leaders
-    return materialize(_follow(leaders, "leader", _component_leaders(smaller, seed + 1)))
+    return materialize(_follow(leaders, "leader", _component_leaders(smaller, step + 1)))
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:

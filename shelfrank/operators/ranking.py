@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import union_all
+from shelfrank.operators.joins import lookup, union_all
 from shelfrank.operators.numbering import number_rows
 
 # The longest global list that is ranked in one task.
@@ -18,14 +18,19 @@ def with_rank(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Col
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
+def _spark_cuts_early(rows: DataFrame, k: int | Column) -> bool:
+    """Whether Spark cuts each group to ``k`` rows in every input partition, before the shuffle."""
+    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    return isinstance(k, int) and k <= threshold
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int | Column) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank``; ``k`` may differ between groups.
 
     No task ever holds a whole group. For a small fixed ``k`` Spark cuts every input partition before the
     shuffle. Otherwise each group is first cut in salted slices.
     """
-    spark_cuts_up_to = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if isinstance(k, Column) or k > spark_cuts_up_to:
+    if not _spark_cuts_early(rows, k):
         salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))
         slices = Window.partitionBy(*keys, salt).orderBy(*order)
         rows = rows.withColumn("_place", F.row_number().over(slices))
@@ -33,6 +38,23 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return with_rank(rows, keys, order).where(F.col("rank") <= k)
 
 
+def top_k_as_asked(
+    rows: DataFrame, questions: DataFrame, key: str, order: Sequence[Column | str], length: str
+) -> DataFrame:
+    """For each of the distinct ``questions``, the first rows of its ``key``, as many as its column ``length`` says.
+
+    A group is ranked once for all its questions. While no question asks for much, all groups are cut to the same
+    length, so that the rows beyond it are never shuffled.
+    """
+    longest = questions.agg(F.max(length)).first()[0] or 0
+    if _spark_cuts_early(rows, longest):
+        best = top_k(rows, [key], order, longest)
+    else:
+        lengths = questions.groupBy(key).agg(F.max(length).alias("_longest"))
+        best = top_k(lookup(rows, lengths, key), [key], order, F.col("_longest")).drop("_longest")
+    return best.join(questions, key).where(F.col("rank") <= F.col(length))
+
+
 def first_n(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The ``n`` rows of a table with the smallest values of ``order``, led by their ``rank``."""
     if n <= SHORT_LIST_ROWS:

@@ -67,11 +67,12 @@ def preprocess(
         lambda: save_catalog(raw["books"], data_dir),
         lambda: {f"raw_{name}": export.count() for name, export in raw.items()},
     )
-    users = cleaning.clean_users(raw["users"])
+    users = features.user_features(features.rating_statistics(ratings, USER.key), cleaning.clean_users(raw["users"]))
+    books = features.item_features(features.rating_statistics(ratings, ITEM.key), catalog)
     *_, sizes, kept = in_parallel(
         spark,
-        lambda: write_parquet(features.user_features(ratings, users), join_path(data_dir, layout.USERS)),
-        lambda: write_parquet(features.item_features(ratings, catalog), join_path(data_dir, layout.BOOKS)),
+        lambda: write_parquet(users, join_path(data_dir, layout.USERS)),
+        lambda: write_parquet(books, join_path(data_dir, layout.BOOKS)),
         lambda: load_dictionaries(spark, data_dir).sizes,
         ratings.count,
     )

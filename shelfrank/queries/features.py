@@ -23,7 +23,7 @@ coalesce(stddev_samp(rating), 0) AS stddev_rating
 def user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's location and age, and the count, mean and spread of their ratings."""
     tables = Tables(spark, tables_dir)
-    return features.user_features(tables.processed_ratings(), tables.users())
+    return features.user_features(tables.statistics("user_id"), tables.users())
 
 
 USER_FEATURES_SQL = f"""
@@ -36,7 +36,7 @@ GROUP BY ALL
 def item_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every book's details, and the count, mean and spread of its ratings."""
     tables = Tables(spark, tables_dir)
-    return features.item_features(tables.processed_ratings(), tables.catalog())
+    return features.item_features(tables.statistics("isbn"), tables.catalog())
 
 
 ITEM_FEATURES_SQL = f"""
@@ -50,8 +50,9 @@ def interaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each rating lies from its user's mean and from its book's mean."""
     tables = Tables(spark, tables_dir)
     ratings = materialize(tables.processed_ratings())
-    users = features.user_features(ratings, tables.users())
-    return features.interaction_features(ratings, users, features.item_features(ratings, tables.catalog()))
+    users = features.user_features(features.rating_statistics(ratings, "user_id"), tables.users())
+    books = features.item_features(features.rating_statistics(ratings, "isbn"), tables.catalog())
+    return features.interaction_features(ratings, users, books)
 
 
 INTERACTION_FEATURES_SQL = f"""

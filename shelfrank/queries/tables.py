@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import cleaning
 from shelfrank.operators.factors import Factors
-from shelfrank.operators.popularity import book_statistics
+from shelfrank.operators.features import processed_statistics
 from shelfrank.operators.splitting import with_split
 from shelfrank.sources import schemas
 from shelfrank.sources.parquet import stream_parquet
@@ -43,9 +43,13 @@ class Tables:
         """The processed ratings with their ``split``."""
         return with_split(self.processed_ratings())
 
+    def statistics(self, key: str) -> DataFrame:
+        """Count, mean and spread of the processed ratings of each user or book (``key``)."""
+        return processed_statistics(self.clean_ratings(), key)
+
     def book_statistics(self) -> DataFrame:
-        """Each book's mean and count in the processed ratings."""
-        return book_statistics(self.processed_ratings())
+        """Each book's mean and count in the processed ratings, under the names that lists show them with."""
+        return self.statistics("isbn").selectExpr("isbn", "avg_rating", "num_ratings AS rating_count")
 
     def users(self) -> DataFrame:
         """One clean row per user."""

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import in_parallel
 from shelfrank.config import LAMBDARANK, AlsConfig, BoosterConfig
 from shelfrank.models import refresh
 from shelfrank.models.booster import Booster
@@ -15,7 +16,7 @@ from shelfrank.models.factor_model import FactorModel
 from shelfrank.models.metadata_booster import MetadataBooster, with_metadata
 from shelfrank.models.tuning import tune_factor_model
 from shelfrank.operators import metrics, recommendation
-from shelfrank.operators.factors import assemble_pair_features, recommend_for_users
+from shelfrank.operators.factors import Factors, assemble_pair_features, recommend_for_users
 from shelfrank.operators.indexing import by_side
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.splitting import HELD_OUT, TRAIN, in_split, with_split
@@ -24,7 +25,7 @@ from shelfrank.plans.preprocess import save_catalog, save_ratings
 from shelfrank.plans.serving import Recommender
 from shelfrank.queries.tables import Tables
 from shelfrank.sources.parquet import write_parquet
-from shelfrank.sources.scratch import materialize, output_folder
+from shelfrank.sources.scratch import materialize, materialize_all, output_folder
 from shelfrank.sources.storage import join_path
 
 log = logging.getLogger(__name__)
@@ -62,8 +63,9 @@ def recommend(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
     The folder 'answers' receives the lists, each requester's five favourites and the rejected requests.
     """
     tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
-    train_reranker(spark, tables_dir, folder)
-    save_catalog(tables.read("books"), folder)
+    in_parallel(
+        spark, lambda: train_reranker(spark, tables_dir, folder), lambda: save_catalog(tables.read("books"), folder)
+    )
     answers = Recommender(spark, data_dir=folder, model_dir=folder).recommend(tables.read("recommend_requests"))
     return answers.save(join_path(folder, "answers")).recommendations
 
@@ -163,7 +165,8 @@ def lambdarank_fit(spark: SparkSession, tables_dir: str, output_dir: str | None
 def booster_with_metadata(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save trees that also see age, location, author, year and publisher; score held-out pairs."""
     tables, path = Tables(spark, tables_dir), join_path(output_folder(spark, output_dir), "metadata_reranker")
-    described = materialize(with_metadata(tables.split_ratings(), tables.users(), tables.catalog()))
-    pairs = assemble_pair_features(described, tables.factors())
-    MetadataBooster().fit(in_split(pairs, TRAIN)).save(path)
-    return MetadataBooster.load(spark, path).predict(in_split(pairs, *HELD_OUT)).select(_PREDICTIONS)
+    described = with_metadata(tables.factors(), tables.users(), tables.catalog())
+    ratings, *vectors = materialize_all(tables.split_ratings(), described.users, described.items)
+    MetadataBooster().fit(in_split(ratings, TRAIN), Factors(*vectors)).save(path)
+    model = MetadataBooster.load(spark, path)
+    return model.predict(in_split(ratings, *HELD_OUT), Factors(*vectors)).select(_PREDICTIONS)

@@ -9,9 +9,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.concurrency import in_parallel
 from shelfrank.sources.storage import join_path, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -69,3 +71,8 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     path = new_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent tables side by side."""
+    return in_parallel(tables[0].sparkSession, *(partial(materialize, table) for table in tables))

@@ -27,6 +27,7 @@ def local_session(shared_dir: Path | str) -> SparkSession:
         "spark.master": "local[8]",
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "1m",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
