@@ -46,9 +46,13 @@ def clean_books(books: DataFrame) -> DataFrame:
     return greatest_per_key(valid_books(books), ["isbn"])
 
 
+def _count_by(clean: DataFrame, key: str, name: str) -> DataFrame:
+    return clean.groupBy(key).agg(F.count("rating").alias(name))
+
+
 def _active_ids(clean: DataFrame, key: str, minimum: int) -> DataFrame:
     """The users or books (``key``) that have at least ``minimum`` clean ratings."""
-    return clean.groupBy(key).agg(F.count("rating").alias("count")).where(F.col("count") >= minimum).select(key)
+    return _count_by(clean, key, "count").where(F.col("count") >= minimum).select(key)
 
 
 def _cleaned_once(clean: DataFrame) -> DataFrame:
@@ -70,3 +74,10 @@ def blank_sparse_ratings(clean: DataFrame, key: str, minimum: int = MIN_INTERACT
     clean = _cleaned_once(clean)
     flagged = lookup(clean, _active_ids(clean, key, minimum).withColumn("is_active", F.lit(True)), key, "left")
     return flagged.select(*PAIR, F.when(F.col("is_active"), F.col("rating")).alias("rating"))
+
+
+def with_activity(clean: DataFrame) -> DataFrame:
+    """Add ``user_ratings`` and ``book_ratings``: how many clean ratings a pair's user and its book have."""
+    clean = _cleaned_once(clean)
+    with_users = lookup(clean, _count_by(clean, "user_id", "user_ratings"), "user_id")
+    return lookup(with_users, _count_by(clean, "isbn", "book_ratings"), "isbn")

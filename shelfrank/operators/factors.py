@@ -10,6 +10,7 @@ from shelfrank.functions.vectors import dot, elementwise, vector_size
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.vector_search import approx_top_matches, top_matches
 from shelfrank.sources.schemas import USER, Side
+from shelfrank.sources.scratch import materialize_all
 
 LIST_LENGTH = 10
 SIMILARITY_DECIMALS = 9
@@ -28,6 +29,10 @@ class Factors:
         """The table of one side."""
         return self.users if side == USER else self.items
 
+    def materialized(self) -> "Factors":
+        """The same vectors computed once, for a job that reads them again and again."""
+        return Factors(*materialize_all(self.users, self.items), self.user_key, self.item_key)
+
 
 def scorable_pairs(pairs: DataFrame, factors: Factors) -> DataFrame:
     """The pairs that have both vectors. Only the ids of the vectors are read."""
@@ -42,10 +47,19 @@ def attach_embeddings(pairs: DataFrame, factors: Factors, how: str = "inner") ->
     return lookup(lookup(pairs, users, factors.user_key, how), items, factors.item_key, how)
 
 
+def pair_features() -> Column:
+    """After ``attach_embeddings``, the input of the boosted trees: the user's values followed by the book's."""
+    return F.concat("user_features", "item_features").cast("array<double>").alias("features")
+
+
+def pair_score(factors: Factors) -> Column:
+    """After ``attach_embeddings``, the dot product of the two vectors."""
+    return dot("user_features", "item_features", vector_size(factors.items))
+
+
 def assemble_pair_features(pairs: DataFrame, factors: Factors) -> DataFrame:
-    """Add ``features``, the user's values followed by the book's, to the pairs that have both vectors."""
-    features = F.concat("user_features", "item_features").cast("array<double>")
-    return attach_embeddings(pairs, factors).select(*pairs.columns, features.alias("features"))
+    """Add ``features``, both vectors side by side, to the pairs that have them."""
+    return attach_embeddings(pairs, factors).select(*pairs.columns, pair_features())
 
 
 def score_pairs(pairs: DataFrame, factors: Factors, cold_start: str = "drop") -> DataFrame:
@@ -57,7 +71,7 @@ def score_pairs(pairs: DataFrame, factors: Factors, cold_start: str = "drop") ->
         raise ValueError(f"cold_start must be 'drop' or 'nan', not {cold_start!r}")
     embedded = attach_embeddings(pairs, factors, "inner" if cold_start == "drop" else "left")
     has_vectors = F.col("user_features").isNotNull() & F.col("item_features").isNotNull()
-    score = F.when(has_vectors, dot("user_features", "item_features", vector_size(factors.items)))
+    score = F.when(has_vectors, pair_score(factors))
     return embedded.select(*pairs.columns, score.otherwise(float("nan")).alias("prediction"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.validity import is_finite
 from shelfrank.operators.joins import with_zero_rows
+from shelfrank.operators.numbering import running_offsets
 from shelfrank.operators.ranking import top_k
 
 # The list lengths that are measured, and the lowest rating that counts as liking a book.
@@ -128,6 +129,27 @@ def evaluation_report(predictions: DataFrame, by: Sequence[str] = (), cuts: Sequ
     return error_rows.unionByName(named).select(*by, "metric", "pairs", "value")
 
 
+def relevance_auc(predictions: DataFrame, by: Sequence[str] = (), relevant_from: float = RELEVANT_FROM) -> DataFrame:
+    """The exact area under the ROC curve: the chance that a liked pair scores above another, ties counting half.
+
+    It is null unless there are pairs of both kinds. The pairs are never compared one by one: each distinct score
+    learns from a running count how many of the others lie below it.
+    """
+    is_liked = F.col("rating") >= relevant_from
+    scores = scored_rows(predictions).groupBy(*by, "prediction")
+    counts = scores.agg(F.count_if(is_liked).alias("liked"), F.count_if(~is_liked).alias("others"))
+    wins = F.sum(F.col("liked") * (F.col("others_below") + F.col("others") / 2))
+    return (
+        running_offsets(counts, ["prediction"], "others", "others_below", within=by)
+        .groupBy(*by)
+        .agg(
+            F.sum("liked").alias("liked_pairs"),
+            F.sum("others").alias("other_pairs"),
+            F.try_divide(wins, F.sum("liked").cast("double") * F.sum("others")).alias("auc"),
+        )
+    )
+
+
 def catalog_coverage(lists: DataFrame, catalog_books: int, cuts: Sequence[int] = CUTS) -> DataFrame:
     """The share of the catalog that is among anyone's first ``k`` books; null for an empty catalog."""
     best_ranks = lists.groupBy("isbn").agg(F.min("rank").alias("rank"))

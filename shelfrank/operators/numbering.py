@@ -41,8 +41,10 @@ def number_rows(
     return ranges.select(*rows.columns, (F.col("_before") + F.col("_position") + start).alias(name))
 
 
-def running_offsets(rows: DataFrame, order: Sequence[Column | str], size: str, name: str) -> DataFrame:
-    """Add the column ``name``: the sum of the integer column ``size`` over all earlier rows."""
-    ranges = _sorted_ranges(rows, (), order, F.col(size))
-    so_far = F.sum(size).over(Window.partitionBy("_range").orderBy("_position"))
+def running_offsets(
+    rows: DataFrame, order: Sequence[Column | str], size: str, name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the column ``name``: the sum of the integer column ``size`` over all earlier rows of the group."""
+    ranges = _sorted_ranges(rows, within, order, F.col(size))
+    so_far = F.sum(size).over(Window.partitionBy("_range", *within).orderBy("_position"))
     return ranges.select(*rows.columns, (F.col("_before") + so_far - F.col(size)).alias(name))

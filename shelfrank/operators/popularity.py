@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.demographics import segments
-from shelfrank.operators.catalog import DETAILS, with_details
+from shelfrank.operators.catalog import DETAILS, catalog_for, with_details
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import first_n, top_k
 from shelfrank.operators.requests import has_text
@@ -30,14 +30,21 @@ def book_statistics(ratings: DataFrame, *within: str) -> DataFrame:
     return books.agg(F.avg("rating").alias("avg_rating"), F.count("*").alias("rating_count"))
 
 
+def eligible(statistics: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    """The books that have enough ratings to be listed as popular."""
+    return statistics.where(F.col("rating_count") >= min_ratings)
+
+
 def popular_books(statistics: DataFrame, n: int = LIST_LENGTH, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """The ``n`` best-rated books that have enough ratings, ranked."""
-    return first_n(statistics.where(F.col("rating_count") >= min_ratings), [*best_rated_first(), "isbn"], n)
+    return first_n(eligible(statistics, min_ratings), [*best_rated_first(), "isbn"], n)
 
 
 def describe(popular: DataFrame, catalog: DataFrame) -> DataFrame:
     """The popular books as they are shown, with their details."""
-    return with_details(popular, catalog).select("rank", "isbn", *DETAILS, "avg_rating", "rating_count")
+    popular = materialize(popular)
+    described = with_details(popular, catalog_for(popular, catalog))
+    return described.select("rank", "isbn", *DETAILS, "avg_rating", "rating_count")
 
 
 def popular_lists(requests: DataFrame, statistics: DataFrame) -> DataFrame:
@@ -61,8 +68,8 @@ def popular_by_demographic(
     kinds = segments()
     rated = lookup(ratings, users.withColumns(kinds).select("user_id", *kinds), "user_id")
     segmented = rated.unpivot(["isbn", "rating"], list(kinds), "kind", "segment").dropna()
-    eligible = book_statistics(segmented, "kind", "segment").where(F.col("rating_count") >= min_ratings)
-    ranked = top_k(eligible, ["kind", "segment"], [*best_rated_first(), "isbn"], n)
+    books = eligible(book_statistics(segmented, "kind", "segment"), min_ratings)
+    ranked = top_k(books, ["kind", "segment"], [*best_rated_first(), "isbn"], n)
     return ranked.select("kind", "segment", "rank", "isbn", "avg_rating", "rating_count")
 
 

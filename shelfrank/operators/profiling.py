@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfrank.functions.validity import is_valid_rating
+from shelfrank.operators.cleaning import with_activity
 from shelfrank.operators.joins import union_all
 from shelfrank.operators.splitting import SPLITS
 from shelfrank.sources.schemas import ITEM, SIDES, USER
 
 PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
+MINIMUMS = (1, 2, 3, 5, 10, 20)
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -57,20 +59,33 @@ def activity_counts(ratings: DataFrame) -> DataFrame:
     return _by_id(ratings).agg(F.count("*").alias("rating_count"))
 
 
+def _summarise_subsets(ratings: DataFrame, name: str, subsets: Mapping[str | int, Column]) -> DataFrame:
+    """Exact numbers of ratings, users and books in several subsets, from one pass. Column ``name`` has their labels."""
+    ids = _by_id(ratings).agg(*(F.count_if(condition).alias(f"in_{label}") for label, condition in subsets.items()))
+
+    def summary(label: str | int) -> Column:
+        count = F.col(f"in_{label}")
+        return F.struct(
+            F.lit(label).alias(name),
+            F.coalesce(F.sum(F.when(USER.matches(), count)), F.lit(0)).alias("rating_count"),
+            F.count_if(USER.matches() & (count > 0)).alias("users"),
+            F.count_if(ITEM.matches() & (count > 0)).alias("books"),
+        )
+
+    return ids.agg(F.array(*map(summary, subsets)).alias("summaries")).select(F.inline("summaries"))
+
+
 def interaction_summary(ratings: DataFrame) -> DataFrame:
     """Exact numbers of ratings, users and books in each ``split`` and in 'all' of them."""
-    in_splits = (F.count_if(F.col("split") == split).alias(split) for split in SPLITS)
-    ids = _by_id(ratings).agg(*in_splits, F.count("*").alias("all"))
-    summaries = [
-        F.struct(
-            F.lit(split).alias("split"),
-            F.coalesce(F.sum(F.when(USER.matches(), F.col(split))), F.lit(0)).alias("rating_count"),
-            F.count_if(USER.matches() & (F.col(split) > 0)).alias("users"),
-            F.count_if(ITEM.matches() & (F.col(split) > 0)).alias("books"),
-        )
-        for split in (*SPLITS, "all")
-    ]
-    return ids.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    splits = {split: F.col("split") == split for split in SPLITS}
+    return _summarise_subsets(ratings, "split", splits | {"all": F.lit(True)})
+
+
+def threshold_tradeoff(clean: DataFrame, minimums: Sequence[int] = MINIMUMS) -> DataFrame:
+    """What ``filter_min_interactions`` would keep at each ``minimum``, and the share of all pairs that is rated."""
+    weaker_side = F.least("user_ratings", "book_ratings")
+    kept = _summarise_subsets(with_activity(clean), "minimum", {least: weaker_side >= least for least in minimums})
+    return kept.withColumn("density", F.try_divide("rating_count", F.col("users").cast("double") * F.col("books")))
 
 
 def _estimate_distinct(*columns: str) -> Column:

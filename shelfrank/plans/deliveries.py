@@ -12,11 +12,13 @@ from shelfrank.operators.numbering import number_rows
 from shelfrank.sources import schemas
 from shelfrank.sources.csv_files import BOOKS_FEED, USERS_FEED, Feed, parse_lines
 from shelfrank.sources.parquet import write_parquet
+from shelfrank.sources.storage import require_exists
 from shelfrank.sources.stored_tables import KeyedTable
 
 
 def read_delivered_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The files in ``folder`` as a table of raw lines. A file counts as delivered when it was last changed."""
+    require_exists(spark, folder)
     lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "convert_timezone('UTC', _metadata.file_modification_time) AS delivered_at",

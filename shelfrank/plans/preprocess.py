@@ -14,7 +14,7 @@ from shelfrank.sources.csv_files import BOOKS_FEED, RATINGS_FEED, USERS_FEED, re
 from shelfrank.sources.parquet import read_parquet, write_parquet
 from shelfrank.sources.schemas import ITEM, USER
 from shelfrank.sources.scratch import materialize, scratch_scope
-from shelfrank.sources.storage import MissingInputError, exists, join_path
+from shelfrank.sources.storage import join_path
 
 log = logging.getLogger(__name__)
 
@@ -55,11 +55,8 @@ def preprocess(
 
     Returns the row counts of the exports and the numbers of ratings, users and books that remain.
     """
-    raw = {}
-    for feed, name in ((RATINGS_FEED, files.ratings), (USERS_FEED, files.users), (BOOKS_FEED, files.books)):
-        if not exists(spark, path := join_path(raw_dir, name)):
-            raise MissingInputError(f"the {feed.name} export {path} is missing")
-        raw[feed.name] = read_csv(spark, path, feed)
+    exports = {RATINGS_FEED: files.ratings, USERS_FEED: files.users, BOOKS_FEED: files.books}
+    raw = {feed.name: read_csv(spark, join_path(raw_dir, name), feed) for feed, name in exports.items()}
 
     ratings, catalog, counts = in_parallel(
         spark,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import auditing, cleaning, graph
+from shelfrank.operators import auditing, cleaning, graph, profiling
 from shelfrank.queries.tables import CLEAN_RATINGS_SQL, PROCESSED_RATINGS_SQL, VALID_RATING_SQL, Tables
 
 
@@ -44,6 +44,22 @@ SELECT user_id, isbn, rating FROM peeling WHERE settled
 """
 
 
+def activity_threshold_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many ratings, users and books the filter for sparse ones would keep at thresholds from 1 to 20."""
+    return profiling.threshold_tradeoff(Tables(spark, tables_dir).clean_ratings())
+
+
+THRESHOLD_TRADEOFF_SQL = f"""
+WITH counted AS (
+    SELECT *, least(count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY isbn)) AS weaker_side
+    FROM ({CLEAN_RATINGS_SQL})
+)
+SELECT minimum, count(rating) AS rating_count, count(DISTINCT user_id) AS users, count(DISTINCT isbn) AS books,
+       rating_count / nullif(users * books, 0) AS density
+FROM unnest([1, 2, 3, 5, 10, 20]) AS minimums(minimum) LEFT JOIN counted ON weaker_side >= minimum GROUP BY minimum
+"""
+
+
 def rating_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many raw ratings each cleaning rule removes, and how many reach training."""
     return auditing.rating_loss_report(Tables(spark, tables_dir).read("ratings"))

@@ -128,6 +128,24 @@ FROM ({USER_QUALITY_SQL}) GROUP BY model_name, split, k
 """
 
 
+def relevance_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each model's score tells liked books from the rest, across all users: the area under the ROC curve."""
+    return metrics.relevance_auc(_holdouts(spark, tables_dir), BY_MODEL)
+
+
+RELEVANCE_AUC_SQL = f"""
+WITH ranked AS (
+    SELECT *, rank() OVER (PARTITION BY model_name, split ORDER BY prediction)
+              + (count(*) OVER (PARTITION BY model_name, split, prediction) - 1) / 2 AS mid_rank
+    FROM ({SCORED_HOLDOUTS_SQL})
+)
+SELECT model_name, split, count(*) FILTER (rating >= 4) AS liked_pairs, count(*) FILTER (rating < 4) AS other_pairs,
+       (sum(mid_rank) FILTER (rating >= 4) - liked_pairs * (liked_pairs + 1) / 2)
+       / nullif(liked_pairs * other_pairs, 0) AS auc
+FROM ranked GROUP BY model_name, split
+"""
+
+
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether re-ranking helps: both models compared user by user on the pairs that both scored."""
     return diagnostics.compare_models(_holdouts(spark, tables_dir), baseline="als", challenger="reranker")

@@ -83,4 +83,4 @@ def stream_recommend(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """Answer each request exactly once as it arrives, from the stored vectors or the popular books."""
     tables = Tables(spark, tables_dir)
     job = RequestAnswering(spark, output_folder(spark, output_dir), tables.factors(), tables.book_statistics())
-    return job.catch_up(tables.stream("recommend_requests"))
+    return job.catch_up(tables.stream("recommend_requests")).drop("rerank_score")

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfrank.sources.storage import FILE_STREAM_OPTIONS, is_file, require_complete
+from shelfrank.sources.storage import FILE_STREAM_OPTIONS, is_file, require_complete, require_exists
 
 ROWS_PER_FILE = 100_000
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the Parquet files that appear in a folder, or a single file, with a fixed schema."""
+    require_exists(spark, path)
     reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
     if is_file(spark, path):
         # Spark refuses to stream a single file, but not a pattern that matches just that file.

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_exists(spark: SparkSession, path: str) -> None:
+    """Fail unless a file or folder lies at ``path``."""
+    if not exists(spark, path):
+        raise MissingInputError(f"{path} is missing")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
     file_system, location = resolve(spark, path)

@@ -3,31 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.factors import Factors
-from shelfrank.operators.recommendation import recommend
+from shelfrank.operators.popularity import eligible
+from shelfrank.operators.recommendation import Scorer, recommend
 from shelfrank.operators.requests import rejected_requests
 from shelfrank.sources.schemas import RECOMMEND_REQUESTS
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.stored_tables import BatchTable
 from shelfrank.streaming.job import StreamJob
 
+_ANSWERS = (
+    "request_id bigint, rank int, user_id string, source string, isbn string, als_score double, rerank_score double"
+)
+
 
 class RequestAnswering(StreamJob):
     """Appends one list per request, from the vectors or else from the popular books in ``statistics``.
 
-    Requests that name no user go to a table of their own.
+    With a ``scorer``, lists are re-ranked as their requests ask. Requests that name no user go to a table of
+    their own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, factors: Factors, statistics: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, factors: Factors, statistics: DataFrame, scorer: Scorer | None = None
+    ) -> None:
         super().__init__(spark, folder)
-        self.factors = factors
-        self.statistics = materialize(statistics)
-        schema = "request_id bigint, rank int, user_id string, source string, isbn string, als_score double"
-        self.answers = BatchTable(spark, self.path("answers"), schema)
+        self.factors, self.scorer = factors, scorer
+        self.statistics = materialize(eligible(statistics))
+        self.answers = BatchTable(spark, self.path("answers"), _ANSWERS)
         self.rejected = BatchTable(spark, self.path("rejected"), f"{RECOMMEND_REQUESTS}, error string")
 
     def store(self, batch: DataFrame, number: int) -> None:
         requests = materialize(batch, self.spark)
-        self.answers.write(recommend(requests, self.factors, self.statistics), number)
+        self.answers.write(recommend(requests, self.factors, self.statistics, self.scorer), number)
         self.rejected.write(rejected_requests(requests, "user_id"), number)
 
     def read(self) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators import cleaning, diagnostics, factors, metrics, popularity
+from shelfrank.operators import cleaning, diagnostics, factors, features, metrics, popularity
 from shelfrank.operators.indexing import IdIndex
 from shelfrank.operators.joins import lookup
 from shelfrank.queries import evaluation, scoring, serving
@@ -60,6 +60,8 @@ def joined_to_own_aggregate(ratings):
 SKEWED_JOINS = {
     "own_aggregate": lambda rows: joined_to_own_aggregate(rows).groupBy("user_id").agg(F.max("isbn")),
     "sparse_filter": lambda rows: cleaning.filter_min_interactions(cleaning.clean_ratings(rows), 2, 2),
+    "book_statistics": lambda rows: features.processed_statistics(cleaning.clean_ratings(rows), "isbn", 2),
+    "user_statistics": lambda rows: features.processed_statistics(cleaning.clean_ratings(rows), "user_id", 2),
     "encoding": lambda rows: IdIndex(materialize(IdIndex.build(rows).entries)).encode(rows),
     "scoring": lambda rows: factors.score_pairs(rows, vectors(rows)),
     "demographics": lambda rows: popularity.popular_by_demographic(rows, readers(rows)),
@@ -90,6 +92,21 @@ def test_the_sparse_filter_reads_and_cleans_the_ratings_once(spark, sample_table
     assert executed_plan(counts).count("FileScan") == 1
 
 
+def test_book_statistics_take_one_scan_and_one_join(spark, sample_tables):
+    plan = executed_plan(Tables(spark, sample_tables).book_statistics())
+    assert plan.count("FileScan") == plan.count("Join") == 1
+
+
+def test_searches_cut_their_matches_before_the_shuffle(spark, sample_tables):
+    plan = executed_plan(serving.search_catalog(spark, sample_tables))
+    assert re.search(r"WindowGroupLimit \[pattern.*Partial", plan)
+
+
+def test_the_popular_list_reads_only_its_own_catalog_rows(spark, sample_tables):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        assert re.search(r"PushedFilters: .*In\(isbn", executed_plan(serving.popular_books(spark, sample_tables)))
+
+
 @pytest.mark.parametrize(
     "job",
     [serving.recommend_with_fallback, serving.recommend_cold_start, serving.search_catalog, scoring.recommend_unread],
