@@ -82,8 +82,10 @@ class BoosterConfig:
     def __post_init__(self) -> None:
         if self.objective not in (REGRESSION, LAMBDARANK):
             raise ValueError(f"objective must be {REGRESSION!r} or {LAMBDARANK!r}, not {self.objective!r}")
-        if self.max_leaves < 2:
-            raise ValueError("a tree needs at least two leaves")
+        if self.trees < 1 or self.max_leaves < 2:
+            raise ValueError("there must be at least one tree, with at least two leaves")
+        if not all(0 < share <= 1 for share in (self.learning_rate, self.feature_fraction, self.row_fraction)):
+            raise ValueError("the learning rate and both fractions must be above 0 and at most 1")
 
     @property
     def depth(self) -> int:
