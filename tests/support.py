@@ -30,6 +30,7 @@ def local_session(shared_dir: Path | str) -> SparkSession:
         "spark.buffer.pageSize": "1m",
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(shared_dir),
