@@ -13,17 +13,15 @@ def vector_size(table: DataFrame, column: str = "features") -> int:
     return row[0] if row else 0
 
 
-def dot(left: str, right: str, size: int) -> Column:
-    """The dot product of two array columns in double precision, summed from left to right.
+def dot(left: str, right: str) -> Column:
+    """The dot product of two array columns in double precision, summed from left to right."""
+    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)")
 
-    The sum is written out because Spark compiles it, while it only interprets lambdas over arrays.
-    """
-    return F.expr(" + ".join(["0D", *(f"double({left}[{i}]) * double({right}[{i}])" for i in range(size))]))
 
-
-def elementwise(template: str, size: int) -> Column:
-    """An array of ``size`` doubles, each the SQL expression ``template`` with its position filled in."""
-    return F.expr(f"array({', '.join(map(template.format, range(size)))})").cast("array<double>")
+def direction(vector: str) -> Column:
+    """An array column that is not all zeros, scaled to length 1 in double precision."""
+    scaled = f"transform({vector}, value -> value / sqrt(total))"
+    return F.expr(f"aggregate({vector}, 0D, (total, value) -> total + double(value) * value, total -> {scaled})")
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

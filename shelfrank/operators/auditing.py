@@ -84,7 +84,9 @@ def _known_ids(users: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def orphan_ids(ratings: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rated users and books that ``users`` or ``catalog`` lack, with their numbers of ratings."""
-    return activity_counts(ratings).join(_known_ids(users, catalog), ["side", "id"], "left_anti")
+    # Spark would move an anti join before the counting, where a busy user still has all their rows.
+    known = _known_ids(users, catalog).withColumn("is_known", F.lit(True))
+    return activity_counts(ratings).join(known, ["side", "id"], "left").where("is_known IS NULL").drop("is_known")
 
 
 def mistyped_ids(ratings: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:

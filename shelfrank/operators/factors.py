@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.validity import is_valid_rating
-from shelfrank.functions.vectors import dot, elementwise, vector_size
+from shelfrank.functions.vectors import direction, dot
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.vector_search import approx_top_matches, top_matches
 from shelfrank.sources.schemas import USER, Side
@@ -34,12 +34,6 @@ class Factors:
         return Factors(*materialize_all(self.users, self.items), self.user_key, self.item_key)
 
 
-def scorable_pairs(pairs: DataFrame, factors: Factors) -> DataFrame:
-    """The pairs that have both vectors. Only the ids of the vectors are read."""
-    of_known_users = lookup(pairs, factors.users, factors.user_key, "left_semi")
-    return lookup(of_known_users, factors.items, factors.item_key, "left_semi")
-
-
 def attach_embeddings(pairs: DataFrame, factors: Factors, how: str = "inner") -> DataFrame:
     """Add ``user_features`` and ``item_features``. Pairs that lack one drop out, unless ``how`` is 'left'."""
     users = factors.users.select(factors.user_key, F.col("features").alias("user_features"))
@@ -47,14 +41,19 @@ def attach_embeddings(pairs: DataFrame, factors: Factors, how: str = "inner") ->
     return lookup(lookup(pairs, users, factors.user_key, how), items, factors.item_key, how)
 
 
+def scorable_pairs(pairs: DataFrame, factors: Factors) -> DataFrame:
+    """The pairs that have both vectors. Only the ids of the vectors are read."""
+    return attach_embeddings(pairs, factors).select(*pairs.columns)
+
+
 def pair_features() -> Column:
     """After ``attach_embeddings``, the input of the boosted trees: the user's values followed by the book's."""
     return F.concat("user_features", "item_features").cast("array<double>").alias("features")
 
 
-def pair_score(factors: Factors) -> Column:
+def pair_score() -> Column:
     """After ``attach_embeddings``, the dot product of the two vectors."""
-    return dot("user_features", "item_features", vector_size(factors.items))
+    return dot("user_features", "item_features")
 
 
 def assemble_pair_features(pairs: DataFrame, factors: Factors) -> DataFrame:
@@ -70,9 +69,7 @@ def score_pairs(pairs: DataFrame, factors: Factors, cold_start: str = "drop") ->
     if cold_start not in ("drop", "nan"):
         raise ValueError(f"cold_start must be 'drop' or 'nan', not {cold_start!r}")
     embedded = attach_embeddings(pairs, factors, "inner" if cold_start == "drop" else "left")
-    has_vectors = F.col("user_features").isNotNull() & F.col("item_features").isNotNull()
-    score = F.when(has_vectors, pair_score(factors))
-    return embedded.select(*pairs.columns, score.otherwise(float("nan")).alias("prediction"))
+    return embedded.select(*pairs.columns, F.coalesce(pair_score(), F.lit(float("nan"))).alias("prediction"))
 
 
 def _as_queries(vectors: DataFrame, key: str, wanted: Column) -> DataFrame:
@@ -114,9 +111,8 @@ def recommend_for_items(factors: Factors, n: int = LIST_LENGTH) -> DataFrame:
 
 def similar_books(item_factors: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """For every book the ``n`` others with the highest cosine. Zero vectors point nowhere and are left out."""
-    size = vector_size(item_factors)
-    pointed = item_factors.withColumn("length", F.sqrt(dot("features", "features", size))).where("length > 0")
-    units = pointed.select("isbn", elementwise("features[{}] / length", size).alias("features"))
+    pointed = item_factors.where(F.exists("features", lambda value: value != 0))
+    units = pointed.select("isbn", direction("features").alias("features"))
     itself = item_factors.select(F.col("isbn").alias("query_id"), F.col("isbn").alias("item_id"))
     matches = top_matches(
         _as_queries(units, "isbn", F.lit(n)), _as_items(units, "isbn"), itself, SIMILARITY_DECIMALS

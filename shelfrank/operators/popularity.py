@@ -7,7 +7,6 @@ from shelfrank.functions.demographics import segments
 from shelfrank.operators.catalog import DETAILS, catalog_for, with_details
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import first_n, top_k
-from shelfrank.operators.requests import has_text
 from shelfrank.sources.scratch import materialize
 
 # A mean of fewer ratings than this says too little to list a book.
@@ -30,6 +29,11 @@ def book_statistics(ratings: DataFrame, *within: str) -> DataFrame:
     return books.agg(F.avg("rating").alias("avg_rating"), F.count("*").alias("rating_count"))
 
 
+def as_book_statistics(statistics: DataFrame) -> DataFrame:
+    """A table of each book's ``num_ratings`` and ``avg_rating``, in the form of ``book_statistics``."""
+    return statistics.select("isbn", "avg_rating", F.col("num_ratings").alias("rating_count"))
+
+
 def eligible(statistics: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """The books that have enough ratings to be listed as popular."""
     return statistics.where(F.col("rating_count") >= min_ratings)
@@ -77,8 +81,9 @@ def user_history(
     requests: DataFrame, ratings: DataFrame, catalog: DataFrame, n: int = HISTORY_LENGTH
 ) -> DataFrame:
     """The ``n`` books that each requesting user rated highest; none for a user without ratings."""
-    requesters = requests.where(has_text("user_id")).select("user_id").distinct()
-    rated = lookup(ratings, requesters, "user_id", "left_semi")
+    # Spark would copy a filter on the id, or a semi join, into one use of the cleaning shuffle and so run that twice.
+    requesters = requests.select(F.nullif("user_id", F.lit("")).alias("user_id")).distinct()
+    rated = lookup(ratings, requesters, "user_id")
     best = top_k(rated, ["user_id"], [F.desc("rating"), "isbn"], n)
     return with_details(best, catalog).select(
         "user_id", "rank", "isbn", "title", "author", F.col("rating").cast("double"), "image_url"

@@ -5,6 +5,7 @@ RATINGS = "ratings"
 USERS = "users"
 BOOKS = "books"
 CATALOG = "catalog"
+BOOK_STATISTICS = "book_statistics"
 DICTIONARIES = "dictionaries"
 SPLITS = "splits"
 PREDICTIONS = "predictions"
@@ -17,6 +18,7 @@ RERANKER = "reranker"
 USER_EMBEDDINGS = "user_embeddings"
 ITEM_EMBEDDINGS = "item_embeddings"
 
+BOOK_STATISTICS_SCHEMA = "isbn string, num_ratings bigint, avg_rating double, stddev_rating double"
 DICTIONARIES_SCHEMA = "side string, id string, rating_count bigint, id_index int"
 RATINGS_SCHEMA = "user_id string, isbn string, rating int, user_index int, item_index int"
 SPLITS_SCHEMA = f"{RATINGS_SCHEMA}, split string"

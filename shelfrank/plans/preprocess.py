@@ -12,7 +12,7 @@ from shelfrank.plans import layout
 from shelfrank.plans.dictionaries import load_dictionaries, save_dictionaries
 from shelfrank.sources.csv_files import BOOKS_FEED, RATINGS_FEED, USERS_FEED, read_csv
 from shelfrank.sources.parquet import read_parquet, write_parquet
-from shelfrank.sources.schemas import ITEM, USER
+from shelfrank.sources.schemas import CLEAN_BOOKS, ITEM, USER
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.storage import join_path
 
@@ -41,7 +41,27 @@ def save_catalog(raw_books: DataFrame, data_dir: str) -> DataFrame:
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the saved clean catalog."""
-    return read_parquet(spark, join_path(data_dir, layout.CATALOG))
+    return read_parquet(spark, join_path(data_dir, layout.CATALOG), CLEAN_BOOKS)
+
+
+def save_book_statistics(ratings: DataFrame, data_dir: str) -> DataFrame:
+    """Save the statistics of all rated books, in the catalog or not, so that serving need not read every rating."""
+    return write_parquet(features.rating_statistics(ratings, ITEM.key), join_path(data_dir, layout.BOOK_STATISTICS))
+
+
+def load_book_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the saved statistics of the rated books."""
+    return read_parquet(spark, join_path(data_dir, layout.BOOK_STATISTICS), layout.BOOK_STATISTICS_SCHEMA)
+
+
+def _save_user_features(ratings: DataFrame, raw_users: DataFrame, data_dir: str) -> None:
+    users = features.user_features(features.rating_statistics(ratings, USER.key), cleaning.clean_users(raw_users))
+    write_parquet(users, join_path(data_dir, layout.USERS))
+
+
+def _save_book_features(ratings: DataFrame, catalog: DataFrame, data_dir: str) -> None:
+    books = features.item_features(save_book_statistics(ratings, data_dir), catalog)
+    write_parquet(books, join_path(data_dir, layout.BOOKS))
 
 
 def preprocess(
@@ -51,7 +71,7 @@ def preprocess(
     files: RawFiles = RawFiles(),
     config: CleaningConfig = CleaningConfig(),
 ) -> dict[str, int]:
-    """Write indexed ratings, dictionaries, user and book features and the catalog, replacing earlier ones.
+    """Write indexed ratings, dictionaries, features, book statistics and the catalog, replacing earlier ones.
 
     Returns the row counts of the exports and the numbers of ratings, users and books that remain.
     """
@@ -64,12 +84,10 @@ def preprocess(
         lambda: save_catalog(raw["books"], data_dir),
         lambda: {f"raw_{name}": export.count() for name, export in raw.items()},
     )
-    users = features.user_features(features.rating_statistics(ratings, USER.key), cleaning.clean_users(raw["users"]))
-    books = features.item_features(features.rating_statistics(ratings, ITEM.key), catalog)
     *_, sizes, kept = in_parallel(
         spark,
-        lambda: write_parquet(users, join_path(data_dir, layout.USERS)),
-        lambda: write_parquet(books, join_path(data_dir, layout.BOOKS)),
+        lambda: _save_user_features(ratings, raw["users"], data_dir),
+        lambda: _save_book_features(ratings, catalog, data_dir),
         lambda: load_dictionaries(spark, data_dir).sizes,
         ratings.count,
     )

@@ -98,8 +98,8 @@ FROM ({PROCESSED_RATINGS_SQL}) JOIN user_factors u USING (user_id) JOIN item_fac
 def ranking_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and start of each user's group of training pairs, as learning to rank takes them."""
     tables = Tables(spark, tables_dir)
-    train = in_split(tables.split_ratings(), TRAIN)
-    return features.ranking_groups(factors.attach_embeddings(train, tables.factors()))
+    train = in_split(materialize(tables.split_ratings()), TRAIN)
+    return features.ranking_groups(factors.scorable_pairs(train, tables.factors()))
 
 
 RANKING_GROUPS_SQL = f"""

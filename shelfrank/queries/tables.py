@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators import cleaning
 from shelfrank.operators.factors import Factors
 from shelfrank.operators.features import processed_statistics
+from shelfrank.operators.popularity import as_book_statistics
 from shelfrank.operators.splitting import with_split
 from shelfrank.sources import schemas
 from shelfrank.sources.parquet import stream_parquet
@@ -48,8 +49,8 @@ class Tables:
         return processed_statistics(self.clean_ratings(), key)
 
     def book_statistics(self) -> DataFrame:
-        """Each book's mean and count in the processed ratings, under the names that lists show them with."""
-        return self.statistics("isbn").selectExpr("isbn", "avg_rating", "num_ratings AS rating_count")
+        """Each book's mean and count in the processed ratings."""
+        return as_book_statistics(self.statistics("isbn"))
 
     def users(self) -> DataFrame:
         """One clean row per user."""

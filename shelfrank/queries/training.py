@@ -21,7 +21,7 @@ from shelfrank.operators.indexing import by_side
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.splitting import HELD_OUT, TRAIN, in_split, with_split
 from shelfrank.plans import layout, training
-from shelfrank.plans.preprocess import save_catalog, save_ratings
+from shelfrank.plans.preprocess import save_book_statistics, save_catalog, save_ratings
 from shelfrank.plans.serving import Recommender
 from shelfrank.queries.tables import Tables
 from shelfrank.sources.parquet import write_parquet
@@ -40,12 +40,21 @@ def train_als(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
     return training.train_als(spark, data_dir=folder, model_dir=folder)
 
 
+def _fit_and_export(spark: SparkSession, folder: str) -> None:
+    training.fit_factor_model(spark, data_dir=folder, model_dir=folder)
+    training.export_embeddings(spark, data_dir=folder, model_dir=folder, embedding_dir=folder)
+
+
+def _train_both_models(spark: SparkSession, folder: str) -> DataFrame:
+    _fit_and_export(spark, folder)
+    return training.train_reranker(spark, data_dir=folder, embedding_dir=folder, model_dir=folder)
+
+
 def export_embeddings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the vectors of the saved factor model as two tables for the re-ranker, and return both."""
     folder = output_folder(spark, output_dir)
     save_ratings(Tables(spark, tables_dir).read("ratings"), folder)
-    training.fit_factor_model(spark, data_dir=folder, model_dir=folder)
-    training.export_embeddings(spark, data_dir=folder, model_dir=folder, embedding_dir=folder)
+    _fit_and_export(spark, folder)
     saved = training.load_embeddings(spark, folder)
     return by_side(saved.users.withColumnRenamed("user_id", "id"), saved.items.withColumnRenamed("isbn", "id"))
 
@@ -53,8 +62,8 @@ def export_embeddings(spark: SparkSession, tables_dir: str, output_dir: str | No
 def train_reranker(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save boosted trees on the exported vectors, and report their held-out quality."""
     folder = output_folder(spark, output_dir)
-    export_embeddings(spark, tables_dir, folder)
-    return training.train_reranker(spark, data_dir=folder, embedding_dir=folder, model_dir=folder)
+    save_ratings(Tables(spark, tables_dir).read("ratings"), folder)
+    return _train_both_models(spark, folder)
 
 
 def recommend(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,8 +72,12 @@ def recommend(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
     The folder 'answers' receives the lists, each requester's five favourites and the rejected requests.
     """
     tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
+    ratings = save_ratings(tables.read("ratings"), folder)
     in_parallel(
-        spark, lambda: train_reranker(spark, tables_dir, folder), lambda: save_catalog(tables.read("books"), folder)
+        spark,
+        lambda: _train_both_models(spark, folder),
+        lambda: save_catalog(tables.read("books"), folder),
+        lambda: save_book_statistics(ratings, folder),
     )
     answers = Recommender(spark, data_dir=folder, model_dir=folder).recommend(tables.read("recommend_requests"))
     return answers.save(join_path(folder, "answers")).recommendations

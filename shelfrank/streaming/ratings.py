@@ -5,10 +5,9 @@ it holds, so a row counts however late it comes, and a repeat changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank.functions.validity import is_valid_rating
-from shelfrank.operators.popularity import LIST_LENGTH, popular_books
+from shelfrank.operators.popularity import LIST_LENGTH, as_book_statistics, popular_books
 from shelfrank.plans.rating_tables import BookStatistics, RatingTable
 from shelfrank.sources.schemas import PAIR, RATINGS
 from shelfrank.sources.stored_tables import BatchTable, KeyedTable
@@ -69,7 +68,7 @@ class PopularBooks(StreamJob):
 
     def _publish(self) -> None:
         self.statistics.refresh()
-        books = self.statistics.read().select("isbn", "avg_rating", F.col("num_ratings").alias("rating_count"))
+        books = as_book_statistics(self.statistics.read())
         self.lists.write(popular_books(books, self.length), self.statistics.table.version())
 
     def read(self) -> DataFrame:

@@ -9,6 +9,8 @@ from shelfrank.operators import cleaning, diagnostics, factors, features, metric
 from shelfrank.operators.indexing import IdIndex
 from shelfrank.operators.joins import lookup
 from shelfrank.queries import evaluation, scoring, serving
+from shelfrank.queries.cleaning import orphan_rating_ids
+from shelfrank.queries.registry import ready_made_jobs
 from shelfrank.queries.tables import Tables
 from shelfrank.sources.scratch import materialize
 from tests.support import assert_matches_sql, executed_plan, settings
@@ -92,6 +94,33 @@ def test_the_sparse_filter_reads_and_cleans_the_ratings_once(spark, sample_table
     assert executed_plan(counts).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("broadcast_up_to", [-1, "10m"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "activity_threshold_tradeoff",
+        "assemble_pair_features",
+        "author_candidates",
+        "interaction_summary",
+        "item_features",
+        "orphan_rating_ids",
+        "popular_by_demographic",
+        "user_features",
+        "user_history",
+    ],
+)
+def test_later_steps_do_not_make_a_job_clean_the_ratings_twice(spark, sample_tables, name, broadcast_up_to):
+    changes = {"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to, "spark.sql.maxMetadataStringLength": 1_000}
+    with settings(spark, changes):
+        assert executed_plan(ready_made_jobs()[name](spark, sample_tables)).count("/ratings.parquet") == 1
+
+
+def test_orphans_are_counted_before_they_are_looked_up(spark, sample_tables):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = executed_plan(orphan_rating_ids(spark, sample_tables))
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
 def test_book_statistics_take_one_scan_and_one_join(spark, sample_tables):
     plan = executed_plan(Tables(spark, sample_tables).book_statistics())
     assert plan.count("FileScan") == plan.count("Join") == 1
