@@ -31,11 +31,16 @@ class CleaningConfig:
 
 @dataclass(frozen=True)
 class SplitConfig:
-    """Shares of the ratings for training and validation; the rest is the test split."""
+    """Shares of the ratings for training and validation; the rest is the test split.
+
+    A ``stable`` split depends on the seed and the pair alone. Otherwise rows are drawn at random, and the same
+    seed gives the same split only as long as the ratings and their partitioning stay the same.
+    """
 
     train: float = 0.8
     validation: float = 0.1
     seed: int = 42
+    stable: bool = True
 
     def __post_init__(self) -> None:
         if self.train <= 0 or self.validation < 0 or self.train + self.validation > 1:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import SplitConfig
+from shelfrank.operators.joins import union_all
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -14,12 +15,13 @@ HELD_OUT = (VALIDATION, TEST)
 SPLITS = (TRAIN, *HELD_OUT)
 
 
-def with_split(ratings: DataFrame, config: SplitConfig = SplitConfig()) -> DataFrame:
-    """Add each pair's ``split``.
+def _split_at_random(ratings: DataFrame, config: SplitConfig) -> DataFrame:
+    shares = config.train, config.validation, max(0, 1 - config.train - config.validation)
+    parts = ratings.randomSplit([float(share) for share in shares], config.seed)
+    return union_all(part.withColumn("split", F.lit(split)) for split, part in zip(SPLITS, parts))
 
-    It follows from a hash of the seed and the pair alone. Unlike ``randomSplit``, a pair therefore stays
-    in its split when a task is retried, the partitioning changes or more ratings arrive.
-    """
+
+def _split_by_hash(ratings: DataFrame, config: SplitConfig) -> DataFrame:
     draw = F.substring(F.md5(F.concat_ws("|", F.lit(str(config.seed)), "user_id", "isbn")), 1, 8)
 
     def within(share: float) -> Column:
@@ -30,6 +32,15 @@ def with_split(ratings: DataFrame, config: SplitConfig = SplitConfig()) -> DataF
     return ratings.withColumn("split", split.otherwise(TEST))
 
 
+def with_split(ratings: DataFrame, config: SplitConfig = SplitConfig()) -> DataFrame:
+    """Add each pair's ``split``.
+
+    By default it follows from a hash of the seed and the pair. A pair then stays in its split when the
+    partitioning changes or more ratings arrive, so no held-out rating has ever been trained on.
+    """
+    return _split_by_hash(ratings, config) if config.stable else _split_at_random(ratings, config)
+
+
 def in_split(ratings: DataFrame, *splits: str) -> DataFrame:
     """The rows of the named splits."""
     return ratings.where(F.col("split").isin(*splits))

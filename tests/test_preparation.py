@@ -102,6 +102,16 @@ def test_a_split_ends_just_below_its_share(frame, boundary, split):
     assert with_split(frame([("1", "2", 5)], RATINGS), config).first().split == split
 
 
+@pytest.mark.parametrize("stable", [True, False], ids=["by_hash", "at_random"])
+def test_splits_are_disjoint_complete_and_of_the_right_size(spark, stable):
+    ratings = spark.range(5_000, numPartitions=4).selectExpr("string(id) AS user_id", "'a' AS isbn", "5 AS rating")
+    first, again, other = (rows_of(with_split(ratings, SplitConfig(0.7, 0.2, seed, stable))) for seed in (1, 1, 2))
+    assert_rows(ratings, [row[:3] for row in first])
+    sizes = {"train": 3_500, "validation": 1_000, "test": 500}
+    assert dict(Counter(row[3] for row in first)) == pytest.approx(sizes, abs=100)
+    assert set(first) == set(again) != set(other)
+
+
 def test_each_split_can_be_read_alone_and_replaces_the_earlier_one(spark, tmp_path):
     ratings = spark.range(2_000).selectExpr("string(id) AS user_id", "'a' AS isbn", "5 AS rating")
     save_splits(ratings, str(tmp_path))
