@@ -65,8 +65,9 @@ def filter_min_interactions(
 ) -> DataFrame:
     """Drop the ratings of sparse users and books. Both are counted once, before anything is dropped."""
     clean = _cleaned_once(clean)
-    of_active_users = lookup(clean, _active_ids(clean, "user_id", min_user_ratings), "user_id")
-    return lookup(of_active_users, _active_ids(clean, "isbn", min_book_ratings), "isbn")
+    # Sparse books usually hold more ratings than sparse users, so they go first.
+    of_active_books = lookup(clean, _active_ids(clean, "isbn", min_book_ratings), "isbn")
+    return lookup(of_active_books, _active_ids(clean, "user_id", min_user_ratings), "user_id")
 
 
 def blank_sparse_ratings(clean: DataFrame, key: str, minimum: int = MIN_INTERACTIONS) -> DataFrame:

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where each partition of a lookup table turns out this small, the ratings are joined to it without being sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs run many short queries and add no jars of their own, so compiled code is shared and kept.
     "spark.sql.artifact.isolation.enabled": "false",
