@@ -88,8 +88,8 @@ def _merge_into_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return moved.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour")).distinct()
 
 
-def _component_leaders(links: DataFrame, step: int = 0) -> DataFrame:
-    """Give all nodes of a component the same ``leader``.
+def component_leaders(links: DataFrame, step: int = 0) -> DataFrame:
+    """Give each ``node`` of a component the same ``leader``, from links between a ``node`` and a ``neighbour``.
 
     Merging nodes into randomly drawn leaders shrinks any graph, even a long chain, by a constant factor
     (Boegeholz, Brand and Todor, 2020). The depth of the recursion is therefore logarithmic.
@@ -98,7 +98,7 @@ def _component_leaders(links: DataFrame, step: int = 0) -> DataFrame:
     smaller = materialize(_merge_into_leaders(links, leaders))
     if smaller.isEmpty():
         return leaders
-    return materialize(_follow(leaders, "leader", _component_leaders(smaller, step + 1)))
+    return materialize(_follow(leaders, "leader", component_leaders(smaller, step + 1)))
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
 
     The factor model cannot compare scores between islands, because no rating ties them together.
     """
-    members = _component_leaders(materialize(_links(ratings)))
+    members = component_leaders(materialize(_links(ratings)))
     components = members.groupBy("leader").agg(
         F.min(F.when(_is_user(), _id())).alias("component"),
         F.count_if(_is_user()).alias("component_users"),
