@@ -5,7 +5,7 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.cli.commands import Command, Commands, Results
-from shelfrank.plans.serving import Recommender
+from shelfrank.plans.serving import SavedModels
 from shelfrank.plans.training import load_factors
 from shelfrank.sources import schemas
 from shelfrank.sources.csv_files import RATINGS_FEED, read_csv, stream_csv
@@ -55,14 +55,14 @@ def _popular(spark: SparkSession, args: Namespace) -> Results:
 
 def _model_error(spark: SparkSession, args: Namespace) -> Results:
     """Track day by day how well the factor model predicts new ratings."""
-    factors = load_factors(spark, args.data_dir, args.model_dir).materialized()
+    factors = load_factors(spark, args.model_dir).materialized()
     return _follow(ModelError(spark, args.state_dir, factors), _events(spark, args), args)
 
 
 def _requests(spark: SparkSession, args: Namespace) -> Results:
     """Answer arriving requests for personal lists with both models, each exactly once."""
     requests = stream_parquet(spark, args.inbox_dir, schemas.RECOMMEND_REQUESTS)
-    saved = Recommender(spark, args.data_dir, args.model_dir)
+    saved = SavedModels(spark, args.data_dir, args.model_dir)
     factors, scorer = saved.factors.materialized(), saved.reranker.predict
     return _follow(RequestAnswering(spark, args.state_dir, factors, saved.statistics, scorer), requests, args)
 
@@ -80,5 +80,5 @@ def register(commands: Commands) -> None:
     follow("latest-ratings", _latest_ratings)
     follow("activity", _activity)
     follow("popular", _popular).add_argument("--export", help="the CSV export of ratings that a new list starts from")
-    follow("model-error", _model_error, "data", "model")
+    follow("model-error", _model_error, "model")
     follow("requests", _requests, "data", "model")

@@ -8,6 +8,17 @@ from shelfrank.functions.validity import MAX_RATING, MIN_INTERACTIONS, MIN_RATIN
 
 REGRESSION = "regression"
 LAMBDARANK = "lambdarank"
+NO_LIMIT = -1
+
+
+@dataclass(frozen=True)
+class ColumnNames:
+    """What a caller's table calls the columns that fitting and measuring need."""
+
+    user: str = "user_id"
+    item: str = "isbn"
+    rating: str = "rating"
+    prediction: str = "prediction"
 
 
 @dataclass(frozen=True)
@@ -52,8 +63,10 @@ class AlsConfig:
     """Alternating least squares.
 
     With ``implicit``, a rating is a sign of interest of confidence ``1 + alpha * rating`` instead of a
-    score to reproduce. ``blocks`` is the number of user and of book partitions; by default it follows
-    the number of ratings.
+    score to reproduce.
+
+    The last four settings only divide the work. Without block counts, these follow the number of ratings. An id with
+    more than ``shard_ratings`` is spread over several blocks.
     """
 
     rank: int = 20
@@ -61,9 +74,11 @@ class AlsConfig:
     regularization: float = 0.1
     implicit: bool = False
     alpha: float = 1.0
-    blocks: int | None = None
-    checkpoint_interval: int = 10
     seed: int = 42
+    user_blocks: int | None = None
+    item_blocks: int | None = None
+    shard_ratings: int = 200_000
+    checkpoint_interval: int = 5
 
     def __post_init__(self) -> None:
         if self.iterations < 1 or self.regularization <= 0:
@@ -72,16 +87,21 @@ class AlsConfig:
 
 @dataclass(frozen=True)
 class BoosterConfig:
-    """Boosted trees that minimise the rating error, or maximise each user's NDCG at ``ndcg_depth``."""
+    """Boosted trees that minimise the rating error, or maximise each user's NDCG.
+
+    ``max_leaves`` and ``max_depth`` both hold; a depth of -1 sets no limit. NDCG counts a user's whole list, unless
+    ``ndcg_depth`` cuts it.
+    """
 
     objective: str = REGRESSION
     trees: int = 50
     learning_rate: float = 0.1
     max_leaves: int = 32
+    max_depth: int = 5
     min_rows_per_leaf: int = 20
     feature_fraction: float = 0.8
     row_fraction: float = 0.8
-    ndcg_depth: int = 30
+    ndcg_depth: int | None = None
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -89,13 +109,15 @@ class BoosterConfig:
             raise ValueError(f"objective must be {REGRESSION!r} or {LAMBDARANK!r}, not {self.objective!r}")
         if self.trees < 1 or self.max_leaves < 2:
             raise ValueError("there must be at least one tree, with at least two leaves")
+        if self.max_depth < 1 and self.max_depth != NO_LIMIT:
+            raise ValueError(f"max_depth must be positive, or {NO_LIMIT} for no limit")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.feature_fraction, self.row_fraction)):
             raise ValueError("the learning rate and both fractions must be above 0 and at most 1")
 
     @property
-    def depth(self) -> int:
-        """The deepest tree that cannot have more than ``max_leaves`` leaves."""
-        return self.max_leaves.bit_length() - 1
+    def depth_limit(self) -> int:
+        """The greatest depth that the two limits allow."""
+        return self.max_leaves - 1 if self.max_depth == NO_LIMIT else min(self.max_depth, self.max_leaves - 1)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,8 @@ MAX_YEAR = 2030
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _FLOAT = r"(?i)\A\s*([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan)\s*\z"
+# A field with its semicolon. The repeats are possessive, so that no length of line exhausts the stack.
+_FIELD = r'("(?:[^"]++|"")*+"|[^;]*+);'
 
 
 def parse_int(text: Column) -> Column:
@@ -27,6 +29,19 @@ def parse_year(text: Column) -> Column:
     return F.when(year.between(MIN_YEAR, MAX_YEAR), year)
 
 
+def leading_fields(line: Column, count: int) -> Column:
+    """Up to ``count`` fields from the start of a line of an export, still in their quotes. The rest is not split."""
+    head = F.regexp_extract(F.concat(line, F.lit(";")), f"^(?:{_FIELD}){{1,{count}}}", 0)
+    return F.regexp_extract_all(head, F.lit(_FIELD))
+
+
+def unquote(field: Column) -> Column:
+    """A field's value: without enclosing quotes, with one quote for each two between them, and null if empty."""
+    is_quoted = field.startswith('"') & field.endswith('"')
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '"', '""'), F.when(is_quoted, inside).otherwise(field))
+
+
 def field_count(line: Column) -> Column:
     """The number of fields in a line of an export; a semicolon between quotes separates nothing."""
     return F.length(F.regexp_replace(line, '"[^"]*"?|[^";]+', "")) + 1

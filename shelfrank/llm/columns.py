@@ -32,17 +32,22 @@ def in_fold(fold: int, folds: int, id_column: str = "doc_id") -> Column:
     return (F.crc32(F.col(id_column).cast("string")) % folds).eqNullSafe(fold)
 
 
-def packed(rows: DataFrame, keep: Sequence[str] | None, replaced: Iterable[str]) -> Column:
-    """The columns to pass through as one struct named ``row``, where no working column can clash with them.
-
-    These are ``keep``, or else all, without those that the operator's own results replace.
-    """
+def _quoted_except(names: Iterable[str], replaced: Iterable[str]) -> list[str]:
     taken = {name.lower() for name in replaced}
-    names = [name for name in (rows.columns if keep is None else keep) if name.lower() not in taken]
-    return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in names)).alias("row")
+    return ["`" + name.replace("`", "``") + "`" for name in names if name.lower() not in taken]
+
+
+def packed(keep: Sequence[str] | None = None) -> Column:
+    """The columns to ``keep``, or else all, as one struct named ``row`` that no working column can clash with."""
+    return F.struct(*(["*"] if keep is None else _quoted_except(keep, ()))).alias("row")
+
+
+def unpacked(rows: DataFrame, *results: Column | str) -> DataFrame:
+    """The columns packed in ``row`` and then the ``results``, which replace packed columns of the same name."""
+    passed_on = _quoted_except(rows.schema["row"].dataType.names, rows.select(*results).columns)
+    return rows.select(*(f"row.{name}" for name in passed_on), *results)
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct ``result`` as a column."""
-    fields = rows.select(result).schema[0].dataType.names
-    return rows.select(packed(rows, None, fields), result.alias("result")).select("row.*", "result.*")
+    return unpacked(rows.select(packed(), result.alias("result")), "result.*")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfrank.llm.batches import Ragged, map_texts, ranges
-from shelfrank.llm.columns import packed, text_or_empty
+from shelfrank.llm.columns import packed, text_or_empty, unpacked
 from shelfrank.llm.decontamination.items import lay_out, weigh_terms
 from shelfrank.llm.decontamination.wand import BlockMaxIndex
 from shelfrank.llm.terms import Terms, find_terms, gram_hashes
@@ -155,14 +155,12 @@ def find_leaks(
     empty and has overlap 0, repeated items count once, and repeated documents agree. Without items nothing is
     contaminated. Result columns replace input columns of the same name; an empty table stays empty.
     """
-    rows = docs.select(packed(docs, keep, ("contaminated", "leaks")), _digest())
-    marked = lookup(rows, materialize(_leaks_by_text(docs, items, settings)), "digest", "left")
-    return marked.select(
-        "row.*", F.isnotnull("leaks").alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
-    )
+    leaking = materialize(_leaks_by_text(docs, items, settings))
+    marked = lookup(docs.select(packed(keep), _digest()), leaking, "digest", "left")
+    return unpacked(marked, F.isnotnull("leaks").alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns unchanged."""
     leaking = materialize(_leaks_by_text(docs, items, settings).select("digest"))
-    return lookup(docs.select(packed(docs, None, ()), _digest()), leaking, "digest", "left_anti").select("row.*")
+    return lookup(docs.select(packed(), _digest()), leaking, "digest", "left_anti").select("row.*")

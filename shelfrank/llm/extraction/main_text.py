@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfrank.llm.batches import map_texts
-from shelfrank.llm.columns import packed, text_or_empty
+from shelfrank.llm.columns import packed, text_or_empty, unpacked
 from shelfrank.llm.extraction.expressions import Term, dump, load, without_rare_terms
 from shelfrank.llm.extraction.markup import parse_page
 from shelfrank.llm.extraction.regions import article_slots
@@ -132,10 +132,10 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] | None = None) -> Da
     by its markup only. Of two equally heavy regions the first is taken. Repeated rows agree. Result columns replace
     input columns of the same name; an empty table stays empty.
     """
-    parsed = _parse(pages, packed(pages, keep, ("text", "n_chars")))
+    parsed = _parse(pages, packed(keep))
     shapes = _shapes(parsed)
     with_wrappers = lookup(shapes, materialize(_wrappers(shapes)), "host", "left")
     verdicts = materialize(with_wrappers.mapInArrow(_verdicts, "shape_id binary, is_article array<boolean>"))
     article = F.filter("blocks", lambda _, place: F.col("is_article")[F.col("slots")[place]])
     extracted = lookup(parsed, verdicts, "shape_id").withColumn("text", F.array_join(article, "\n"))
-    return extracted.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
+    return unpacked(extracted, "text", F.length("text").cast("long").alias("n_chars"))

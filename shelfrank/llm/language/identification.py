@@ -67,5 +67,5 @@ def keep_identified_documents(
     """The rows that are in one of ``languages``, or else in any learned one, with at least ``min_score``."""
     language, score = F.col("prediction.lang_pred"), F.col("prediction.score")
     is_wanted = language != UNDETERMINED if languages is None else language.isin(*languages)
-    predicted = docs.select(packed(docs, None, ()), model.prediction().alias("prediction"))
+    predicted = docs.select(packed(), model.prediction().alias("prediction"))
     return predicted.where(is_wanted & (score >= min_score)).select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfrank.llm.batches import Ragged, map_texts, ranges
-from shelfrank.llm.columns import packed
+from shelfrank.llm.columns import packed, unpacked
 from shelfrank.llm.licenses.matching import Alignment, align_in_band, winnow
 from shelfrank.llm.licenses.templates import Template, standard_templates
 from shelfrank.llm.terms import find_terms
@@ -134,6 +134,6 @@ def scan_licenses(
     """
     index = _TemplateIndex(templates or standard_templates(), settings)
     matches = map_texts(index.scan, "text", from_arrow_type(_MATCHES).simpleString()).alias("matches")
-    scanned, best = docs.select(packed(docs, None, ("license", "coverage", "matches")), matches), F.get("matches", 0)
-    coverage = F.coalesce(best["coverage"], F.lit(0.0))
-    return scanned.select("row.*", best["license"].alias("license"), coverage.alias("coverage"), "matches")
+    best = F.get("matches", 0)
+    coverage = F.coalesce(best["coverage"], F.lit(0.0)).alias("coverage")
+    return unpacked(docs.select(packed(), matches), best["license"].alias("license"), coverage, "matches")

@@ -13,16 +13,13 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.llm.columns import group_key, packed, text_or_empty, words
+from shelfrank.llm.columns import group_key, packed, text_or_empty, unpacked, words
 from shelfrank.llm.mixing.splitting_tree import MAX_BLOCKS, split_quotas
 from shelfrank.llm.mixing.targets import with_targets
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.numbering import number_rows, running_offsets
 from shelfrank.sources.scratch import materialize
 
-_USAGE = ("size", "source_size", "target", "taken", "shards")
-_PLACEMENT = ("epoch", "shard", "position")
-
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -48,15 +45,15 @@ class Mixture:
         """The mix itself: a row per draw with its ``epoch``, ``shard`` and shuffled ``position``, all from 0."""
         shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("ticket", "epoch", "offset"), "source", "offset")
         drawn = self.draws.join(self.rows.select("row_id", "row"), "row_id")
-        return drawn.withColumn("position", F.row_number().over(shuffled) - 1).select("row.*", *_PLACEMENT)
+        return unpacked(drawn, "epoch", "shard", (F.row_number().over(shuffled) - 1).alias("position"))
 
     def usage(self) -> DataFrame:
         """Every input row with its ``size``, ``source_size``, ``target``, the words ``taken`` and their ``shards``."""
         uses = self.draws.groupBy("row_id").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
         described = lookup(self.rows.join(uses, "row_id", "left"), self.targets, "source")
         shards = F.coalesce("shards", F.array().cast("array<int>"))
-        taken = F.col("size") * F.size(shards)
-        return described.withColumns({"shards": shards, "taken": taken}).select("row.*", *_USAGE)
+        taken = (F.col("size") * F.size(shards)).alias("taken")
+        return unpacked(described, "size", "source_size", "target", taken, shards.alias("shards"))
 
 
 def _draws_in_blocks(rows: DataFrame, targets: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
@@ -90,14 +87,15 @@ def mix_sources(
     """
     rows = materialize(
         docs.select(
-            packed(docs, keep, (*_USAGE, *_PLACEMENT)),
+            packed(keep),
             F.monotonically_increasing_id().alias("row_id"),
             group_key("source").alias("source"),
             F.size(words(text_or_empty())).cast("long").alias("size"),
             F.xxhash64(F.lit(settings.seed), "doc_id", "text").alias("ticket"),
         )
     )
-    wanted = weights.where("weight > 0").groupBy(group_key("source").alias("source")).agg(F.max("weight").alias("weight"))
+    by_source = weights.where("weight > 0").groupBy(group_key("source").alias("source"))
+    wanted = by_source.agg(F.max("weight").alias("weight"))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = materialize(sizes.join(wanted, "source", "left").fillna({"weight": 0}))
     budget = settings.total_share * (sources.agg(F.sum("source_size")).first()[0] or 0)

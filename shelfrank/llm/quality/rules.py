@@ -11,14 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.columns import group_key, packed
+from shelfrank.llm.columns import group_key, packed, unpacked
 from shelfrank.llm.quality import sketches
 from shelfrank.llm.quality.signals import COUNTS, measure, signals
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import materialize
 
 _GROUP = ["lang", "source"]
-_RESULTS = (*COUNTS, "base_failed", "kept", "failed_rules")
 
 
 @dataclass(frozen=True)
@@ -97,9 +96,9 @@ def judge_quality(
     source is a group of its own, and a small group takes the thresholds of its whole language. A value that equals
     a threshold passes. Result columns replace input columns of the same name; an empty table stays empty.
     """
-    return _verdicts(docs, packed(docs, keep, _RESULTS), settings).select("row.*", *_RESULTS)
+    return unpacked(_verdicts(docs, packed(keep), settings), *COUNTS, "base_failed", "kept", "failed_rules")
 
 
 def keep_good_documents(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    return _verdicts(docs, packed(docs, None, ()), settings).where("kept").select("row.*")
+    return _verdicts(docs, packed(), settings).where("kept").select("row.*")

@@ -7,7 +7,7 @@ from math import log10
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.columns import packed
+from shelfrank.llm.columns import packed, unpacked
 from shelfrank.llm.scoring.context_tree import MAX_DEPTH, gram_log_probabilities
 from shelfrank.llm.scoring.units import UnitModel, byte_units, count_units, word_units
 from shelfrank.sources.scratch import materialize
@@ -49,21 +49,20 @@ def score_texts(
     word_model = UnitModel(words, word_counts.withColumn("value", F.log10(F.col("count") + 1)))
     tokens, vocabulary = word_counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
 
-    results = {
-        "n_tokens": F.col("words.length"),
-        "n_known": F.col("words.known"),
-        "train_tokens": F.lit(tokens).cast("long"),
-        "base_score": F.col("words.total") - F.col("words.length") * log10(tokens + vocabulary + 1),
-        "score": F.col("grams.total"),
-        "bits_per_byte": -F.col("grams.total") / log10(2) / F.col("grams.length"),
-    }
     stored = materialize(
         docs.select(
-            packed(docs, keep, results),
+            packed(keep),
             F.monotonically_increasing_id().alias("row_id"),
             gram_model.sum_frequent(settings.frequent_grams).alias("grams"),
             word_model.sum_frequent(settings.frequent_words).alias("words"),
         )
     )
-    summed = word_model.add_rare(gram_model.add_rare(stored, stored, "grams"), stored, "words")
-    return summed.select("row.*", *(column.alias(name) for name, column in results.items()))
+    return unpacked(
+        word_model.add_rare(gram_model.add_rare(stored, stored, "grams"), stored, "words"),
+        F.col("words.length").alias("n_tokens"),
+        F.col("words.known").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("words.total") - F.col("words.length") * log10(tokens + vocabulary + 1)).alias("base_score"),
+        F.col("grams.total").alias("score"),
+        (-F.col("grams.total") / log10(2) / F.col("grams.length")).alias("bits_per_byte"),
+    )

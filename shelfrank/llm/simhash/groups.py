@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.columns import packed
+from shelfrank.llm.columns import packed, unpacked
 from shelfrank.llm.simhash.fingerprints import fingerprint
 from shelfrank.llm.simhash.links import link_close_fingerprints
 from shelfrank.operators.graph import component_leaders
@@ -53,16 +53,15 @@ def group_near_duplicates(
     blank texts have fingerprint 0 and link like any other. Repeated rows all appear; a shared id links nothing.
     Result columns replace input columns of the same name; an empty table stays empty.
     """
-    results = {
-        "fingerprint": F.lower(F.lpad(F.hex("fingerprint"), 16, "0")),
-        "component_id": F.col("eldest.doc_id"),
-        "component_size": F.col("group_size"),
-    }
-    grouped = _with_groups(docs, packed(docs, keep, results), settings)
-    return grouped.select("row.*", *(column.alias(name) for name, column in results.items()))
+    return unpacked(
+        _with_groups(docs, packed(keep), settings),
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("eldest.doc_id").alias("component_id"),
+        F.col("group_size").alias("component_size"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Exactly one unchanged row of each component, even among repeated rows: one with the smallest ``doc_id``."""
-    grouped = _with_groups(docs, packed(docs, None, ()), settings)
+    grouped = _with_groups(docs, packed(), settings)
     return grouped.where("seniority.row_id = eldest.row_id").select("row.*")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import AlsConfig
 from shelfrank.functions.vectors import vector_size
-from shelfrank.models.least_squares import SHARD_RATINGS, HalfStep, alternate
+from shelfrank.models.least_squares import alternate, solve_for_users
 from shelfrank.operators.factors import Factors
 from shelfrank.operators.joins import lookup, union_all
 from shelfrank.sources.scratch import materialize
@@ -13,18 +13,12 @@ from shelfrank.sources.scratch import materialize
 SWEEPS = 5
 
 
-def fold_in_users(
-    clean: DataFrame,
-    factors: Factors,
-    regularization: float = AlsConfig.regularization,
-    shard_ratings: int = SHARD_RATINGS,
-) -> DataFrame:
+def fold_in_users(clean: DataFrame, factors: Factors, regularization: float = AlsConfig.regularization) -> DataFrame:
     """Vectors for the users that the model lacks, from their ratings of the books that it knows."""
     unknown = lookup(clean, factors.users, "user_id", "left_anti")
     usable = materialize(lookup(unknown, factors.items, "isbn", "left_semi"))
     config = AlsConfig(rank=vector_size(factors.items), regularization=regularization)
-    solved = HalfStep(usable, "user_id", "isbn", shard_ratings).solve(factors.items, config)
-    return solved.select("user_id", "rating_count", "features")
+    return solve_for_users(usable, factors.items, config).select("user_id", "rating_count", "features")
 
 
 def with_folded_in_users(clean: DataFrame, factors: Factors) -> Factors:
@@ -44,7 +38,6 @@ def warm_refresh(
     item_factors: DataFrame,
     sweeps: int = SWEEPS,
     regularization: float = AlsConfig.regularization,
-    shard_ratings: int = SHARD_RATINGS,
 ) -> tuple[Factors, DataFrame]:
     """Adapt stored book vectors to today's ratings; return the new vectors and each sweep's error.
 
@@ -53,8 +46,8 @@ def warm_refresh(
     if sweeps < 1:
         raise ValueError("a refresh needs at least one sweep")
     used = materialize(lookup(ratings, item_factors.select("isbn"), "isbn"))
-    config = AlsConfig(rank=vector_size(item_factors), iterations=sweeps, regularization=regularization)
-    history = list(alternate(used, item_factors, config, shard_ratings=shard_ratings))
+    config = AlsConfig(vector_size(item_factors), sweeps, regularization, checkpoint_interval=1)
+    history = list(alternate(used, item_factors, config))
 
     terms = union_all(_objective_terms(sweep, number) for number, sweep in enumerate(history, start=1))
     report = terms.groupBy("round_no").agg(

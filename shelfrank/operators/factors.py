@@ -61,15 +61,15 @@ def assemble_pair_features(pairs: DataFrame, factors: Factors) -> DataFrame:
     return attach_embeddings(pairs, factors).select(*pairs.columns, pair_features())
 
 
-def score_pairs(pairs: DataFrame, factors: Factors, cold_start: str = "drop") -> DataFrame:
-    """Add the unclipped dot product as ``prediction``.
+def score_pairs(pairs: DataFrame, factors: Factors, cold_start: str = "drop", name: str = "prediction") -> DataFrame:
+    """Add the unclipped dot product as the column ``name``.
 
     Pairs that lack a vector drop out; with ``cold_start='nan'`` they stay and score NaN.
     """
     if cold_start not in ("drop", "nan"):
         raise ValueError(f"cold_start must be 'drop' or 'nan', not {cold_start!r}")
     embedded = attach_embeddings(pairs, factors, "inner" if cold_start == "drop" else "left")
-    return embedded.select(*pairs.columns, F.coalesce(pair_score(), F.lit(float("nan"))).alias("prediction"))
+    return embedded.select(*pairs.columns, F.coalesce(pair_score(), F.lit(float("nan"))).alias(name))
 
 
 def _as_queries(vectors: DataFrame, key: str, wanted: Column) -> DataFrame:

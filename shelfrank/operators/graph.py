@@ -4,6 +4,11 @@ A node is an id behind a letter that tells users from books. Every iteration end
 plans stay short and a lost executor costs only the step under way.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +23,8 @@ _BOOK = "b"
 # A hub takes over the lowest hash around it. While that draw stands, all its neighbours join it in the next step.
 _STEPS_PER_DRAW = 6
 
+_MAX_BROADCAST_ID_BYTES = 4_000_000
+
 
 def _links(ratings: DataFrame) -> DataFrame:
     return ratings.select(
@@ -38,19 +45,54 @@ def _id() -> Column:
     return F.substr("node", F.lit(2))
 
 
+def _falling(links: pa.RecordBatch, k: int) -> pa.Array:
+    """The nodes that must fall if peeling goes on within just these links, each with its node's ``degree``.
+
+    Any links will do: the others can only take more away, so what falls here cannot be in the core.
+    """
+    nodes = links["node"].dictionary_encode()
+    owners, degrees = nodes.indices.to_numpy(), np.zeros(len(nodes.dictionary) + 1, np.int64)
+    targets = pc.index_in(links["neighbour"], nodes.dictionary).fill_null(-1).to_numpy()
+    degrees[owners] = links["degree"].to_numpy()
+    while (is_lost := degrees[owners] < k).any():
+        np.subtract.at(degrees, targets[is_lost], 1)
+        owners, targets = owners[~is_lost], targets[~is_lost]
+    return nodes.dictionary.filter(degrees[:-1] < k)
+
+
+def _wave(links: DataFrame, degrees: DataFrame, fragile: DataFrame, k: int) -> DataFrame:
+    """The degrees without the sparse nodes. A ``fragile`` node that is bound to follow them is made sparse at once."""
+
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for nodes, change in ((batch["neighbour"].filter(pc.less(batch["degree"], k)), -1), (_falling(batch, k), 0)):
+                yield pa.record_batch({"node": nodes, "degree": np.full(len(nodes), change)})
+
+    lost = lookup(links, fragile, "node").hint("rebalance").mapInArrow(losses, "node string, degree bigint")
+    # A change of 0 marks a node that falls in the next wave.
+    degree = F.least(F.sum("degree"), F.when(F.bool_or(F.col("degree") == 0), k - 1)).alias("degree")
+    return degrees.where(F.col("degree") >= k).unionByName(lost).groupBy("node").agg(degree).where("degree > 0")
+
+
 def _peel(links: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
     """The nodes that keep a ``degree`` of ``k`` when the others are peeled off, wave after wave.
 
-    The links are only scanned for that: each wave takes the links of the nodes just peeled off their
-    neighbours' counts.
+    A wave scans the links for those of the nodes that have none to spare. Once half of the stored links are gone, the
+    rest is stored anew.
     """
-    is_sparse = F.col("degree") < k
-    # As a table of their own the peeled nodes have a known size, so that few of them are broadcast.
-    while not (peeled := materialize(degrees.where(is_sparse))).isEmpty():
-        losses = lookup(links, peeled, "node", "left_semi").selectExpr("neighbour AS node", "-1L AS degree")
-        remaining = degrees.where(~is_sparse).unionByName(losses).groupBy("node").agg(F.sum("degree").alias("degree"))
-        degrees = materialize(remaining.where("degree > 0"))
-    return degrees
+    degree, stored_links = F.col("degree"), 0
+    figures = F.count_if(degree < k), F.sum(F.when(degree <= k, F.octet_length("node"))), F.sum(degree)
+    while True:
+        sparse_nodes, fragile_bytes, live_links = degrees.agg(*figures).first()
+        if not sparse_nodes:
+            return degrees
+        if 2 * live_links < (stored_links := max(stored_links, live_links)):
+            alive = lookup(links, degrees, "node", "left_semi")
+            links = materialize(lookup(alive, degrees.toDF("neighbour", "degree"), "neighbour", "left_semi"))
+            stored_links = live_links
+        fragile = degrees.where(degree <= k)
+        is_small = fragile_bytes <= _MAX_BROADCAST_ID_BYTES
+        degrees = materialize(_wave(links, degrees, F.broadcast(fragile) if is_small else fragile, k))
 
 
 def filter_k_core(clean: DataFrame, k: int = MIN_INTERACTIONS) -> DataFrame:

@@ -1,14 +1,17 @@
 """Measures of rating error, of ranking quality and of variety.
 
-Predictions are tables of ``user_id``, ``isbn``, ``rating`` and ``prediction``. Rows without a finite
-prediction are ignored. ``by`` names the columns to report separately, such as model and split.
+Predictions are tables of ``user_id``, ``isbn``, ``rating`` and ``prediction``, unless ``columns`` names them
+otherwise. Rows without a finite prediction are ignored. ``by`` names the columns to report separately, such as model
+and split.
 """
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.config import ColumnNames
 from shelfrank.functions.validity import is_finite
 from shelfrank.operators.joins import with_zero_rows
 from shelfrank.operators.numbering import running_offsets
@@ -55,9 +58,23 @@ def regression_metrics(
     return scored_rows(predictions, prediction).groupBy(*by).agg(*error_measures(label, prediction))
 
 
-def top_k_per_user(predictions: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+def top_k_per_user(
+    predictions: DataFrame, k: int, by: Sequence[str] = (), columns: ColumnNames = ColumnNames()
+) -> DataFrame:
     """Each user's ``k`` highest-scored rows, with their ``rank``; ties go to the smaller isbn."""
-    return top_k(scored_rows(predictions), [*by, "user_id"], [F.desc("prediction"), "isbn"], k)
+    order = [F.desc(columns.prediction), columns.item]
+    return top_k(scored_rows(predictions, columns.prediction), [*by, columns.user], order, k)
+
+
+def _under_usual_names(predictions: DataFrame, by: Sequence[str], columns: ColumnNames) -> DataFrame:
+    return predictions.select(*by, *astuple(columns)).toDF(*by, *astuple(ColumnNames()))
+
+
+def _ideal_gains(relevant_from: float, longest: int) -> Column:
+    """An aggregate over a user's ``count`` of each ``rating``: the discounted gains of their best possible list."""
+    run = F.array_repeat("rating", F.least("count", F.lit(longest)).cast("int"))
+    best_first = F.sort_array(F.flatten(F.collect_list(F.when(F.col("rating") >= relevant_from, run))), asc=False)
+    return F.transform(F.slice(best_first, 1, longest), lambda rating, place: rating / F.log2(place + 2))
 
 
 def list_quality(
@@ -81,13 +98,13 @@ def list_quality(
 
     dcg = per_cut(F.col("rating") / F.log2(F.col("rank") + 1))
     found = lists.where(is_relevant).groupBy(user).agg(per_cut(F.lit(1)).alias("hits"), dcg.alias("dcg"))
-    best_order = top_k(ratings.where(is_relevant).select(*user, "rating"), user, [F.desc("rating")], max(cuts))
-    ideal = best_order.groupBy(user).agg(dcg.alias("ideal_dcg"))
-    totals = ratings.groupBy(user).agg(F.count("*").alias("pairs"), F.count_if(is_relevant).alias("relevant"))
+    counts = F.sum("count").alias("pairs"), F.sum(F.when(is_relevant, F.col("count")).otherwise(0)).alias("relevant")
+    by_rating = ratings.groupBy(*user, "rating").count()
+    totals = by_rating.groupBy(user).agg(*counts, _ideal_gains(relevant_from, max(cuts)).alias("gains"))
 
-    by_cut = totals.join(found, user, "left").join(ideal, user, "left")
-    by_cut = by_cut.select("*", F.posexplode(F.lit(list(cuts))).alias("cut", "k"))
-    sums = [F.coalesce(F.get(name, "cut"), F.lit(0)).alias(name) for name in ("hits", "dcg", "ideal_dcg")]
+    by_cut = totals.join(found, user, "left").select("*", F.posexplode(F.lit(list(cuts))).alias("cut", "k"))
+    sums = [F.coalesce(F.get(name, "cut"), F.lit(0)).alias(name) for name in ("hits", "dcg")]
+    sums.append(F.aggregate(F.slice("gains", 1, "k"), F.lit(0.0), lambda total, gain: total + gain).alias("ideal_dcg"))
     return by_cut.select(*user, "k", "pairs", "relevant", *sums).withColumns(
         {
             "precision": F.col("hits") / F.col("k"),
@@ -102,10 +119,13 @@ def ranking_quality(
     by: Sequence[str] = (),
     cuts: Sequence[int] = CUTS,
     relevant_from: float = RELEVANT_FROM,
+    columns: ColumnNames = ColumnNames(),
 ) -> DataFrame:
     """``list_quality`` of the order that the predictions give to each user's own rated books."""
+    predictions = _under_usual_names(predictions, by, columns)
     lists = top_k_per_user(predictions, max(cuts), by)
-    return list_quality(lists, scored_rows(predictions), by, cuts, relevant_from)
+    quality = list_quality(lists, scored_rows(predictions), by, cuts, relevant_from)
+    return quality.withColumnRenamed("user_id", columns.user)
 
 
 def mean_quality(per_user: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -118,8 +138,11 @@ def mean_quality(per_user: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def evaluation_report(predictions: DataFrame, by: Sequence[str] = (), cuts: Sequence[int] = CUTS) -> DataFrame:
+def evaluation_report(
+    predictions: DataFrame, by: Sequence[str] = (), cuts: Sequence[int] = CUTS, columns: ColumnNames = ColumnNames()
+) -> DataFrame:
     """One row per ``metric``: 'rmse', 'mae', 'r2', 'var', and ranking measures named like 'ndcg@10'."""
+    predictions = _under_usual_names(predictions, by, columns)
     errors = regression_metrics(predictions, by).withColumnRenamed("explained_variance", "var")
     error_rows = errors.unpivot([*by, "pairs"], ["rmse", "mae", "r2", "var"], "metric", "value")
     means = [F.col(f"mean_{measure}").alias(measure) for measure in ("precision", "recall", "ndcg")]

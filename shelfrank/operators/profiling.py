@@ -42,10 +42,11 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def show_samples(tables: Mapping[str, DataFrame], rows: int = 5) -> None:
-    """Print each table's number of partitions and a few of its rows, for a person to look at."""
+    """Print each table's number of partitions, its schema and a few of its rows, for a person to look at."""
     for name, table in tables.items():
         print(f"{name} ({table.rdd.getNumPartitions()} partitions)")
-        table.show(rows, truncate=40)
+        table.printSchema()
+        table.show(rows, truncate=False)
 
 
 def _by_id(ratings: DataFrame) -> GroupedData:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import lookup, union_all
+from shelfrank.operators.joins import union_all
 from shelfrank.operators.numbering import number_rows
 
-# The longest global list that is ranked in one task.
+# The longest list that is ranked in one task.
 SHORT_LIST_ROWS = 10_000
 SALTS = 256
 
@@ -35,24 +35,20 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
         slices = Window.partitionBy(*keys, salt).orderBy(*order)
         rows = rows.withColumn("_place", F.row_number().over(slices))
         rows = rows.where(F.col("_place") <= k).drop("_place")
-    return with_rank(rows, keys, order).where(F.col("rank") <= k)
+    return rank_lists(rows, keys, order, k if isinstance(k, int) else 0).where(F.col("rank") <= k)
 
 
-def top_k_as_asked(
-    rows: DataFrame, questions: DataFrame, key: str, order: Sequence[Column | str], length: str
-) -> DataFrame:
-    """For each of the distinct ``questions``, the first rows of its ``key``, as many as its column ``length`` says.
+def longest_asked(questions: DataFrame, length: Column | str) -> int:
+    """The greatest list length that any of the questions asks for; 0 without any."""
+    return questions.agg(F.max(length)).first()[0] or 0
 
-    A group is ranked once for all its questions. While no question asks for much, all groups are cut to the same
-    length, so that the rows beyond it are never shuffled.
-    """
-    longest = questions.agg(F.max(length)).first()[0] or 0
-    if _spark_cuts_early(rows, longest):
-        best = top_k(rows, [key], order, longest)
-    else:
-        lengths = questions.groupBy(key).agg(F.max(length).alias("_longest"))
-        best = top_k(lookup(rows, lengths, key), [key], order, F.col("_longest")).drop("_longest")
-    return best.join(questions, key).where(F.col("rank") <= F.col(length))
+
+def rank_lists(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], longest: int) -> DataFrame:
+    """``with_rank`` for lists that callers chose the length of. If the ``longest`` is long, tasks share its rows."""
+    if longest <= SHORT_LIST_ROWS:
+        return with_rank(rows, keys, order)
+    numbered = number_rows(rows.drop("rank"), order, "rank", start=1, within=keys)
+    return numbered.withColumn("rank", F.col("rank").cast("int"))
 
 
 def first_n(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
@@ -77,10 +73,8 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
-def merge_ranked_lists(
-    lists: Sequence[DataFrame], keys: Sequence[str], length: int | Column, item: str = "isbn"
-) -> DataFrame:
-    """Line up each key's ranked lists in the given order, keep an item's first occurrence, and cut.
+def merge_ranked_lists(lists: Sequence[DataFrame], keys: Sequence[str], length: int, item: str = "isbn") -> DataFrame:
+    """Line up each key's ranked lists in the given order, keep an item's first occurrence, and cut to ``length``.
 
     A row keeps the columns of the list it came from, and its former ``rank`` as ``source_rank``.
     """
@@ -88,6 +82,6 @@ def merge_ranked_lists(
         ranked.withColumnRenamed("rank", "source_rank").withColumn("_list", F.lit(number))
         for number, ranked in enumerate(lists)
     )
-    order = ["_list", "source_rank"]
-    first_occurrences = with_rank(lined_up.repartition(*keys), [*keys, item], order).where("rank = 1")
-    return with_rank(first_occurrences, keys, order).where(F.col("rank") <= length).drop("_list")
+    order, together = ["_list", "source_rank"], lined_up.repartition(*keys) if length <= SHORT_LIST_ROWS else lined_up
+    first_occurrences = with_rank(together, [*keys, item], order).where("rank = 1")
+    return rank_lists(first_occurrences, keys, order, length).where(F.col("rank") <= length).drop("_list")

@@ -66,13 +66,13 @@ class DimensionTable:
 
     def load_export(self, export: DataFrame) -> None:
         """Clean and store a raw export. It has no delivery time, which makes it older than any line."""
-        self.table.merge(self.dimension.validate(export))
+        self.table.merge_once(self.dimension.validate(export))
 
     def merge_lines(self, lines: DataFrame) -> None:
         """Insert and update from delivered lines, ignoring invalid ones and repeated headers."""
         feed = self.dimension.feed
         rows = parse_lines(lines, feed).where(F.col(self.dimension.key) != feed.headers[0])
-        self.table.merge(self.dimension.validate(rows))
+        self.table.merge_once(self.dimension.validate(rows))
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``file_name`` it came from; null for rows of the export."""

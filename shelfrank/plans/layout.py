@@ -13,6 +13,10 @@ PREDICTIONS = "predictions"
 # In the model folder.
 FACTOR_MODEL = "factor_model"
 RERANKER = "reranker"
+CANDIDATE = "candidate"
+
+# In a candidate's folder, beside its splits and its factor model.
+COMPARISON = "comparison"
 
 # In the embedding folder.
 USER_EMBEDDINGS = "user_embeddings"

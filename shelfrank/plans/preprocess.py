@@ -2,11 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.concurrency import in_parallel
 from shelfrank.config import CleaningConfig, RawFiles
-from shelfrank.operators import cleaning, features
+from shelfrank.operators import cleaning, features, profiling
 from shelfrank.operators.indexing import IdIndex
 from shelfrank.plans import layout
 from shelfrank.plans.dictionaries import load_dictionaries, save_dictionaries
@@ -19,12 +20,15 @@ from shelfrank.sources.storage import join_path
 log = logging.getLogger(__name__)
 
 
+def _filtered(raw_ratings: DataFrame, config: CleaningConfig) -> DataFrame:
+    clean = cleaning.clean_ratings(raw_ratings, config.min_rating, config.max_rating)
+    return cleaning.filter_min_interactions(clean, config.min_user_ratings, config.min_book_ratings)
+
+
 def save_ratings(raw_ratings: DataFrame, data_dir: str, config: CleaningConfig = CleaningConfig()) -> DataFrame:
     """Clean, filter and index the ratings, save them with both dictionaries, and return them as stored."""
-    clean = cleaning.clean_ratings(raw_ratings, config.min_rating, config.max_rating)
-    dense = cleaning.filter_min_interactions(clean, config.min_user_ratings, config.min_book_ratings)
     with scratch_scope(raw_ratings.sparkSession):
-        processed = materialize(dense)
+        processed = materialize(_filtered(raw_ratings, config))
         index = save_dictionaries(IdIndex.build(processed), data_dir)
         return write_parquet(index.encode(processed), join_path(data_dir, layout.RATINGS))
 
@@ -64,6 +68,28 @@ def _save_book_features(ratings: DataFrame, catalog: DataFrame, data_dir: str) -
     write_parquet(books, join_path(data_dir, layout.BOOKS))
 
 
+def _read_exports(spark: SparkSession, raw_dir: str, files: RawFiles) -> dict[str, DataFrame]:
+    exports = {RATINGS_FEED: files.ratings, USERS_FEED: files.users, BOOKS_FEED: files.books}
+    return {f"raw_{feed.name}": read_csv(spark, join_path(raw_dir, name), feed) for feed, name in exports.items()}
+
+
+def _rows_seen(counter: Observation, export: DataFrame) -> int:
+    """The rows counted while an export was read. If none was valid, Spark has dropped that step with its count."""
+    if counter._jo.getRow().length() == 0:
+        return export.count()
+    return sum(counter.get.values())
+
+
+def profile_preprocessing(
+    spark: SparkSession, raw_dir: str, files: RawFiles = RawFiles(), config: CleaningConfig = CleaningConfig()
+) -> DataFrame:
+    """Size, schema and missing values of the exports as read and of the ratings that remain; prints samples."""
+    datasets = _read_exports(spark, raw_dir, files)
+    datasets["filtered_ratings"] = materialize(_filtered(datasets["raw_ratings"], config))
+    profiling.show_samples(datasets)
+    return profiling.profile_tables(datasets).withColumnRenamed("table_name", "dataset")
+
+
 def preprocess(
     spark: SparkSession,
     raw_dir: str,
@@ -75,22 +101,23 @@ def preprocess(
 
     Returns the row counts of the exports and the numbers of ratings, users and books that remain.
     """
-    exports = {RATINGS_FEED: files.ratings, USERS_FEED: files.users, BOOKS_FEED: files.books}
-    raw = {feed.name: read_csv(spark, join_path(raw_dir, name), feed) for feed, name in exports.items()}
+    exports = _read_exports(spark, raw_dir, files)
+    counters = {name: Observation() for name in exports}
+    raw = {name: export.observe(counters[name], F.count("*").alias(name)) for name, export in exports.items()}
 
-    ratings, catalog, counts = in_parallel(
+    ratings, catalog = in_parallel(
         spark,
-        lambda: save_ratings(raw["ratings"], data_dir, config),
-        lambda: save_catalog(raw["books"], data_dir),
-        lambda: {f"raw_{name}": export.count() for name, export in raw.items()},
+        lambda: save_ratings(raw["raw_ratings"], data_dir, config),
+        lambda: save_catalog(raw["raw_books"], data_dir),
     )
     *_, sizes, kept = in_parallel(
         spark,
-        lambda: _save_user_features(ratings, raw["users"], data_dir),
+        lambda: _save_user_features(ratings, raw["raw_users"], data_dir),
         lambda: _save_book_features(ratings, catalog, data_dir),
         lambda: load_dictionaries(spark, data_dir).sizes,
         ratings.count,
     )
+    counts = {name: _rows_seen(counter, exports[name]) for name, counter in counters.items()}
     counts |= {"ratings": kept, "users": sizes[USER], "books": sizes[ITEM]}
     log.info("preprocessed %s: %s", raw_dir, counts)
     return counts

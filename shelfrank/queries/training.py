@@ -14,15 +14,16 @@ from shelfrank.models import refresh
 from shelfrank.models.booster import Booster
 from shelfrank.models.factor_model import FactorModel
 from shelfrank.models.metadata_booster import MetadataBooster, with_metadata
-from shelfrank.models.tuning import tune_factor_model
+from shelfrank.models.tuning import tune_booster, tune_factor_model
 from shelfrank.operators import metrics, recommendation
 from shelfrank.operators.factors import Factors, assemble_pair_features, recommend_for_users
 from shelfrank.operators.indexing import by_side
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.splitting import HELD_OUT, TRAIN, in_split, with_split
-from shelfrank.plans import layout, training
+from shelfrank.plans import layout, promotion, training
 from shelfrank.plans.preprocess import save_book_statistics, save_catalog, save_ratings
-from shelfrank.plans.serving import Recommender
+from shelfrank.plans.serving import SavedModels
+from shelfrank.queries.maintenance import upsert_ratings
 from shelfrank.queries.tables import Tables
 from shelfrank.sources.parquet import write_parquet
 from shelfrank.sources.scratch import materialize, materialize_all, output_folder
@@ -79,7 +80,7 @@ def recommend(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
         lambda: save_catalog(tables.read("books"), folder),
         lambda: save_book_statistics(ratings, folder),
     )
-    answers = Recommender(spark, data_dir=folder, model_dir=folder).recommend(tables.read("recommend_requests"))
+    answers = SavedModels(spark, data_dir=folder, model_dir=folder).recommend(tables.read("recommend_requests"))
     return answers.save(join_path(folder, "answers")).recommendations
 
 
@@ -100,7 +101,7 @@ def als_fit_implicit(spark: SparkSession, tables_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir)
     train = in_split(_indexed_splits(spark, tables_dir, folder), TRAIN)
     FactorModel(AlsConfig(implicit=True)).fit(train).save(join_path(folder, layout.FACTOR_MODEL))
-    factors = training.load_factors(spark, data_dir=folder, model_dir=folder)
+    factors = training.load_factors(spark, model_dir=folder)
     return recommend_for_users(factors).withColumnRenamed("als_score", "score")
 
 
@@ -116,6 +117,29 @@ def tune_als(spark: SparkSession, tables_dir: str, output_dir: str | None = None
     )
 
 
+def _save_current_ratings(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    save_ratings(upsert_ratings(spark, tables_dir, folder).drop("event_id"), folder)
+
+
+def rescore_after_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the factor model, preprocess again with the events applied, and score the new ratings without retraining."""
+    folder = output_folder(spark, output_dir)
+    save_ratings(Tables(spark, tables_dir).read("ratings"), folder)
+    training.fit_factor_model(spark, data_dir=folder, model_dir=folder)
+    _save_current_ratings(spark, tables_dir, folder)
+    return training.score_saved_ratings(spark, data_dir=folder, model_dir=folder)
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit a factor model with the events applied, and serve it instead of the stored vectors only if it is better."""
+    folder = output_folder(spark, output_dir)
+    _save_current_ratings(spark, tables_dir, folder)
+    served = promotion.ServedModel(spark, serving_dir := join_path(folder, "serving"))
+    if not served.versions.numbers():
+        served.publish(Tables(spark, tables_dir).factors())
+    return promotion.retrain_and_promote(spark, folder, folder, serving_dir, against=served.versions.numbers()[0])
+
+
 def fold_in_users(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give users whom the stored model lacks a vector without retraining; one row per value."""
     tables = Tables(spark, tables_dir)
@@ -158,6 +182,17 @@ def rerank_candidates(spark: SparkSession, tables_dir: str, output_dir: str | No
     return recommendation.rerank_candidates(tables.read("recommend_requests"), tables.factors(), booster.predict)
 
 
+def tune_reranker(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Choose the trees' leaf count and depth limit on the validation split; test and save only the winner."""
+    winner, trials = tune_booster(materialize(_stored_pair_features(Tables(spark, tables_dir))))
+    winner.save(join_path(output_folder(spark, output_dir), layout.RERANKER))
+    return spark.createDataFrame(
+        list(map(tuple, trials)),
+        "max_leaves int, max_depth int, most_leaves int, deepest int, validation_pairs bigint, "
+        "validation_rmse double, validation_ndcg double, chosen boolean, test_rmse double",
+    )
+
+
 def lambdarank_fit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit trees to the order of each user's books, and rank every user's pairs within each split.
 

@@ -73,6 +73,15 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. They should follow cheaply from a stored table."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent tables side by side."""
     return in_parallel(tables[0].sparkSession, *(partial(materialize, table) for table in tables))

@@ -46,7 +46,9 @@ def shelfrank(command: str, *flags: str, **options: object) -> int:
 
 def data_folder(name: str) -> str:
     """One of the folders of input tables under ``TEST_DATA_DIR``."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}")
+    return str(Path(root) / name)
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
@@ -65,10 +67,9 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 def run_sql(sql: str, tables_dir: str) -> pa.Table:
     """The result of ``sql`` in DuckDB, over views of the input tables."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            path = Path(tables_dir) / f"{name}.parquet"
+        for path in Path(tables_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -1,5 +1,6 @@
 """Boosted trees on the stored vectors: for rating error, for ranking, and with metadata."""
 
+from dataclasses import replace
 from functools import partial
 from itertools import groupby
 from statistics import mean
@@ -8,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import in_parallel
-from shelfrank.config import LAMBDARANK, REGRESSION, BoosterConfig
+from shelfrank.config import LAMBDARANK, REGRESSION, BoosterConfig, ColumnNames
 from shelfrank.models.booster import Booster
 from shelfrank.models.metadata_booster import MetadataBooster, with_metadata
 from shelfrank.models.persistence import NotFittedError
+from shelfrank.models.tuning import TREE_GRID, tune_booster
 from shelfrank.operators.factors import Factors, assemble_pair_features
 from shelfrank.operators.metrics import mean_quality, ranking_quality
 from shelfrank.queries import training
@@ -97,11 +99,42 @@ def test_metadata_drops_no_pair_and_is_encoded_from_training_ratings_only(spark,
     )
 
 
-@pytest.mark.parametrize("objective", [REGRESSION, LAMBDARANK])
-def test_a_saved_booster_replaces_the_earlier_one_and_scores_as_the_fitted_one(spark, tmp_path, objective):
-    pairs = spark.range(0, 200, numPartitions=4).selectExpr(
+@pytest.fixture
+def pairs(spark):
+    return spark.range(0, 200, numPartitions=4).selectExpr(
         "string(id % 7) AS user_id", "string(id) AS isbn", "id % 11 AS rating", "array(id % 11, sin(id)) AS features"
     )
+
+
+@pytest.mark.parametrize("objective", [REGRESSION, LAMBDARANK])
+def test_neither_row_order_nor_column_names_change_the_trees(pairs, objective):
+    config, shuffled = BoosterConfig(objective, trees=2), pairs.repartition(3).toDF("reader", "book", "stars", "features")
+    renamed = Booster(config).fit(shuffled, ColumnNames("reader", "book", "stars"))
+    assert_rows(renamed.predict(pairs), rows_of(Booster(config).fit(pairs).predict(pairs)))
+
+
+def test_tuning_keeps_both_limits_and_saves_the_best_on_validation(spark, learnable_tables, tmp_path, monkeypatch):
+    short_grid = [replace(config, trees=3) for config in TREE_GRID]
+    monkeypatch.setattr(training, "tune_booster", partial(tune_booster, grid=short_grid))
+    trials = {trial[:2]: trial for trial in training.tune_reranker(spark, learnable_tables, str(tmp_path)).collect()}
+    assert sorted(trials) == [(12, -1), (12, 4), (32, -1), (32, 4)]
+    assert trials[12, 4].most_leaves <= trials[12, -1].most_leaves == 12 < trials[32, -1].most_leaves <= 32
+    assert trials[12, 4].deepest == trials[32, 4].deepest == 4 < trials[32, -1].deepest
+    winner, *others = sorted(trials.values(), key=lambda trial: trial.validation_rmse)
+    assert winner.chosen and all(not trial.chosen and trial.test_rmse is None for trial in others)
+
+    tables, saved = Tables(spark, learnable_tables), Booster.load(spark, str(tmp_path / "reranker"))
+    scored = saved.predict(assemble_pair_features(tables.split_ratings(), tables.factors())).collect()
+    for split, error in (("validation", winner.validation_rmse), ("test", winner.test_rmse)):
+        assert error == pytest.approx(rmse(row.prediction - row.rating for row in scored if row.split == split))
+
+
+def test_without_ratings_the_smallest_trees_win(spark, empty_tables):
+    assert_rows(training.tune_reranker(spark, empty_tables).where("chosen"), [(12, 4, 1, 0, 0, None, None, True, None)])
+
+
+@pytest.mark.parametrize("objective", [REGRESSION, LAMBDARANK])
+def test_a_saved_booster_replaces_the_earlier_one_and_scores_as_the_fitted_one(spark, pairs, tmp_path, objective):
     Booster().fit(pairs.limit(0)).save(str(tmp_path))
     fitted = Booster(BoosterConfig(objective, trees=3)).fit(pairs)
     fitted.save(str(tmp_path))

@@ -108,8 +108,24 @@ def test_lines_keep_their_position_when_a_file_is_read_by_many_tasks(spark, tmp_
 
 
 def test_a_line_of_very_many_fields_does_not_stop_the_job(spark, frame, tmp_path):
-    texts = ["header", "u;a;5" + ";x" * 50_000, "u;b;6"]
+    texts = ["header", "u;a;5" + ";x" * 1_100_000, "u;b;6"]
     write_lines(tmp_path / "wide.csv", *texts)
     lines = frame([("f", no, "ratings", awkward.START, text) for no, text in enumerate(texts, 1)], schemas.CSV_LINES)
     for rows in (csv_files.read_csv(spark, str(tmp_path), RATINGS_FEED), csv_files.parse_lines(lines, RATINGS_FEED)):
         assert_rows(rows.select(*RATINGS_FEED.types), [("u", "a", 5), ("u", "b", 6)])
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_files_and_streams_lose_no_line_to_a_blank_header_a_tab_or_a_wide_line(spark, tmp_path, feed):
+    inbox, padding = tmp_path / "inbox", [None] * (len(feed.types) - 2)
+    write_lines(inbox / "blank header.csv", "", "first;a", "\t", "second;b")
+    write_lines(inbox / "wide.csv", " ", "wide;c" + ";" * 1_100_000, *(f"{n};d" for n in range(50)))
+    write_lines(inbox / "empty.csv")
+    expected = [("first", "a"), ("second", "b"), ("wide", "c"), *((str(n), "d") for n in range(50))]
+    expected += [] if feed is RATINGS_FEED else [("\t", None)]
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 400_000, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        assert_rows(csv_files.read_csv(spark, str(inbox), feed), [(*row, *padding) for row in expected])
+    stream = csv_files.stream_csv(spark, str(inbox), feed).writeStream.trigger(availableNow=True)
+    stream.start(str(tmp_path / "rows"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_rows(spark.read.parquet(str(tmp_path / "rows")), [(*row, *padding) for row in expected])

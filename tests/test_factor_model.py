@@ -1,18 +1,21 @@
 """The factor model: what it learns, what it refuses, and that it survives being saved."""
 
 from collections import Counter
+from dataclasses import replace
 from statistics import mean, pstdev
 
 import numpy as np
 import pytest
 
-from shelfrank.config import AlsConfig
+from shelfrank.config import AlsConfig, ColumnNames
 from shelfrank.models.factor_model import FactorModel
 from shelfrank.models.persistence import NotFittedError
+from shelfrank.operators.metrics import evaluation_report
 from shelfrank.plans.training import load_factors
 from shelfrank.queries import training
 from shelfrank.queries.indexing import ID_INDEX_SQL
 from shelfrank.queries.tables import SPLIT_RATINGS_SQL
+from shelfrank.sources.schemas import RATINGS
 from shelfrank.sources.storage import MissingInputError
 from tests.support import assert_rows, best_by_dot_product, rmse, rows_of, run_sql, vectors_of
 
@@ -39,7 +42,7 @@ def error_of_the_mean(ratings, *splits):
 
 
 def saved_vectors(spark, folder):
-    factors = load_factors(spark, str(folder), str(folder))
+    factors = load_factors(spark, str(folder))
     return vectors_of(factors.users, "user_id"), vectors_of(factors.items, "isbn")
 
 
@@ -69,16 +72,16 @@ def test_the_report_tells_how_the_saved_model_does_on_realistic_ratings(spark, s
 
 def test_exported_vectors_are_exactly_those_of_the_saved_model(spark, awkward_tables, tmp_path):
     exported = training.export_embeddings(spark, awkward_tables, str(tmp_path))
-    ids = {(side, number): name for side, name, _, number in rows_of(run_sql(ID_INDEX_SQL, awkward_tables))}
+    numbers = {(side, name): number for side, name, _, number in rows_of(run_sql(ID_INDEX_SQL, awkward_tables))}
     saved = rows_of(FactorModel.load(spark, str(tmp_path / "factor_model")).vectors)
-    assert_rows(exported, [(side, ids[side, number], number, vector) for side, number, vector in saved], tolerance=0)
+    assert_rows(exported, [(side, name, numbers[side, name], vector) for side, name, vector in saved], tolerance=0)
 
 
 def test_implicit_model_gives_zero_vectors_to_ids_with_nothing_but_zeros(frame):
-    ratings = frame([(0, 0, 0), (0, 1, 0), (1, 0, 0), (1, 1, 8)], "user_index int, item_index int, rating int")
+    ratings = frame([("0", "0", 0), ("0", "1", 0), ("1", "0", 0), ("1", "1", 8)], RATINGS)
     vectors = FactorModel(AlsConfig(implicit=True, iterations=2)).fit(ratings).vectors
-    moved = vectors.selectExpr("side", "id_index", "size(features)", "exists(features, value -> value != 0)")
-    assert_rows(moved, [(side, number, 20, number == 1) for side in ("user", "item") for number in (0, 1)])
+    moved = vectors.selectExpr("side", "id", "size(features)", "exists(features, value -> value != 0)")
+    assert_rows(moved, [(side, name, 20, name == "1") for side in ("user", "item") for name in "01"])
 
 
 def test_implicit_lists_hold_more_liked_books_than_the_bestsellers(spark, learnable_tables, scorable, tmp_path):
@@ -108,17 +111,28 @@ def test_tuning_saves_the_best_on_validation_and_tests_only_that(spark, learnabl
         assert error < error_of_the_mean(scorable, split)
 
 
-def test_a_user_too_busy_for_one_block_is_fitted_as_well_by_the_divided_solver(frame):
+@pytest.fixture(scope="module")
+def skewed_ratings(frame):
+    """One user has rated every book, and one book is rated by every user."""
     draw = np.random.default_rng(1)
-    truth = draw.uniform(0.5, 2, (40, 2)) @ draw.uniform(0.5, 2, (2, 200))
-    rows = [(user, book, rating) for (user, book), rating in np.ndenumerate(truth) if not user or draw.random() < 0.3]
-    ratings = frame(rows, "user_index int, item_index int, rating double")
+    truth = np.ndenumerate(draw.uniform(0.5, 2, (40, 2)) @ draw.uniform(0.5, 2, (2, 200)))
+    return frame([(str(u), f"é{b}", int(rating)) for (u, b), rating in truth if u * b == 0 or draw.random() < 0.1], RATINGS)
+
+
+@pytest.mark.parametrize("implicit", [False, True], ids=["explicit", "implicit"])
+def test_neither_blocks_nor_shards_nor_partitions_change_the_vectors(skewed_ratings, implicit):
+    config = AlsConfig(rank=3, iterations=3, implicit=implicit)
+    expected = rows_of(FactorModel(replace(config, checkpoint_interval=1)).fit(skewed_ratings).vectors)
+    for division in ({"user_blocks": 3, "item_blocks": 7}, {"user_blocks": 5, "item_blocks": 2, "shard_ratings": 25}):
+        assert_rows(FactorModel(replace(config, **division)).fit(skewed_ratings.repartition(3)).vectors, expected, 1e-6)
 
-    def error(**limit):
-        model = FactorModel(AlsConfig(rank=2, iterations=4)).fit(ratings, **limit)
-        return rmse(predicted - rating for *_, rating, predicted in rows_of(model.predict(ratings)))
 
-    assert error(max_block_ratings=150) < min(1.5 * error(), truth.std() / 2)
+def test_fitting_and_measuring_work_under_other_column_names(skewed_ratings):
+    config, columns = AlsConfig(rank=2, iterations=2), ColumnNames("reader", "book", "stars", "guess")
+    renamed = skewed_ratings.toDF("reader", "book", "stars")
+    guesses = FactorModel(config).fit(renamed, columns).predict(renamed, columns=columns)
+    expected = evaluation_report(FactorModel(config).fit(skewed_ratings).predict(skewed_ratings))
+    assert_rows(evaluation_report(guesses, columns=columns), rows_of(expected))
 
 
 def test_a_model_must_be_fitted_or_saved_before_use(spark, tmp_path):

@@ -1,17 +1,19 @@
 """Folding in, refreshing and the divided solver, against dense linear algebra."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from shelfrank.config import AlsConfig
-from shelfrank.models.least_squares import HalfStep
+from shelfrank.models import least_squares
 from shelfrank.plans.training import load_embeddings
 from shelfrank.queries import serving, training
 from shelfrank.queries.tables import CLEAN_RATINGS_SQL, PROCESSED_RATINGS_SQL, Tables
 from shelfrank.sources.schemas import RATINGS
-from tests.support import assert_rows, best_by_dot_product, rmse, rows_of, run_sql, vectors_of
+from shelfrank.sources.scratch import materialize
+from tests.support import assert_rows, best_by_dot_product, executed_plan, rmse, rows_of, run_sql, vectors_of
 
 on_all_tables = pytest.mark.parametrize("folder", ["sample_tables", "awkward_tables", "empty_tables"])
 
@@ -53,16 +55,27 @@ def as_rows(vectors):
 
 @pytest.mark.parametrize("shard_ratings", [1_000, 19], ids=["whole", "divided"])
 @pytest.mark.parametrize("implicit", [False, True], ids=["explicit", "implicit"])
-def test_half_step(spark, frame, awkward_tables, monkeypatch, implicit, shard_ratings):
-    monkeypatch.setattr("shelfrank.models.least_squares.MIN_BLOCK_RATINGS", 50)
+def test_half_step(spark, frame, awkward_tables, implicit, shard_ratings):
     ratings, books = with_book_vectors(CLEAN_RATINGS_SQL, awkward_tables)
-    step = HalfStep(frame(ratings, RATINGS), "user_id", "isbn", shard_ratings)
-    solved = step.solve(Tables(spark, awkward_tables).read("item_factors"), AlsConfig(implicit=implicit))
-    assert step.blocks > 1 and step.has_split_ids == (shard_ratings == 19)
+    config = AlsConfig(implicit=implicit, user_blocks=5, item_blocks=3, shard_ratings=shard_ratings)
+    stored = Tables(spark, awkward_tables).read("item_factors")
+    solved = least_squares.solve_for_users(frame(ratings, RATINGS), stored, config)
+    assert max(map(len, grouped(ratings).values())) > 19
     expected = (best_implicit_vectors if implicit else best_vectors)(ratings, books)
     assert_rows(solved.select("user_id", "features"), as_rows(expected))
 
 
+def test_half_steps_shuffle_only_vectors_and_into_the_blocks_asked_for(spark, frame, awkward_tables, monkeypatch):
+    plans, (ratings, _) = [], with_book_vectors(CLEAN_RATINGS_SQL, awkward_tables)
+    monkeypatch.setattr(least_squares, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    config = AlsConfig(iterations=2, user_blocks=5, item_blocks=3)
+    list(least_squares.alternate(frame(ratings, RATINGS), Tables(spark, awkward_tables).read("item_factors"), config))
+    for plan, blocks in zip(plans[-2:], (5, 3)):
+        above_ratings = plan[: plan.index("InMemoryTableScan")]
+        assert "Exchange" not in above_ratings
+        assert re.search(rf"shufflepartitionidpassthrough\(.*, {blocks}\)", plan)
+
+
 @on_all_tables
 def test_folding_in_solves_for_exactly_the_unknown_users(spark, request, tmp_path, folder):
     tables_dir = request.getfixturevalue(folder)

@@ -82,7 +82,11 @@ def test_joins_split_the_partition_of_a_hot_key(spark, ratings, operator, hash_u
 
 def test_ranking_cuts_every_users_rows_before_the_shuffle(ratings):
     plan = executed_plan(metrics.ranking_quality(predicted(ratings)))
-    assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == plan.count("Window [") == 2
+    assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == plan.count("Window [") == 1
+
+
+def test_the_evaluation_report_needs_no_scan_of_its_own_for_the_ideal_order(spark, sample_tables):
+    assert executed_plan(evaluation.evaluation_report(spark, sample_tables)).count("FileScan") == 3
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_tables):

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.functions import best_scores
 from shelfrank.functions.best_scores import Matches, Tile
 from shelfrank.operators.factors import score_pairs
 from shelfrank.operators.vector_cells import divide_into_cells
@@ -44,8 +45,25 @@ def test_one_tile_is_exact_although_it_first_scores_roughly(decimals, scale):
         assert own.item.tolist() == best.tolist() and own.score.tolist() == scores[best].tolist()
 
 
-@pytest.mark.parametrize("cell_size", [10_000, 20], ids=["one_cell", "many_cells"])
-def test_lists_are_exact_with_ties_and_exclusions(frame, cell_size):
+@pytest.mark.parametrize("equally_long", [False, True], ids=["dot_products", "cosines"])
+def test_the_share_of_pairs_scored_falls_as_the_catalog_grows(monkeypatch, equally_long):
+    draw, scored, reaching = np.random.default_rng(9), [], best_scores._reaching
+    monkeypatch.setattr(best_scores, "_reaching", lambda scores, bars: scored.append(scores.size) or reaching(scores, bars))
+
+    def share(count):
+        items = draw.normal(size=(count, 20)) * 0.7 ** np.arange(20)
+        items /= np.linalg.norm(items, axis=1, keepdims=True) if equally_long else 1
+        tile = Tile(items[:4_000], items, np.full(4_000, 10), np.full(4_000, -np.inf), np.zeros(0, int), None)
+        scored.clear()
+        list(tile.best_matches(np.arange(4_000), np.arange(count), 10))
+        return sum(scored) / (4_000 * count)
+
+    assert share(8_000) > 1.3 * share(32_000) > 1.3**2 * share(128_000)
+
+
+@pytest.mark.parametrize(("cell_size", "depth"), [(10_000, 14), (20, 14), (20, 2)], ids=["one", "many", "oversized"])
+def test_lists_are_exact_with_ties_and_exclusions_in_any_cells(frame, monkeypatch, cell_size, depth):
+    monkeypatch.setattr("shelfrank.operators.vector_cells.MAX_DEPTH", depth)
     items = {str(number): vector for number, vector in enumerate(awkward_vectors(600, 4, seed=4))}
     lengths = [10, 1, 0, 45, 2**31 - 1, 3, 10]
     queries = [(f"q{n}", vector, lengths[n % 7]) for n, vector in enumerate(awkward_vectors(70, 4, seed=5))]
