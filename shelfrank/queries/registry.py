@@ -12,13 +12,26 @@ from shelfrank.queries import (
     indexing,
     ingestion,
     maintenance,
+    related,
     scoring,
     serving,
     streams,
     training,
 )
 
-MODULES = (ingestion, cleaning, indexing, features, training, evaluation, scoring, serving, maintenance, streams)
+MODULES = (
+    ingestion,
+    cleaning,
+    indexing,
+    features,
+    training,
+    evaluation,
+    scoring,
+    related,
+    serving,
+    maintenance,
+    streams,
+)
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
