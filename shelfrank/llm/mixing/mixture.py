@@ -42,10 +42,13 @@ class Mixture:
     draws: DataFrame
 
     def documents(self) -> DataFrame:
-        """The mix itself: a row per draw with its ``epoch``, ``shard`` and shuffled ``position``, all from 0."""
+        """The mix itself: a row per draw with its ``epoch``, ``shard`` and shuffled ``position``, all from 0.
+
+        The order is in these columns, not in that of the rows, so that a text moves once however often it is drawn.
+        """
         shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("ticket", "epoch", "offset"), "source", "offset")
-        drawn = self.draws.join(self.rows.select("row_id", "row"), "row_id")
-        return unpacked(drawn, "epoch", "shard", (F.row_number().over(shuffled) - 1).alias("position"))
+        placed = self.draws.withColumn("position", F.row_number().over(shuffled) - 1)
+        return unpacked(placed.join(self.rows.select("row_id", "row"), "row_id"), "epoch", "shard", "position")
 
     def usage(self) -> DataFrame:
         """Every input row with its ``size``, ``source_size``, ``target``, the words ``taken`` and their ``shards``."""
