@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.columns import group_key, packed, unpacked
+from shelfrank.llm.columns import group_key, packed, text_or_empty, unpacked
 from shelfrank.llm.quality import sketches
 from shelfrank.llm.quality.signals import COUNTS, measure, signals
+from shelfrank.llm.removal import without
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import materialize
 
@@ -99,6 +100,13 @@ def judge_quality(
     return unpacked(_verdicts(docs, packed(keep), settings), *COUNTS, "base_failed", "kept", "failed_rules")
 
 
+def _digest() -> Column:
+    """Stands for all that a row's verdict depends on, so that its text need not be stored with its counts."""
+    group = (F.sha1(group_key(name)) for name in _GROUP)
+    return F.unhex(F.sha1(F.concat(*group, text_or_empty()))).alias("digest")
+
+
 def keep_good_documents(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    return _verdicts(docs, packed(), settings).where("kept").select("row.*")
+    rejected = _verdicts(docs, _digest(), settings).where("NOT kept")
+    return without(docs.select(packed(), _digest()), rejected, "digest").select("row.*")
