@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.columns import packed, unpacked
+from shelfrank.llm.removal import without
 from shelfrank.llm.simhash.fingerprints import fingerprint
 from shelfrank.llm.simhash.links import link_close_fingerprints
 from shelfrank.operators.graph import component_leaders
@@ -26,13 +27,17 @@ class SimHashSettings:
     tile_size: int = 1 << 15
 
 
-def _with_groups(docs: DataFrame, row: Column, settings: SimHashSettings) -> DataFrame:
-    """Every ``row`` with its ``fingerprint`` and ``seniority``, and its group's ``eldest`` and ``group_size``."""
+def _fingerprinted(docs: DataFrame, row: Column, settings: SimHashSettings) -> DataFrame:
+    """Every ``row``, stored with its ``fingerprint`` and a ``seniority`` that no other row has."""
     marked = fingerprint(docs, settings.shingle_words, row, F.col("doc_id"), F.xxhash64("text").alias("digest"))
     seniority = F.struct(
         F.isnull("doc_id").alias("lacks_id"), "doc_id", "digest", F.monotonically_increasing_id().alias("row_id")
     )
-    rows = materialize(marked.select("row", "fingerprint", seniority.alias("seniority")))
+    return materialize(marked.select("row", "fingerprint", seniority.alias("seniority")))
+
+
+def _with_groups(rows: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """Add the ``eldest`` and the ``group_size`` of each row's group."""
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("seniority").alias("first"), F.count("*").alias("n")))
     links = link_close_fingerprints(distinct.select("fingerprint"), settings.max_distance, settings.tile_size)
     leaders = component_leaders(materialize(links)).withColumnRenamed("node", "fingerprint")
@@ -54,7 +59,7 @@ def group_near_duplicates(
     Result columns replace input columns of the same name; an empty table stays empty.
     """
     return unpacked(
-        _with_groups(docs, packed(keep), settings),
+        _with_groups(_fingerprinted(docs, packed(keep), settings), settings),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("eldest.doc_id").alias("component_id"),
         F.col("group_size").alias("component_size"),
@@ -63,5 +68,5 @@ def group_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Exactly one unchanged row of each component, even among repeated rows: one with the smallest ``doc_id``."""
-    grouped = _with_groups(docs, packed(), settings)
-    return grouped.where("seniority.row_id = eldest.row_id").select("row.*")
+    rows = _fingerprinted(docs, packed(), settings).withColumn("row_id", F.col("seniority.row_id"))
+    return without(rows, _with_groups(rows, settings).where("row_id != eldest.row_id"), "row_id").select("row.*")
