@@ -45,13 +45,20 @@ def _neighbourhoods(radii: np.ndarray, width: int) -> Iterator[tuple[np.ndarray,
             yield np.repeat(positions[run], len(flips)), np.tile(flips, len(positions[run]))
 
 
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of each pair of nodes, so that every node again points straight at its set's root."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+def _unite(roots: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
+    """Merge the sets of the two nodes in each column of ``pairs``, and return one pair for each merge.
+
+    Afterwards every node again points straight at its set's root.
+    """
+    merging = []
+    while (pairs := pairs[:, roots[pairs[0]] != roots[pairs[1]]]).size:
+        lower, upper = roots[pairs].min(axis=0), roots[pairs].max(axis=0)
+        np.minimum.at(roots, upper, lower)
+        taken = np.flatnonzero(roots[upper] == lower)
+        merging.append(pairs[:, taken[np.unique(upper[taken], return_index=True)[1]]])
         while not np.array_equal(higher := roots[roots], roots):
             roots[:] = higher
+    return merging
 
 
 @dataclass(frozen=True)
@@ -83,11 +90,11 @@ class _Search:
                     yield rows(part, cells[who] ^ flips, thresholds[who] - np.bitwise_count(flips), fingerprints[who])
 
     def forest(self, tile: pa.Table) -> pa.Table:
-        """Verify a tile's candidates, and link each fingerprint that has a neighbour to the root of its set."""
+        """Verify a tile's candidates, and keep just enough of the close pairs to connect the same fingerprints."""
         inner_bits, radii = self._inner_and_cell_bits(tile["part"][0].as_py())[0], tile["radius"].to_numpy()
         nodes, node_of = np.unique(tile["fingerprint"].to_numpy(), return_inverse=True)
         values, roots = extract_bits(nodes, inner_bits), np.arange(len(nodes))
-        filed = node_of[radii == _FILED]
+        filed, links = node_of[radii == _FILED], [np.empty((2, 0), np.int64)]
         filed = filed[np.argsort(values[filed])]
         buckets, starts, sizes = np.unique(values[filed], return_index=True, return_counts=True)
         for who, flips in _neighbourhoods(radii, len(inner_bits)):
@@ -97,9 +104,8 @@ class _Search:
                 counts = sizes[found[run]]
                 left, right = np.repeat(probes[run], counts), filed[ranges(starts[found[run]], counts)]
                 close = np.bitwise_count((nodes[left] ^ nodes[right]).view(np.uint64)) <= self.max_distance
-                _unite(roots, left[close], right[close])
-        linked = roots != np.arange(len(nodes))
-        return pa.table({"node": nodes[linked], "neighbour": nodes[roots[linked]]})
+                links += _unite(roots, np.stack([left[close], right[close]]))
+        return pa.table(list(nodes[np.hstack(links)]), ["node", "neighbour"])
 
 
 def _in_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
