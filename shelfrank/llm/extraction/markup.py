@@ -19,6 +19,9 @@ _BLOCKS = frozenset(
 )
 _BREAKS = ("br", "hr")
 
+# Their ids are anchors made from their own words, and say nothing about the layout.
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+
 # The open elements that a start tag ends, because their end tags may be left out. Every block ends a paragraph.
 _ENDS_IMPLIED = {
     "li": ("p", "li"),
@@ -54,7 +57,7 @@ def _label(tag: str, attributes: str) -> str:
     words = [tag]
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(quoted)
-        if name in ("class", "id", "role", "itemprop"):
+        if name in ("class", "role", "itemprop") or (name == "id" and tag not in _SUBHEADINGS):
             words += ["-".join(_NAME_WORD.findall(part)).lower() for part in value.split()]
         elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value)):
             words.append("hidden")
@@ -69,17 +72,17 @@ class _Page:
         self._open, self._tags = [Term(ROOT)], [ROOT]
         self._too_deep = 0
         self._pieces: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars, self._link_depth = 0, 0
 
     def text(self, piece: str) -> None:
         if "&" in piece:
             piece = unescape(_ENDLESS_NUMBER.sub("\ufffd", piece))
         self._pieces.append(piece)
-        self._link_chars += len(piece) * self._in_link
+        self._link_chars += len(piece) if self._link_depth else 0
 
     def tag(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag == "a":
-            self._in_link = not is_end and "href" in attributes.lower()
+            self._link_depth = len(self._open) if not is_end and "href" in attributes.lower() else 0
         elif tag in _BREAKS:
             self._end_block()
         elif tag in _BLOCKS:
@@ -113,8 +116,10 @@ class _Page:
                 pass
 
     def _close(self) -> str:
-        """End the innermost element. One without any text is forgotten."""
+        """End the innermost element and a link left open in it. An element without any text is forgotten."""
         element = self._open.pop()
+        if self._link_depth > len(self._open):
+            self._link_depth = 0
         element.children = fold_repeats(element.children)
         if self._open and element.children:
             self._open[-1].children.append(element)

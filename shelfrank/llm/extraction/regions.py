@@ -22,6 +22,8 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe toolbar".split()
 )
+# Some sites put the whole page in a form, or name the frame around the article after the sidebar in it.
+_FRAME_MARKS = frozenset(["form", "sidebar"])
 # Names such as "has-sidebar" or "tag-cookies" describe the page, not the element.
 _DESCRIBES_PAGE = re.compile(r"(^|-)(has|with|no|and|overflow)-|^(tag|category)-")
 
@@ -69,6 +71,19 @@ def _is_link_list(term: Term) -> bool:
     return sum(slot.link_chars for slot in slots) > MAX_LINK_SHARE * sum(slot.chars for slot in slots)
 
 
+def _plain_chars(term: Term) -> int:
+    return sum(slot.chars - slot.link_chars for slot in term.walk())
+
+
+def _unmark_frames(page: Term) -> None:
+    """Make a plain container of a form or sidebar that holds a title, paragraphs and most of the page's text."""
+    half = _plain_chars(page) / 2
+    for term in page.walk():
+        marks = _furniture_marks(term)
+        if marks and marks <= _FRAME_MARKS and _plain_chars(term) > half and {"h1", "p"} <= set(map(_tag, term.walk())):
+            term.label = "div"
+
+
 def _remove_furniture(term: Term, in_article: bool = False) -> None:
     """Take out what is marked as furniture or is mostly links. Of an article's own header, the headings stay."""
     in_article, kept = in_article or _is_declared_article(term), []
@@ -129,6 +144,7 @@ def article_slots(shape: Term, wrapper: Term | None) -> list[bool]:
     terms = shape.walk()
     if wrapper:
         _adopt_figures(shape, wrapper)
+    _unmark_frames(shape)
     _remove_furniture(shape)
     slots = [term for term in shape.walk() if term.label == TEXT]
     if wrapper and sum(slot.chars for slot in slots if slot.constant is None) > sum(slot.chars for slot in slots) / 10:
