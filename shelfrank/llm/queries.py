@@ -33,9 +33,14 @@ FROM originals
 """
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where one of the input tables lies."""
+    return join_path(tables_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
-    return spark.read.parquet(join_path(tables_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
