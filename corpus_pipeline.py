@@ -6,10 +6,16 @@ tasks of one step. Every stage passes on null values, repeated rows and further
 and turns an empty table into an empty one.
 """
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.llm import decontamination, language, mixing, quality, simhash
+from shelfrank.llm.building import build_training_set
 from shelfrank.llm.queries import SOURCE_WEIGHT_CYCLE, benchmark_items, read_table
+from shelfrank.session import build_session
 from shelfrank.sources.scratch import materialize
 
 
@@ -57,3 +63,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build the shards of a training mix, keeping the stages that an earlier run has finished."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables-dir", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--root-dir", required=True, help="the folder for the result of every stage and the shards")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfrank").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    built = build_training_set(spark, STAGES, args.tables_dir, args.root_dir)
+    built.funnel().orderBy("input", ascending=False).show()
+    print(f"shards: {built.shard_dir}")
+
+
+if __name__ == "__main__":
+    main()
