@@ -6,8 +6,10 @@ each of which takes one pass over the documents.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import floor
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +32,20 @@ _EVIDENCE = {
 }
 _FINDINGS = pa.list_(pa.struct({"item": pa.int64(), "matched": pa.int64(), **_EVIDENCE}))
 
+# The lightest leak of an item scores 1 in the index, give or take rounding.
+_THRESHOLD = 1 - 1e-9
+
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """What is retrieved, and what counts as a leak.
+    """What counts as a leak.
 
-    A passage retrieves the items for which it reaches ``min_score`` of the item's own BM25 score. An item's term is
-    matched if it lies in ``run_terms`` consecutive terms that the passage has too; shorter items cannot be told from
-    chance and are not indexed. A leak matches ``min_matched_terms``, or the whole item, and ``min_overlap`` of the
-    question, or of both the answer and the item. Passages start every ``passage_step`` terms or more.
+    An item's term is matched if it lies in ``run_terms`` consecutive terms that the passage has too; shorter items
+    cannot be told from chance and are not indexed. A leak matches ``min_matched_terms``, or the whole item, and
+    ``min_overlap`` of the question, or of both the answer and the item. The score at which an item is retrieved
+    follows from this rule. Passages start every ``passage_step`` terms or more.
     """
 
-    min_score: float = 0.5
     run_terms: int = 5
     min_matched_terms: int = 10
     min_overlap: float = 0.5
@@ -49,23 +53,48 @@ class LeakSettings:
     shard_terms: int = 1_000_000
 
 
+def _lightest_leak(weights: np.ndarray, question_terms: int, settings: LeakSettings) -> float:
+    """A score that every leak of an item reaches, given each term's impact spread over the places that it has."""
+
+    def lightest(part: np.ndarray, count: float) -> float:
+        return np.sort(part)[: floor(count)].sum()
+
+    parts = (*np.split(weights, [question_terms]), weights)
+    question, answer, whole = (lightest(part, settings.min_overlap * len(part)) for part in parts)
+    long_enough = lightest(weights, max(settings.min_matched_terms, settings.run_terms))
+    return max(long_enough, min(question, max(answer, whole)))
+
+
 @dataclass(frozen=True)
 class _Shard:
-    """Some items, by their place in the index: their keys, their terms, and how many of these are the question."""
+    """Some items, by their place in the index: their keys, their terms, and how many of these are the question.
+
+    The ``weights`` of a term's places in an item add up to its impact. The index holds impacts as multiples of the
+    item's lightest leak, so one threshold serves all items. ``runs`` are the hashes of their consecutive terms.
+    """
 
     keys: np.ndarray
     terms: Ragged
     question_terms: np.ndarray
+    weights: Ragged
+    runs: pd.Index
     index: BlockMaxIndex
     settings: LeakSettings
 
     @classmethod
     def load(cls, items: DataFrame, postings: DataFrame, settings: LeakSettings) -> "_Shard":
         listed, weighted = items.toArrow().sort_by("item"), postings.toArrow()
-        keys = listed["item"].to_numpy()
-        places = np.searchsorted(keys, weighted["item"].to_numpy())
-        index = BlockMaxIndex.build(weighted["term"].to_numpy(), places, weighted["impact"].to_numpy())
-        return cls(keys, Ragged.from_arrow(listed["terms"]), listed["question_terms"].to_numpy(), index, settings)
+        keys, question_terms = listed["item"].to_numpy(), listed["question_terms"].to_numpy()
+        terms, places = Ragged.from_arrow(listed["terms"]), np.searchsorted(keys, weighted["item"].to_numpy())
+        posted, impacts = weighted["term"].to_numpy(), weighted["impact"].to_numpy()
+        rows = pd.MultiIndex.from_arrays([places, posted]).get_indexer(
+            pd.MultiIndex.from_arrays([terms.owners, terms.values])
+        )
+        weights = Ragged((impacts / np.bincount(rows))[rows], terms.offsets)
+        bounds = np.array([_lightest_leak(weights[item], size, settings) for item, size in enumerate(question_terms)])
+        index = BlockMaxIndex.build(posted, places, impacts / bounds[places])
+        runs = np.concatenate([gram_hashes(terms[item], settings.run_terms) for item in range(len(terms))])
+        return cls(keys, terms, question_terms, weights, pd.Index(np.unique(runs)), index, settings)
 
     def _passages(self, terms: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each passage's text, start and end. They overlap so far that any item fits wholly into one of them."""
@@ -76,19 +105,25 @@ class _Shard:
         starts = terms.offsets[owners] + step * ranges(np.zeros_like(counts), counts)
         return owners, starts, np.minimum(starts + step + overlap, terms.offsets[owners + 1])
 
-    def _retrieve(self, terms: Ragged) -> Iterator[tuple[int, slice, int, float]]:
-        """The text, the passage, the item and the score of everything that reaches the threshold."""
+    def _retrieve(self, terms: Ragged) -> Iterator[tuple[int, slice, int]]:
+        """The text, the passage and the item of everything that may be a leak.
+
+        A passage asks only with the terms that lie in a run which some item has, since no other can be matched.
+        """
         owners, starts, ends = self._passages(terms)
-        numbers = self.index.terms.get_indexer(terms.values)
-        indexed = np.flatnonzero(numbers >= 0)
+        run = self.settings.run_terms
+        shared = np.flatnonzero(self.runs.get_indexer(gram_hashes(terms.values, run)) >= 0)
+        in_runs = np.unique(shared[:, None] + np.arange(run))
+        numbers = self.index.terms.get_indexer(terms.values[in_runs])
+        indexed, numbers = in_runs[numbers >= 0], numbers[numbers >= 0]
         firsts = np.searchsorted(indexed, starts)
         sizes = np.searchsorted(indexed, ends) - firsts
         labels = np.arange(len(starts) + 1) << 32
-        pairs = np.sort(np.repeat(labels[:-1], sizes) | numbers[indexed][ranges(firsts, sizes)])
+        pairs = np.sort(np.repeat(labels[:-1], sizes) | numbers[ranges(firsts, sizes)])
         pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        for hits in self.index.search(Ragged(pairs & 0xFFFFFFFF, np.searchsorted(pairs, labels)), self.settings.min_score):
-            for passage, item, score in zip(*hits):
-                yield owners[passage], slice(starts[passage], ends[passage]), item, score
+        for hits in self.index.search(Ragged(pairs & 0xFFFFFFFF, np.searchsorted(pairs, labels)), _THRESHOLD):
+            for passage, item, _ in zip(*hits):
+                yield owners[passage], slice(starts[passage], ends[passage]), item
 
     def _verify(self, terms: Terms, passage: slice, item: int) -> dict | None:
         """How much of the question and the answer the passage repeats, and where; ``None`` if it is no leak."""
@@ -105,6 +140,7 @@ class _Shard:
         return {
             "item": self.keys[item],
             "matched": matched.sum(),
+            "score": round(self.weights[item] @ np.isin(self.terms[item], terms.hashes.values[passage]), 9),
             "question_overlap": question,
             "answer_overlap": answer,
             "start": terms.starts[shared[0]],
@@ -114,9 +150,9 @@ class _Shard:
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, one finding per passage and item that it leaks."""
         terms, findings = find_terms(texts), [[] for _ in range(len(texts))]
-        for owner, passage, item, score in self._retrieve(terms.hashes):
+        for owner, passage, item in self._retrieve(terms.hashes):
             if finding := self._verify(terms, passage, item):
-                findings[owner].append(finding | {"score": round(score, 9)})
+                findings[owner].append(finding)
         return pa.array(findings, _FINDINGS)
 
 
