@@ -1,26 +1,28 @@
 """Every passage of every document asks the index of test items, and what it retrieves is checked word by word.
 
 The index goes to the documents, so they are not shuffled to be searched. It is cut into shards of bounded size,
-each of which takes one pass over the documents.
+which the executors build. However many there are, the documents are split into terms only once.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from math import floor
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfrank.llm.batches import Ragged, map_texts, ranges
+from shelfrank.llm.batches import Ragged, map_texts, ranges, valid_text
 from shelfrank.llm.columns import packed, text_or_empty, unpacked
+from shelfrank.llm.decontamination.blocks import pack, read_block, term_blocks, unpack
 from shelfrank.llm.decontamination.items import lay_out, weigh_terms
 from shelfrank.llm.decontamination.wand import BlockMaxIndex
 from shelfrank.llm.terms import Terms, find_terms, gram_hashes
-from shelfrank.operators.joins import lookup, union_all
+from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import materialize
 
 _EVIDENCE = {
@@ -82,11 +84,11 @@ class _Shard:
     settings: LeakSettings
 
     @classmethod
-    def load(cls, items: DataFrame, postings: DataFrame, settings: LeakSettings) -> "_Shard":
-        listed, weighted = items.toArrow().sort_by("item"), postings.toArrow()
+    def build(cls, items: pa.Table, postings: pa.Table, settings: LeakSettings) -> "_Shard":
+        listed = items.sort_by("item")
         keys, question_terms = listed["item"].to_numpy(), listed["question_terms"].to_numpy()
-        terms, places = Ragged.from_arrow(listed["terms"]), np.searchsorted(keys, weighted["item"].to_numpy())
-        posted, impacts = weighted["term"].to_numpy(), weighted["impact"].to_numpy()
+        terms, places = Ragged.from_arrow(listed["terms"]), np.searchsorted(keys, postings["item"].to_numpy())
+        posted, impacts = postings["term"].to_numpy(), postings["impact"].to_numpy()
         rows = pd.MultiIndex.from_arrays([places, posted]).get_indexer(
             pd.MultiIndex.from_arrays([terms.owners, terms.values])
         )
@@ -96,6 +98,16 @@ class _Shard:
         runs = np.concatenate([gram_hashes(terms[item], settings.run_terms) for item in range(len(terms))])
         return cls(keys, terms, question_terms, weights, pd.Index(np.unique(runs)), index, settings)
 
+    def dump(self) -> bytes:
+        """The shard as plain arrays and numbers, which an executor can read without this package."""
+        return pack(astuple(self))
+
+    @classmethod
+    def load(cls, dumped: bytes) -> "_Shard":
+        keys, terms, question_terms, weights, runs, index, settings = unpack(dumped)
+        terms, weights = Ragged(*terms), Ragged(*weights)
+        return cls(keys, terms, question_terms, weights, runs, BlockMaxIndex(*index), LeakSettings(*settings))
+
     def _passages(self, terms: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each passage's text, start and end. They overlap so far that any item fits wholly into one of them."""
         overlap = int(self.terms.sizes.max())
@@ -147,9 +159,9 @@ class _Shard:
             "end": terms.ends[shared[-1] + run - 1],
         }
 
-    def search(self, texts: pa.Array) -> pa.Array:
+    def search(self, terms: Terms) -> pa.Array:
         """For each text, one finding per passage and item that it leaks."""
-        terms, findings = find_terms(texts), [[] for _ in range(len(texts))]
+        findings = [[] for _ in range(len(terms.hashes))]
         for owner, passage, item in self._retrieve(terms.hashes):
             if finding := self._verify(terms, passage, item):
                 findings[owner].append(finding)
@@ -161,20 +173,48 @@ def _digest() -> Column:
     return F.unhex(F.sha1(text_or_empty())).alias("digest")
 
 
+def _build_shards(items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """One packed ``shard`` per row, each built in a task and stored in the shared folder."""
+
+    def build(listed: pa.Table, postings: pa.Table) -> pa.Table:
+        return pa.table({"shard": [_Shard.build(listed, postings, settings).dump()]})
+
+    by_shard = items.groupBy("shard").cogroup(materialize(weigh_terms(items)).groupBy("shard"))
+    return materialize(by_shard.applyInArrow(build, "shard binary"))
+
+
+def _search_blocks(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pairs:
+        for stored, block in zip(batch["shard"], batch["block"]):
+            shard = _Shard.load(stored.as_py())
+            for digests, terms in read_block(block):
+                found = shard.search(terms)
+                is_leaking = pc.greater(pc.list_value_length(found), 0)
+                yield pa.record_batch({"digest": digests, "found": found}).filter(is_leaking)
+
+
+def _search(docs: DataFrame, shards: DataFrame) -> DataFrame:
+    """The ``digest`` of each leaking text, and what a shard has ``found`` in it.
+
+    A single shard is sent to every task and searched while the texts are read. Several meet stored blocks of terms.
+    """
+    found_type, count = from_arrow_type(_FINDINGS).simpleString(), shards.count()
+    if count == 0:
+        return docs.select(_digest(), F.array().cast(found_type).alias("found")).limit(0)
+    if count == 1:
+        shard = _Shard.load(shards.first()["shard"])
+        found = map_texts(lambda texts: shard.search(find_terms(texts)), "text", found_type)
+        return docs.select("text", found.alias("found")).where(F.size("found") > 0).select(_digest(), "found")
+    blocks = materialize(term_blocks(docs.select(_digest(), valid_text("text").alias("text"))))
+    pairs = shards.hint("shuffle_replicate_nl").crossJoin(blocks)
+    return pairs.mapInArrow(_search_blocks, f"digest binary, found {found_type}")
+
+
 def _leaks_by_text(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
     """One row for each distinct text that leaks anything: its ``digest`` and its ``leaks``."""
     laid_out = lay_out(items, settings.run_terms, settings.shard_terms)
-    postings, findings_type = materialize(weigh_terms(laid_out)), from_arrow_type(_FINDINGS)
-
-    def findings(found: Column) -> DataFrame:
-        searched = docs.select("text", found.alias("found")).where(F.size("found") > 0)
-        return searched.select(_digest(), "found").select("digest", F.inline("found"))
-
-    passes = [findings(F.array().cast(findings_type))]
-    for (number,) in laid_out.select("shard").distinct().collect():
-        shard = _Shard.load(*(table.where(F.col("shard") == number) for table in (laid_out, postings)), settings)
-        passes.append(materialize(findings(map_texts(shard.search, "text", findings_type.simpleString()))))
-    best = union_all(passes).groupBy("digest", "item").agg(F.max(F.struct("matched", *_EVIDENCE)).alias("best"))
+    findings = _search(docs, _build_shards(laid_out, settings)).select("digest", F.inline("found"))
+    best = materialize(findings).groupBy("digest", "item").agg(F.max(F.struct("matched", *_EVIDENCE)).alias("best"))
     named = lookup(best, laid_out.select("item", "item_id"), "item")
     leak = F.struct("item_id", *(F.col("best")[name].alias(name) for name in _EVIDENCE))
     return named.groupBy("digest").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))

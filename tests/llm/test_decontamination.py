@@ -109,7 +109,7 @@ def test_retrieval_loses_nothing_that_checking_every_pair_finds(frame, settings)
             quotes = words[:size], words[-size:], words[: size // 2] + ["other"] + words[size // 2 + 1 : size]
             texts += [f"{prose(size, size)} {' '.join(quote)} {prose(500 + size, 30)}" for quote in quotes]
     items = lay_out(frame(tests, ITEMS), settings.run_terms, settings.shard_terms)
-    shard, terms = _Shard.load(items, weigh_terms(items), settings), find_terms(pa.array(texts))
+    shard, terms = _Shard.build(items.toArrow(), weigh_terms(items).toArrow(), settings), find_terms(pa.array(texts))
     names = dict(rows_of(items.select("item", "item_id")))
     expected = {
         (int(owner), names[key])
@@ -122,6 +122,22 @@ def test_retrieval_loses_nothing_that_checking_every_pair_finds(frame, settings)
     assert len(found) == len(expected) > 0 and set(found) == expected
 
 
+def test_many_shards_take_one_pass_over_the_documents(spark, frame, monkeypatch):
+    monkeypatch.setattr("shelfrank.llm.decontamination.blocks.BLOCK_BYTES", 2_000)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = as_documents(question for _, question, _ in TESTS) + odd_documents()
+    docs = frame(rows, DOCUMENTS).mapInArrow(counted, DOCUMENTS)
+    kept = drop_contaminated(docs, frame(TESTS, ITEMS), LeakSettings(shard_terms=200))
+    assert rows_read.value == len(rows)
+    assert_rows(kept, odd_documents())
+
+
 def test_no_items_no_words_and_no_documents(frame):
     for rows, tests in ((as_documents([TESTS[0][1]]), []), (as_documents([None]), TESTS), ([], TESTS)):
         found = find_leaks(frame(rows, DOCUMENTS), frame(tests, ITEMS))
