@@ -21,7 +21,8 @@ _LONGEST_REPEAT = 3
 class Term:
     """A term with what was seen there: ``count`` times, and for a slot with ``chars``, of which ``link_chars``.
 
-    A slot's ``constant`` is a digest of its text for as long as that has always been the same.
+    A slot's ``constant`` is a digest of its text for as long as that has always been the same. ``pages`` is the
+    number of pages with different contents that have the term, once these are counted.
     """
 
     label: str
@@ -30,6 +31,7 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     constant: int | None = None
+    pages: int = 0
     optional: bool = False
     repeated: bool = False
     blocks: list[int] = field(default_factory=list)
@@ -51,6 +53,7 @@ class Term:
         self.count += other.count
         self.chars += other.chars
         self.link_chars += other.link_chars
+        self.pages += other.pages
         self.optional |= other.optional
         self.repeated |= other.repeated
         self.blocks += other.blocks
@@ -150,7 +153,7 @@ def dump(term: Term, with_figures: bool = True) -> str:
     """The expression as JSON. Without its figures, all pages of the same shape give the same text."""
 
     def listed(member: Term) -> list:
-        figures = [member.count, member.chars, member.link_chars, member.constant] if with_figures else []
+        figures = [member.count, member.chars, member.link_chars, member.constant, member.pages] if with_figures else []
         return [member.label, list(map(listed, member.children)), int(member.optional), int(member.repeated), *figures]
 
     return json.dumps(listed(term), separators=(",", ":"))

@@ -61,25 +61,28 @@ def _parse(pages: DataFrame, *carried: Column) -> DataFrame:
     return materialize(parsed.select("*", "page.*", shape_id).drop("page"))
 
 
-def _with_figures(shapes: pa.Array, figures: pa.Array) -> pa.Array:
-    def filled(dumped: str, rows: list[dict]) -> str:
+def _with_figures(shapes: pa.Array, figures: pa.Array, pages: pa.Array) -> pa.Array:
+    def filled(dumped: str, rows: list[dict], different_pages: int) -> str:
         shape = load(dumped)
         for term, row in zip(shape.walk(), rows):
             term.count, term.chars, term.link_chars, term.constant = (row[field.name] for field in _FIGURES)
+            term.pages = different_pages
         return dump(shape)
 
-    return pa.array([filled(shape.as_py(), rows.as_py()) for shape, rows in zip(shapes, figures)], pa.string())
+    return pa.array([filled(*(value.as_py() for value in row)) for row in zip(shapes, figures, pages)], pa.string())
 
 
 def _shapes(parsed: DataFrame) -> DataFrame:
-    """One ``expression`` per host and shape, with the figures of all its pages."""
+    """One ``expression`` per host and shape, with the figures of all its pages and how many of them differ."""
     terms = parsed.select("shape_id", F.posexplode("figures").alias("place", "term")).select("*", "term.*")
     sums = [F.sum(name).alias(name) for name in ("count", "chars", "link_chars")]
     constant = F.when(F.min("constant") == F.max("constant"), F.min("constant")).alias("constant")
     per_term = terms.groupBy("shape_id", "place").agg(F.struct("place", *sums, constant).alias("term"))
     figures = per_term.groupBy("shape_id").agg(F.sort_array(F.collect_list("term")).alias("figures"))
-    shapes = parsed.select("shape_id", "host", "shape").distinct().join(figures, "shape_id")
-    expression = F.arrow_udf(_with_figures, "string")("shape", "figures")
+    content = F.unhex(F.md5(F.array_join("blocks", "\n")))
+    pages = parsed.groupBy("shape_id").agg(F.count_distinct(content).alias("pages"))
+    shapes = parsed.select("shape_id", "host", "shape").distinct().join(figures, "shape_id").join(pages, "shape_id")
+    expression = F.arrow_udf(_with_figures, "string")("shape", "figures", "pages")
     return materialize(shapes.select("shape_id", "host", expression.alias("expression")))
 
 

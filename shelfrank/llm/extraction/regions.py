@@ -61,6 +61,7 @@ def _holds_titled_article(term: Term) -> bool:
 def _adopt_figures(term: Term, model: Term) -> None:
     """Give each term that has a place in the wrapper the figures of the whole host."""
     term.count, term.chars, term.link_chars, term.constant = model.count, model.chars, model.link_chars, model.constant
+    term.pages = model.pages
     for ours, theirs in align(list(_members(term)), list(_members(model))):
         if ours and theirs:
             _adopt_figures(ours, theirs)
@@ -101,7 +102,7 @@ def _remove_furniture(term: Term, in_article: bool = False) -> None:
 
 
 def _is_template(slot: Term) -> bool:
-    return slot.constant is not None and slot.count >= MIN_TEMPLATE_PAGES
+    return slot.constant is not None and slot.pages >= MIN_TEMPLATE_PAGES
 
 
 def _remove_template(term: Term) -> None:
