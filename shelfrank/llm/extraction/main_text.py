@@ -6,7 +6,6 @@ which depends on the shapes alone and not on partitioning. Pages are only ever j
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,16 +14,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfrank.llm.batches import map_texts
 from shelfrank.llm.columns import packed, text_or_empty, unpacked
-from shelfrank.llm.extraction.expressions import Term, dump, load, without_rare_terms
+from shelfrank.llm.extraction.expressions import dump, load
 from shelfrank.llm.extraction.markup import parse_page
 from shelfrank.llm.extraction.regions import article_slots
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import materialize
 
-# A host with ever new shapes would get a wrapper without bound. What is left out of it is judged by its shape alone.
-MAX_WRAPPER_TERMS = 4000
-
-# About this many expressions are aligned in one group.
+# About this many expressions are aligned in one group, with each other or with one copy of their wrapper.
 MERGE_FAN_IN = 256
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
@@ -88,13 +84,10 @@ def _shapes(parsed: DataFrame) -> DataFrame:
 
 def _merge(group: pa.Table) -> pa.Table:
     """Align a group's expressions one by one, starting from the most common."""
-
-    def generalised(wrapper: Term, dumped: str) -> Term:
-        wrapper.absorb(load(dumped))
-        return without_rare_terms(wrapper, MAX_WRAPPER_TERMS)
-
     first, *others = sorted(group["expression"].to_pylist(), key=lambda dumped: (-load(dumped).count, dumped))
-    wrapper = reduce(generalised, others, without_rare_terms(load(first), MAX_WRAPPER_TERMS))
+    wrapper = load(first)
+    for dumped in others:
+        wrapper.absorb(load(dumped))
     return pa.table({"host": group["host"][:1], "branch": group["branch"][:1], "expression": [dump(wrapper)]})
 
 
@@ -111,11 +104,20 @@ def _wrappers(shapes: DataFrame) -> DataFrame:
             return merged.select("host", F.col("expression").alias("wrapper"))
 
 
+def _bundles(shapes: DataFrame) -> DataFrame:
+    """Each host's ``shapes`` in small lists. A wrapper grows with their number, so it is not copied for each one."""
+    counted = lookup(shapes, shapes.groupBy("host").count(), "host")
+    bundle = F.pmod(F.xxhash64("shape_id"), F.ceil(F.col("count") / MERGE_FAN_IN)).alias("bundle")
+    return counted.groupBy("host", bundle).agg(F.collect_list(F.struct("shape_id", "expression")).alias("shapes"))
+
+
 def _verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = ((shape.as_py(), wrapper.as_py()) for shape, wrapper in zip(batch["expression"], batch["wrapper"]))
-        verdicts = [article_slots(load(shape), wrapper and load(wrapper)) for shape, wrapper in pairs]
-        yield pa.record_batch({"shape_id": batch["shape_id"], "is_article": pa.array(verdicts, pa.list_(pa.bool_()))})
+        for shapes, dumped in zip(batch["shapes"], batch["wrapper"]):
+            wrapper = load(dumped.as_py()) if dumped.is_valid else None
+            shape_ids, expressions = shapes.values.flatten()
+            verdicts = [article_slots(load(shape.as_py()), wrapper) for shape in expressions]
+            yield pa.record_batch({"shape_id": shape_ids, "is_article": pa.array(verdicts, pa.list_(pa.bool_()))})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -137,7 +139,7 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] | None = None) -> Da
     """
     parsed = _parse(pages, packed(keep))
     shapes = _shapes(parsed)
-    with_wrappers = lookup(shapes, materialize(_wrappers(shapes)), "host", "left")
+    with_wrappers = lookup(_bundles(shapes), materialize(_wrappers(shapes)), "host", "left")
     verdicts = materialize(with_wrappers.mapInArrow(_verdicts, "shape_id binary, is_article array<boolean>"))
     article = F.filter("blocks", lambda _, place: F.col("is_article")[F.col("slots")[place]])
     extracted = lookup(parsed, verdicts, "shape_id").withColumn("text", F.array_join(article, "\n"))
