@@ -1,8 +1,11 @@
 """Judging each document against the others of its language and source.
 
 A fixed cutoff that suits English news rejects German compounds and program code. Here every signal gets fences a
-few interquartile ranges beyond its group's quartiles. Unlike a cut at a percentile, these reject nothing in a group
-that has no outliers, and they hold while up to a quarter of a group is junk of one kind.
+few spreads beyond its group's quartiles. Unlike a cut at a percentile, these reject nothing in a group that has no
+outliers, and they hold while up to a quarter of a group is junk of one kind.
+
+Several signals are 0 in most texts, so their interquartile range says little. The spread is therefore at least the
+tail: how far the ordinary texts of the group, or of its whole language, reach beyond their quartiles.
 """
 
 from collections.abc import Sequence
@@ -25,18 +28,22 @@ _GROUP = ["lang", "source"]
 class Rule:
     """Rejects unusually high values of a signal, and unusually low ones if it is ``two_sided``.
 
-    ``min_spread`` stands in for a narrower interquartile range. Most texts have no symbol at all, and without it
-    a single one would be an outlier.
+    ``max_tail`` keeps junk from widening the fences: no tail counts as longer, and texts that would be outliers
+    even with such a tail are not ordinary.
     """
 
     signal: str
-    min_spread: float
+    max_tail: float
     two_sided: bool = False
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """The base rules, and how thresholds follow from a group's quartiles."""
+    """The base rules, and how thresholds follow from a group's quartiles.
+
+    A tail ends where only ``tail_share`` of the ordinary texts lie further out. A fence is at least ``min_margin``
+    away from its quartile, so that two symbols or an acronym in a short text do not make it an outlier.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
@@ -51,6 +58,21 @@ class QualitySettings:
         Rule("repeated_passages", 0.1),
         Rule("echoed_words", 0.07),
     )
+    tail_share: float = 0.005
+    min_margin: float = 0.12
+
+
+def _spreads(sketched: DataFrame, keys: Sequence[str], settings: QualitySettings) -> DataFrame:
+    """Each sketch's ``count``, its quartiles ``q1`` and ``q3``, and its ``tail``."""
+    max_tails = F.create_map(*(F.lit(part) for rule in settings.rules for part in (rule.signal, rule.max_tail)))
+    q1, q3, max_tail = F.col("q1"), F.col("q3"), max_tails[F.col("signal")]
+    quartiles = sketches.quantiles(sketched, keys, q1=0.25, q3=0.75)
+    widest = settings.fence_spreads * F.greatest(q3 - q1, max_tail)
+    is_ordinary = sketches.bucket_value().between(q1 - widest, q3 + widest)
+    ordinary = sketched.join(quartiles.drop("count"), keys).where(is_ordinary)
+    ends = sketches.quantiles(ordinary, keys, first=settings.tail_share, last=1 - settings.tail_share)
+    tail = F.least(F.greatest(q1 - F.col("first"), F.col("last") - q3), max_tail)
+    return quartiles.join(ends.drop("count"), keys).select(*quartiles.columns, tail.alias("tail"))
 
 
 def _thresholds(measured: DataFrame, settings: QualitySettings) -> DataFrame:
@@ -59,13 +81,14 @@ def _thresholds(measured: DataFrame, settings: QualitySettings) -> DataFrame:
     long_form = measured.select(*_GROUP, F.explode(values).alias("signal", "value"))
     by_source, by_language = [*_GROUP, "signal"], ["lang", "signal"]
     sketched = materialize(sketches.sketch(long_form, by_source, F.col("value")))
-    own = sketches.quantiles(sketched, by_source, q1=0.25, q3=0.75)
-    shared = sketches.quantiles(sketches.merge(sketched, by_language), by_language, shared_q1=0.25, shared_q3=0.75)
+    own = _spreads(sketched, by_source, settings)
+    shared = _spreads(sketches.merge(sketched, by_language), by_language, settings)
+    shared = shared.withColumnsRenamed({name: f"shared_{name}" for name in ("q1", "q3", "tail")})
 
     is_large = F.col("count") >= settings.min_group_documents
-    q1, q3 = (F.when(is_large, F.col(name)).otherwise(F.col(f"shared_{name}")) for name in ("q1", "q3"))
-    min_spreads = F.create_map(*(F.lit(part) for rule in settings.rules for part in (rule.signal, rule.min_spread)))
-    margin = settings.fence_spreads * F.greatest(q3 - q1, min_spreads[F.col("signal")])
+    q1, q3, tail = (F.when(is_large, F.col(name)).otherwise(F.col(f"shared_{name}")) for name in ("q1", "q3", "tail"))
+    spread = F.greatest(q3 - q1, tail, "shared_tail")
+    margin = F.greatest(settings.fence_spreads * spread, F.lit(settings.min_margin))
     entry = F.struct("signal", F.struct((q1 - margin).alias("low"), (q3 + margin).alias("high")))
     quartiles = lookup(own, shared.drop("count"), by_language)
     return quartiles.groupBy(*_GROUP).agg(F.map_from_entries(F.collect_list(entry)).alias("fences"))

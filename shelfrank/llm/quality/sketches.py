@@ -28,10 +28,14 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def bucket_value() -> Column:
+    """The value that stands for all those in a row's ``bucket``."""
+    return 2 * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """Each group's ``count``, and per keyword the lowest value that at least this share of the group lies under."""
     group = Window.partitionBy(*keys)
     reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
-    middle = 2 * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
-    picks = (F.min(F.when(F.col("reached") >= share, middle)).alias(name) for name, share in shares.items())
+    picks = (F.min(F.when(F.col("reached") >= share, bucket_value())).alias(name) for name, share in shares.items())
     return sketches.withColumn("reached", reached).groupBy(*keys).agg(F.sum("count").alias("count"), *picks)

@@ -68,6 +68,19 @@ def test_what_is_usual_in_one_group_is_an_outlier_in_another(frame):
     assert all(rule in rejected[doc_id] for rule, (doc_id, *_) in outliers.items())
 
 
+def test_fences_follow_how_far_the_ordinary_texts_of_a_group_reach(frame):
+    def with_refrain(seed, repeats):
+        return "\n".join(prose(20 * seed + line, 12) + "\nla di da" * (line <= repeats) for line in range(8))
+
+    plain = as_documents((with_refrain(seed, 0) for seed in range(600)), 0, "en")
+    songs = as_documents((with_refrain(seed, 3 * (seed % 10 == 0)) for seed in range(600)), 1_000, "nl")
+    tried = [with_refrain(700, 6), f"{prose(1, 10)} {prose(2, 60)} {prose(1, 10)}", f"{prose(3, 20)} a&b"]
+    rows = plain + songs + as_documents(tried, 2_000, "en") + as_documents(tried[:1], 3_000, "nl")
+    rejected = dict(rows_of(judge_quality(frame(rows, DOCUMENTS)).where("NOT kept").select("doc_id", "failed_rules")))
+    assert set(rejected) == {2_000, 2_001}
+    assert "duplicate_lines" in rejected[2_000] and "repeated_passages" in rejected[2_001]
+
+
 def test_merged_sketches_give_quantiles_within_their_error(frame):
     values = np.random.default_rng(1).lognormal(size=3_000)
     rows = frame([(1, place % 7, value) for place, value in enumerate(values)], "whole int, part int, value double")
