@@ -12,12 +12,10 @@ from shelfrank.llm.batches import map_texts, struct_array
 from shelfrank.llm.columns import packed, with_fields
 from shelfrank.llm.language.features import gram_profiles
 from shelfrank.llm.language.machines import OneVersusOne
+from shelfrank.llm.language.norms import Norms
 
 UNDETERMINED = "und"
 
-# A text that gives no hint either way scores 0.25.
-MIN_SCORE = 0.35
-
 
 def has_letter() -> Column:
     """Whether ``text`` has anything to tell its language by."""
@@ -26,15 +24,18 @@ def has_letter() -> Column:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The machines that tell ``families`` apart, and for each family those that tell its ``languages`` apart."""
+    """The machines that tell ``families`` apart, and for each family those that tell its ``languages`` apart.
+
+    The ``norms`` tell the learned languages from all others.
+    """
 
     families: OneVersusOne
     languages: dict[str, OneVersusOne]
+    norms: Norms | None = None
 
-    def _predict(self, texts: pa.Array) -> pa.StructArray:
-        profiles = gram_profiles(texts)
-        family, score = np.full(len(texts), None), np.zeros(len(texts))
-        language = np.full(len(texts), UNDETERMINED, object)
+    def _vote(self, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        family, score = np.full(len(profiles), None), np.zeros(len(profiles))
+        language = np.full(len(profiles), UNDETERMINED, object)
         if self.languages:
             readable = profiles.any(axis=1)
             family[readable], score[readable] = self.families.vote(profiles[readable])
@@ -42,6 +43,17 @@ class LanguageModel:
             members = family == name
             language[members], confidence = machines.vote(profiles[members])
             score[members] *= confidence
+        return language, score, family
+
+    def _recognise(self, texts: pa.Array) -> pa.Array:
+        profiles = gram_profiles(texts)
+        language, *_ = self._vote(profiles)
+        if self.languages:
+            language[~self.norms.accept(profiles)] = UNDETERMINED
+        return pa.array(language, pa.string())
+
+    def _predict(self, texts: pa.Array) -> pa.StructArray:
+        language, score, family = self._vote(gram_profiles(texts))
         return struct_array(
             lang_pred=pa.array(language, pa.string()), score=score, family=pa.array(family, pa.string())
         )
@@ -50,6 +62,12 @@ class LanguageModel:
         """A struct of ``lang_pred``, ``score`` and ``family``, from the text alone."""
         return map_texts(self._predict, text, "lang_pred string, score double, family string")
 
+    def recognised_language(self, text: Column | str = "text") -> Column:
+        """The predicted language, or ``und`` for a text that fits none of the learned ones."""
+        if self.languages and not self.norms:
+            raise ValueError("the model cannot reject other languages: train it with learn_norms")
+        return map_texts(self._recognise, text, "string")
+
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its ``family`` and a ``score`` from 0 to 1, the product of the confidences of both steps.
@@ -62,10 +80,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified_documents(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, languages: Collection[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float | None = None, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows that are in one of ``languages``, or else in any learned one, with at least ``min_score``."""
-    language, score = F.col("prediction.lang_pred"), F.col("prediction.score")
-    is_wanted = language != UNDETERMINED if languages is None else language.isin(*languages)
-    predicted = docs.select(packed(), model.prediction().alias("prediction"))
-    return predicted.where(is_wanted & (score >= min_score)).select("row.*")
+    """The rows that are in one of ``languages``, or else in any learned one.
+
+    A text must reach the threshold that some language has from its held-out examples. If ``min_score`` is given, the
+    ``score`` of the vote decides instead, which only says how clearly one learned language beats the others.
+    """
+    if min_score is None:
+        named = docs.select(packed(), model.recognised_language().alias("lang_pred"))
+    else:
+        predicted = docs.select(packed(), model.prediction().alias("prediction"))
+        named = predicted.select("row", "prediction.*").where(F.col("score") >= min_score)
+    language = F.col("lang_pred")
+    return named.where(language != UNDETERMINED if languages is None else language.isin(*languages)).select("row.*")

@@ -15,6 +15,7 @@ from shelfrank.llm.batches import Ragged, map_texts, offsets_of, struct_array
 from shelfrank.llm.language.features import FEATURES, gram_profiles
 from shelfrank.llm.language.identification import UNDETERMINED, LanguageModel, has_letter
 from shelfrank.llm.language.machines import OneVersusOne, fit_machine
+from shelfrank.llm.language.norms import Norms, fit_norm
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import materialize
 
@@ -43,12 +44,14 @@ class LanguageSettings:
     """A machine learns from at most ``examples_per_class`` whole texts a side. ``cost`` weighs errors on them.
 
     A label that no family lists, also after its region is cut off as in ``pt-BR``, forms a family of its own.
+    A model that only names languages and rejects no text can do without ``learn_norms``.
     """
 
     examples_per_class: int = 1000
     cost: float = 10.0
     families: Mapping[str, Sequence[str]] = field(default_factory=FAMILIES.copy)
     seed: int = 42
+    learn_norms: bool = True
 
     def family_of(self, label: str) -> str:
         """The name of the family that a language belongs to."""
@@ -106,6 +109,16 @@ def _fit_contests(examples: DataFrame, contests: Sequence[Contest], settings: La
     return [OneVersusOne(tuple(contest), by_contest[place]) for place, contest in enumerate(contests)]
 
 
+def _fit_norms(examples: DataFrame) -> Norms:
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("rank")
+        weights, least_fit = fit_norm(Ragged.from_arrow(rows["columns"]), Ragged.from_arrow(rows["values"]))
+        return pa.table({"weights": [weights], "least_fit": [least_fit]})
+
+    fitted = examples.groupBy("lang").applyInArrow(fit, "weights array<float>, least_fit double").toArrow()
+    return Norms(Ragged.from_arrow(fitted["weights"]).values.reshape(-1, FEATURES), fitted["least_fit"].to_numpy())
+
+
 def train_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Learn ``lang`` from ``text``; ``doc_id`` only helps to draw the sample.
 
@@ -122,4 +135,5 @@ def train_language_model(docs: DataFrame, settings: LanguageSettings = LanguageS
     if sum(comb(len(contest), 2) for contest in contests) > MAX_MACHINES:
         raise ValueError(f"the labels need over {MAX_MACHINES} machines: clean them, or group them into families")
     between_families, *within_families = _fit_contests(examples, contests, settings)
-    return LanguageModel(between_families, dict(zip(families, within_families)))
+    norms = _fit_norms(examples) if labels and settings.learn_norms else None
+    return LanguageModel(between_families, dict(zip(families, within_families)), norms)

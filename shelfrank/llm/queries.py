@@ -76,7 +76,8 @@ def mix_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's language by a model that has not seen the quarter of them that is ``held_out``."""
     docs, held_out = read_table(spark, tables_dir, "documents"), in_fold(2, folds=4)
-    predicted = language.identify_languages(docs, language.train_language_model(docs.where(~held_out)))
+    model = language.train_language_model(docs.where(~held_out), language.LanguageSettings(learn_norms=False))
+    predicted = language.identify_languages(docs, model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
 
 

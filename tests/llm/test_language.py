@@ -62,6 +62,15 @@ def test_unknown_scripts_and_unwanted_languages_are_dropped(frame, model):
     assert_rows(keep_identified_documents(docs, model, 0.7, languages=["fr"]).select("doc_id"), [(1,)])
 
 
+@pytest.mark.parametrize("learned", [["en"], ["en", "de"], ["en", "de", "fr", "es"]], ids="_".join)
+def test_prose_in_unlearned_languages_goes_while_learned_ones_stay(frame, learned):
+    examples = [row for row in in_all_languages(range(60), 40) if row[2] in learned]
+    rows = in_all_languages(range(200, 230), 60)
+    rows.append((300, f"{prose(1, 60, learned[0])} {prose(2, 15, learned[-1])}", learned[0], "web"))
+    kept = keep_identified_documents(frame(rows, DOCUMENTS), train_language_model(frame(examples, DOCUMENTS)))
+    assert_rows(kept, [row for row in rows if row[2] in learned])
+
+
 def test_one_language_no_language_and_no_documents(frame):
     docs, nothing = frame(as_documents([prose(1)], lang="xx-YY"), DOCUMENTS), frame([], DOCUMENTS)
     for examples, expected in ((docs, ("xx-YY", 1.0)), (nothing, ("und", 0.0))):
