@@ -73,7 +73,7 @@ def _mix(levels: list[DataFrame]) -> DataFrame:
     )
     above = levels[0].withColumns({"zero": F.lit(0.0), "one": F.lit(0.0), "left": F.lit(1.0)}).select("node", *mixed)
     for depth, nodes in enumerate(levels[1:]):
-        parents = above.withColumnRenamed("node", "parent")
+        parents = above.withColumnRenamed("node", "parent").hint("merge")
         above = nodes.withColumn("parent", _ancestor(depth)).join(parents, "parent").select("node", *mixed)
     return above
 
@@ -83,6 +83,7 @@ def gram_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
 
     The tree learns from each gram's ``count``. A gram with count 0 changes nothing and still gets its probability.
     """
-    decided = _decisions(grams).join(_mix(_levels(grams, depth)), "node")
+    # Spark takes the decisions to be as small as the compressed file of their grams, and would broadcast them all.
+    decided = _decisions(grams).join(_mix(_levels(grams, depth)).hint("merge"), "node")
     probability = F.when(F.col("bit") == 1, F.col("one")).otherwise(F.col("zero"))
     return decided.groupBy(grams.columns).agg(F.sum(F.log10(probability)).alias("value"))

@@ -129,11 +129,12 @@ class UnitModel:
     def add_rare(self, rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
         """Complete the column ``name`` of ``rows``, which ``stored`` has from ``sum_frequent``, by ``row_id``."""
         repeats = stored.select("row_id", F.explode(F.col(name)["rare"]).alias("unit"))
-        rest = lookup(repeats, self.table, "unit").groupBy("row_id")
+        # Spark's estimate of the repeats ignores how long the lists are, so it could choose to broadcast them.
+        rest = lookup(repeats, self.table.hint("merge"), "unit").groupBy("row_id")
         sums = rest.agg(F.count_if(F.col("count") > 0).alias("known"), F.sum("value").alias("total"))
         fields = [(F.col(name)[part] + F.coalesce(part, F.lit(0))).alias(part) for part in ("known", "total")]
         completed = F.struct(F.col(name)["length"].alias("length"), *fields)
-        return rows.join(sums, "row_id", "left").withColumn(name, completed).drop("known", "total")
+        return rows.join(sums.hint("merge"), "row_id", "left").withColumn(name, completed).drop("known", "total")
 
 
 def _fewest_occurrences(table: DataFrame, limit: int) -> int:

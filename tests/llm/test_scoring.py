@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.llm import queries
-from shelfrank.llm.scoring import ScoringSettings, score_texts
+from shelfrank.llm.scoring import ScoringSettings, score_texts, scores
+from shelfrank.sources.scratch import materialize
 from tests.llm.corpus import (
     DOCUMENTS,
     as_documents,
@@ -21,7 +22,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_plan, rows_of
 
 BASELINE = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 
@@ -93,6 +94,13 @@ def test_without_training_every_byte_takes_eight_bits_and_empty_tables_stay_empt
         assert_rows(scored.select("bits_per_byte", "base_score", "train_tokens"), [(8.0, 0.0, 0)] * len(rows))
 
 
+def test_no_table_that_grows_with_the_corpus_is_broadcast(frame, monkeypatch):
+    plans = []
+    monkeypatch.setattr(scores, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    scored = score_texts(frame(as_documents(["ab abba", "ba"]), DOCUMENTS), F.lit(True), ScoringSettings(2, 3, 1))
+    assert not [plan for plan in [*plans, executed_plan(scored)] if "BroadcastExchange" in plan]
+
+
 def test_the_job_compresses_held_out_documents(spark, sample_tables):
     def is_training(doc_id):
         return crc32(str(doc_id).encode()) % 7 != 2
