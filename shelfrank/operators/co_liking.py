@@ -6,8 +6,13 @@ books with all their partners, or one bestseller with a slice of its partners.
 
 Neighbours share at least two readers, so every pair is found through someone other than the busiest reader. That
 reader's books are never paired; a mark on each of them completes the counts.
+
+A reader's books travel to every tile that holds one of them, so each travels as a single number: twice its place in
+the order of admirers and isbn, plus its mark.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import lookup
+from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.sizing import task_count
 from shelfrank.sources.scratch import materialize
@@ -24,50 +30,91 @@ TILE_PAIRS = 1 << 21
 SHELF_BOOKS = 1 << 10
 
 _MIN_SHARED_USERS = 2
-_TILE = ["block", "slices", "slice"]
-_NEIGHBOUR = "isbn string, other_isbn string, shared_users long, similarity double, billionths double"
+# A block is counted in this many runs, so that a reader's books reach it once for all of them.
+_RUNS_PER_BLOCK = 16
+# Bringing a shelf to a block takes about as much room as this many of its books.
+_BOOKS_PER_VISIT = 16
+_TILE = ["task", "block", "slice"]
+_NEIGHBOUR = "book long, other long, shared_users long, similarity double, billionths double"
 
 
-def _best_in_tile(tile: pa.Table, n: int) -> pa.Table:
-    """Count the pairs of each row's ``own`` books with its ``shelf``, and keep the best ``n`` of every own book."""
-    sides = [pc.list_flatten(tile[name]).combine_chunks() for name in ("own", "shelf")]
-    books = pa.concat_arrays(sides)
-    isbns = pc.unique(books.field("isbn")).sort()
-    own, shelved = (pc.index_in(side.field("isbn"), isbns).to_numpy().astype(np.int64) for side in sides)
-    described = books.take(pc.index_in(isbns, books.field("isbn")))
-    admirers, marked = (described.field(name).to_numpy() for name in ("admirers", "marked"))
+class _Popularity(NamedTuple):
+    """The different numbers of ``admirers``, of which n likes allow sqrt(2n) at most, and the first book of each."""
 
-    own_sizes, shelf_sizes = (pc.list_value_length(tile[name]).to_numpy() for name in ("own", "shelf"))
-    partners, shelf_ends = np.repeat(shelf_sizes, own_sizes), np.repeat(np.cumsum(shelf_sizes), own_sizes)
-    places = np.repeat(shelf_ends - np.cumsum(partners), partners) + np.arange(partners.sum())
-    pairs, counts = np.unique(np.repeat(own, partners) * len(isbns) + shelved[places], return_counts=True)
-    book, other = np.divmod(pairs, len(isbns))
-    shared = counts + marked[book] * marked[other]
-    book, other, shared = np.stack([book, other, shared])[:, (book != other) & (shared >= _MIN_SHARED_USERS)]
-
-    similarity = shared / np.sqrt(admirers[book].astype(float) * admirers[other])
+    first_books: np.ndarray
+    admirers: np.ndarray
+
+    def of(self, books: np.ndarray) -> np.ndarray:
+        return self.admirers[np.searchsorted(self.first_books, books, side="right") - 1]
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    """For each position, where its run of equal ``keys`` starts."""
+    opens_run = np.any([np.diff(key, prepend=-1) != 0 for key in keys], axis=0)
+    return np.maximum.accumulate(np.arange(len(opens_run)) * opens_run)
+
+
+def _best_pairs(book: np.ndarray, other: np.ndarray, counts: np.ndarray, popularity: _Popularity, n: int) -> pa.Table:
+    """Of ascending pairs, those that fewer than ``n`` others of their book are certain to precede."""
+    shared = counts + (book & other & 1)
+    neighbours = np.flatnonzero((book != other) & (shared >= _MIN_SHARED_USERS))
+    book, other, shared = book[neighbours], other[neighbours], shared[neighbours]
+    admirers = popularity.of(other)
+    similarity = shared / np.sqrt(popularity.of(book).astype(float) * admirers)
     billionths = np.floor(similarity * 1e9 + 0.5)
     order = np.lexsort((-billionths, book))
-    best = order[np.arange(len(order)) - np.searchsorted(book, book) < n]
-    columns = isbns.take(book[best]), isbns.take(other[best]), shared[best], similarity[best], billionths[best]
-    return pa.table(list(columns), ["isbn", "other_isbn", "shared_users", "similarity", "billionths"])
+    # Numbers follow the isbns only among books with equally many admirers, so other ties are settled later.
+    more_similar = _run_starts(book, billionths[order]) - _run_starts(book)
+    tied_before = np.arange(len(order)) - _run_starts(book, billionths[order], admirers[order])
+    best = order[more_similar + tied_before < n]
+    columns = book[best], other[best], shared[best], similarity[best], billionths[best]
+    return pa.table(list(columns), ["book", "other", "shared_users", "similarity", "billionths"])
 
 
-def _in_tiles(likes: DataFrame, blocks: int, tile_pairs: int, shelf_books: int) -> DataFrame:
+def _best_in_tile(tile: pa.Table, popularity: _Popularity, n: int, run_pairs: int) -> pa.Table:
+    """Count the pairs of each row's ``own`` books with its ``shelf``, in runs of whole books, and keep the best."""
+    own, shelved = (pc.list_flatten(tile[name]).to_numpy() for name in ("own", "shelf"))
+    own_sizes, shelf_sizes = (pc.list_value_length(tile[name]).to_numpy() for name in ("own", "shelf"))
+    order, span = np.argsort(own), int(shelved.max()) + 1
+    rows = np.repeat(np.arange(len(tile)), own_sizes)[order]
+    own, partners, shelf_ends = own[order].astype(np.int64), shelf_sizes[rows], np.cumsum(shelf_sizes)[rows]
+    cuts = np.flatnonzero(np.diff((np.cumsum(partners) - partners)[_run_starts(own)] // run_pairs)) + 1
+
+    found = []
+    for visited, sizes, ends in zip(*(np.split(column, cuts) for column in (own, partners, shelf_ends))):
+        books, owners = np.unique(visited, return_inverse=True)
+        places = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        pairs, counts = np.unique(np.repeat(owners * span, sizes) + shelved[places], return_counts=True)
+        owner, other = np.divmod(pairs, span)
+        found.append(_best_pairs(books[owner], other, counts, popularity, n))
+    return pa.concat_tables(found)
+
+
+def _in_tiles(likes: DataFrame, blocks: int, shelf_books: int) -> DataFrame:
     """Bring every reader's books, in shelves of bounded length, to each tile that holds one of them."""
-    slices, shelves = F.ceil(F.col("pairs") / tile_pairs), F.ceil(F.col("liked") / shelf_books)
-    block = F.when(slices > 1, F.xxhash64("isbn")).otherwise(F.pmod(F.xxhash64("isbn"), F.lit(blocks)))
-    books = F.collect_list(F.struct("isbn", "admirers", "marked"))
-    shelved = likes.groupBy("user_id", F.pmod(F.hash("isbn"), shelves).alias("number")).agg(books.alias("shelf"))
-    visits = likes.groupBy("user_id", "liked", block.alias("block"), slices.alias("slices")).agg(books.alias("own"))
-    wanted = visits.withColumn("number", F.explode(F.sequence(F.lit(0), shelves - 1)))
+    is_sliced, shelves = F.col("slices") > 1, F.ceil(F.col("liked") / shelf_books)
+    block = F.when(is_sliced, -1 - F.col("book")).otherwise(F.pmod(F.xxhash64("book"), F.lit(blocks)))
+    books = F.collect_list("book")
+    shelved = likes.groupBy("user_id", F.pmod(F.hash("book"), shelves).alias("number")).agg(books.alias("shelf"))
+    visits = likes.groupBy("user_id", shelves.alias("shelves"), block.alias("block"), "slices").agg(books.alias("own"))
+    wanted = visits.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("shelves") - 1)))
 
     def slice_of(book: Column) -> Column:
-        return F.pmod(F.xxhash64(book["isbn"]), F.col("slices"))
+        return F.pmod(F.xxhash64(book), F.col("slices"))
+
+    slices = F.when(is_sliced, F.array_distinct(F.transform("shelf", slice_of))).otherwise(F.array(F.lit(0)))
+    sliced = lookup(wanted, shelved, ["user_id", "number"]).withColumn("slice", F.explode(slices))
+    shelf = F.when(is_sliced, F.filter("shelf", lambda book: slice_of(book) == F.col("slice")))
+    task = F.when(is_sliced, F.pmod(F.hash("block", "slice"), F.lit(blocks))).otherwise(F.col("block")).cast("int")
+    return sliced.withColumns({"task": task, "shelf": shelf.otherwise(F.col("shelf"))}).select(*_TILE, "own", "shelf")
+
 
-    met = lookup(wanted, shelved, ["user_id", "number"])
-    sliced = met.withColumn("slice", F.explode(F.array_distinct(F.transform("shelf", slice_of))))
-    return sliced.select(*_TILE, "own", F.filter("shelf", lambda book: slice_of(book) == F.col("slice")).alias("shelf"))
+def _numbered(books: DataFrame, count: int) -> tuple[DataFrame, _Popularity]:
+    """Give each of the ``count`` books its number as ``book``, in four bytes where these suffice."""
+    number = (2 * F.col("place") + F.col("marked")).cast("int" if count < 1 << 30 else "long")
+    numbered = materialize(number_rows(books, ["admirers", "isbn"], "place").withColumn("book", number).drop("place"))
+    firsts = numbered.groupBy("admirers").agg(F.min("book").alias("book")).toArrow().sort_by("book")
+    return numbered, _Popularity(firsts["book"].to_numpy(), firsts["admirers"].to_numpy())
 
 
 def also_liked(
@@ -96,9 +143,13 @@ def also_liked(
         )
         .where(F.col("admirers") >= _MIN_SHARED_USERS)
     )
-    pairs = books.agg(F.sum("pairs")).first()[0] or 0
-    blocks = task_count(ratings.sparkSession, pairs, max(1, tile_pairs // 16), tile_pairs)
-    tiles = _in_tiles(materialize(lookup(likes.where(~is_busiest), books, "isbn")), blocks, tile_pairs, shelf_books)
-    best = tiles.repartition(blocks, *_TILE).groupBy(*_TILE).applyInArrow(lambda tile: _best_in_tile(tile, n), _NEIGHBOUR)
-    ranked = top_k(best, ["isbn"], [F.desc("billionths"), "other_isbn"], n)
+    count, load = books.agg(F.count("*"), F.sum(F.col("pairs") + _BOOKS_PER_VISIT * F.col("admirers"))).first()
+    blocks = task_count(ratings.sparkSession, load or 0, max(1, tile_pairs // 16), _RUNS_PER_BLOCK * tile_pairs)
+    books, popularity = _numbered(books, count)
+    divided = books.select("isbn", "book", F.ceil(F.col("pairs") / tile_pairs).alias("slices"))
+    tiles = _in_tiles(materialize(lookup(likes.where(~is_busiest), divided, "isbn").drop("isbn")), blocks, shelf_books)
+    by_tile = tiles.repartitionById(blocks, "task").groupBy(*_TILE)
+    best = by_tile.applyInArrow(lambda tile: _best_in_tile(tile, popularity, n, tile_pairs), _NEIGHBOUR)
+    named = lookup(best, books.selectExpr("book AS other", "isbn AS other_isbn"), "other")
+    ranked = top_k(named, ["book"], [F.desc("billionths"), "other_isbn"], n).join(books.select("book", "isbn"), "book")
     return ranked.select("isbn", "rank", "other_isbn", "shared_users", "similarity")

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from shelfrank.operators import co_liking
 from shelfrank.operators.co_liking import also_liked
 from shelfrank.operators.editions import group_editions, with_pooled_ratings
 from tests.support import assert_rows
@@ -34,6 +35,16 @@ def test_neighbours_equal_brute_force_however_the_work_is_divided(frame, divisio
     assert_rows(also_liked(frame(ratings, RATINGS), n=3, **division), neighbours_by_brute_force(ratings, 3))
 
 
+def test_books_travel_as_four_bytes_and_ties_between_unequally_popular_ones_go_by_isbn(frame, monkeypatch):
+    sent, in_tiles = [], co_liking._in_tiles
+    monkeypatch.setattr(co_liking, "_in_tiles", lambda *arguments: sent.append(in_tiles(*arguments)) or sent[0])
+    # Sharing 2 of 4, 3 of 9 and 4 of 16 admirers with "x" is equally similar.
+    admirers = {"x": range(4), "a": range(16), "b": range(2, 6), "c": range(1, 10), "d": range(2, 6), "e": range(2, 6)}
+    ratings = [(f"u{user}", isbn, 9) for isbn, users in admirers.items() for user in users]
+    assert_rows(also_liked(frame(ratings, RATINGS), n=2), neighbours_by_brute_force(ratings, 2))
+    assert dict(sent[0].dtypes)["shelf"] == "array<int>"
+
+
 def test_the_busiest_reader_counts_without_their_books_being_paired(spark, frame):
     library = spark.range(200_000).selectExpr("'library' AS user_id", "string(id) AS isbn", "9 AS rating")
     ratings = library.union(frame([("u", "1", 4), ("u", "2", 10), ("u", "3", 3)], RATINGS))
