@@ -1,12 +1,16 @@
 """What fitting the factor model keeps on disk and in memory."""
 
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfrank.config import AlsConfig
 from shelfrank.models import least_squares
 from shelfrank.models.factor_model import FactorModel
+from shelfrank.models.normal_equations import Equations
 from shelfrank.sources.scratch import SHUFFLE_CLEANUP_SETTING, releasing_shuffles, shared_folder
 from tests.support import assert_rows, rows_of
 
@@ -44,3 +48,23 @@ def test_a_fit_leaves_only_its_vectors_which_storing_every_half_step_does_not_ch
     before = set(Path(shared_folder(spark)).iterdir())
     assert_rows(FactorModel(config).fit(ratings).vectors, chained, tolerance=0)
     assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
+
+
+def test_a_block_copies_the_vectors_that_it_receives_only_once():
+    size, vectors = 400_000, np.ones((400_000, 20))
+    arrays = np.full(size // 100, 100, np.int32), np.arange(size, dtype=np.int32), np.ones(size)
+    block = pa.table([[values.tobytes()] for values in arrays], ["counts", "partners", "ratings"])
+    parcels = pa.table({"sender": [1, 0], "vectors": [half.tobytes() for half in np.split(vectors, 2)]})
+    tracemalloc.start()
+    try:
+        solved = sum(len(ids) for ids, _ in least_squares._systems(block, parcels, Equations(AlsConfig(), 0.0)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert solved == size // 100 and peak < 1.5 * vectors.nbytes
+
+
+@pytest.mark.parametrize("rank", [20, 5_000, 50_000])
+def test_what_a_block_receives_is_bounded_at_any_rank(ratings, rank):
+    for blocks in least_squares._plan_blocks(ratings, AlsConfig(rank=rank)).values():
+        assert 20_000 / blocks.count * rank * 8 <= 256e6
