@@ -64,6 +64,25 @@ def test_a_block_copies_the_vectors_that_it_receives_only_once():
     assert solved == size // 100 and peak < 1.5 * vectors.nbytes
 
 
+def test_a_block_reads_its_vectors_in_the_batches_in_which_they_arrive():
+    size, draw = 600_000, np.random.default_rng(0)
+    vectors, partners, values = draw.random((size, 20)), draw.permutation(size).astype(np.int32), draw.random(size)
+    arrays = np.full(size // 100, 100, np.int32), partners, values
+    block = pa.table([[numbers.tobytes()] for numbers in arrays], ["counts", "partners", "ratings"])
+    senders, sent = [3, 0, 4, 2, 1], np.split(vectors, [1, 100_000, 350_000, 400_000])
+    whole = pa.table({"sender": senders, "vectors": [sent[sender].tobytes() for sender in senders]})
+    parcels, targets = pa.Table.from_batches(whole.to_batches(2)), np.zeros((size // 100, 20))
+    tracemalloc.start()
+    try:
+        for ids, packed in least_squares._systems(block, parcels, Equations(AlsConfig(), 0.0)):
+            targets[ids] = packed[:, 400:420]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(targets, (vectors[partners] * values[:, None]).reshape(-1, 100, 20).sum(axis=1), rtol=1e-12)
+    assert peak < 0.3 * vectors.nbytes
+
+
 @pytest.mark.parametrize("rank", [20, 5_000, 50_000])
 def test_what_a_block_receives_is_bounded_at_any_rank(ratings, rank):
     for blocks in least_squares._plan_blocks(ratings, AlsConfig(rank=rank)).values():
