@@ -100,6 +100,21 @@ def test_the_sparse_filter_reads_and_cleans_the_ratings_once(spark, sample_table
     assert executed_plan(counts).count("FileScan") == 1
 
 
+def test_a_large_export_is_cleaned_once_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "MAX_TASK_BYTES", 20_000, raising=False)
+    largest = []
+    for pairs in (20_000, 80_000):
+        path, columns = str(tmp_path / f"export of {pairs}"), ["string(id div 2) user_id", "hex(hash(id div 2)) isbn"]
+        spark.range(0, 2 * pairs, numPartitions=2).selectExpr(*columns, "int(id % 2) rating").write.parquet(path)
+        clean = cleaning.clean_ratings(spark.read.parquet(path))
+        tasks = clean.groupBy(F.spark_partition_id()).agg(F.count("*").alias("pairs"), F.min("rating")).collect()
+        assert sum(task.pairs for task in tasks) == pairs and {task[-1] for task in tasks} == {1}
+        largest.append(max(task.pairs for task in tasks))
+    assert largest[1] < 1.5 * largest[0]
+    assert "Aggregate" not in executed_plan(clean).split("Exchange")[-1]
+    assert executed_plan(features.processed_statistics(clean, "isbn", 1)).count("FileScan") == 1
+
+
 @pytest.mark.parametrize("broadcast_up_to", [-1, "10m"])
 @pytest.mark.parametrize(
     "name",
