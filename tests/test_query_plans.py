@@ -136,6 +136,15 @@ def test_later_steps_do_not_make_a_job_clean_the_ratings_twice(spark, sample_tab
         assert executed_plan(ready_made_jobs()[name](spark, sample_tables)).count("/ratings.parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["rating_loss_report"])
+def test_a_job_spreads_a_large_export_before_it_groups_the_pairs(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(cleaning, "MAX_TASK_BYTES", 400, raising=False)
+    job = ready_made_jobs()[name]
+    result = job(spark, awkward_tables)
+    assert re.search(r"hashpartitioning\(user_id#\d+, isbn#\d+, \d+\), REPARTITION_BY_NUM", executed_plan(result))
+    assert_matches_sql(result, STATEMENTS[job], awkward_tables)
+
+
 def test_orphans_are_counted_before_they_are_looked_up(spark, sample_tables):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         plan = executed_plan(orphan_rating_ids(spark, sample_tables))
