@@ -136,7 +136,7 @@ def test_later_steps_do_not_make_a_job_clean_the_ratings_twice(spark, sample_tab
         assert executed_plan(ready_made_jobs()[name](spark, sample_tables)).count("/ratings.parquet") == 1
 
 
-@pytest.mark.parametrize("name", ["rating_loss_report"])
+@pytest.mark.parametrize("name", ["rating_loss_report", "item_features"])
 def test_a_job_spreads_a_large_export_before_it_groups_the_pairs(spark, awkward_tables, monkeypatch, name):
     monkeypatch.setattr(cleaning, "MAX_TASK_BYTES", 400, raising=False)
     job = ready_made_jobs()[name]
